@@ -17,7 +17,7 @@ PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
 PLAIN_INTEGER = r"^-?[0-9]+$"
 # Dates the landed files use: ISO yyyy-MM-dd, and whole files in M/d/yyyy.
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-US_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+US_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 
 
 def _col(c: Column | str) -> Column:
@@ -36,8 +36,8 @@ def integer_part(c: Column | str) -> Column:
     Values outside the 32-bit range are null as well.
     """
     t = F.trim(_col(c))
-    return F.when(t.rlike(PLAIN_DECIMAL),
-                  F.regexp_extract(t, r"^(-?[0-9]+)", 1).try_cast("int"))
+    # The text before the first '.' is the integer part; no second pattern match needed.
+    return F.when(t.rlike(PLAIN_DECIMAL), F.substring_index(t, ".", 1).try_cast("int"))
 
 
 def plain_integer(c: Column | str, type_name: str = "int") -> Column:
@@ -49,11 +49,9 @@ def plain_integer(c: Column | str, type_name: str = "int") -> Column:
 def parse_date(c: Column | str) -> Column:
     """Date from trimmed ``yyyy-MM-dd`` or ``M/d/yyyy`` text naming a real day, else null."""
     t = F.trim(_col(c))
-    us = F.concat_ws("-", F.regexp_extract(t, US_DATE, 3),
-                     F.lpad(F.regexp_extract(t, US_DATE, 1), 2, "0"),
-                     F.lpad(F.regexp_extract(t, US_DATE, 2), 2, "0"))
+    # The patterns fix the shape; the conversions reject days that do not exist.
     return (F.when(t.rlike(ISO_DATE), t.try_cast("date"))
-            .when(t.rlike(US_DATE), us.try_cast("date")))
+            .when(t.rlike(US_DATE), F.try_to_date(t, "M/d/yyyy")))
 
 
 def parse_timestamp_utc(c: Column | str) -> Column:

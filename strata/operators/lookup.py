@@ -1,10 +1,9 @@
 """Lookups: attaching attributes from a small reference table and swapping natural keys
 for surrogate keys.
 
-A lookup must never multiply fact rows.  ``unique_lookup`` reduces the reference table to
-one row per key with an aggregation and turns a key with several different rows into a
-run-time error, so the join that follows is one-to-one by construction and needs no
-separate action to check it.  No join here forces a strategy: Spark broadcasts a side
+A lookup must never multiply fact rows.  ``unique_lookup`` checks that each key has one
+distinct row (an aggregation over the small reference table that returns at most one row)
+and fails otherwise, so the join that follows is one-to-one.  No join here forces a strategy: Spark broadcasts a side
 whose estimated size is under ``spark.sql.autoBroadcastJoinThreshold`` and adaptive
 execution re-plans from measured sizes; anything larger stays a shuffle join, with the
 skew-join optimization splitting hot keys.
@@ -18,27 +17,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+class LookupKeyConflict(ValueError):
+    """A reference table has two different rows for one key."""
+
+
+def check_unique_keys(lookup: DataFrame, key: str, values: Sequence[str]) -> None:
+    """Fail if a non-null key has two different rows (exact repeats count once).
+
+    A distributed aggregation over the reference table that returns at most one row to
+    the driver; it runs before the join is planned, so it holds however the join is
+    optimized later.
+    """
+    distinct = lookup.select(key, *values).dropDuplicates().filter(F.col(key).isNotNull())
+    clash = distinct.groupBy(key).count().filter(F.col("count") > 1).limit(1).collect()
+    if clash:
+        raise LookupKeyConflict(f"lookup key {clash[0][key]!r} has {clash[0]['count']} different rows")
+
+
 def unique_lookup(lookup: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
     """One row per non-null ``key`` of a reference table, exact repeated lines removed.
 
-    If a key still has two different rows, reading any value column raises an error
-    naming the key instead of letting a join repeat rows.
+    Fails (``LookupKeyConflict``) if a key has two different rows.
     """
-    distinct = lookup.select(key, *values).dropDuplicates().filter(F.col(key).isNotNull())
-    per_key = distinct.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"),
-                                        *[F.any_value(v).alias(v) for v in values])
-    message = F.concat(F.lit("lookup key has several different rows: "), F.col(key))
-    guarded = [F.when(F.col("_rows") > 1, F.raise_error(message)).otherwise(F.col(v)).alias(v)
-               for v in values]
-    return per_key.select(key, *guarded)
+    check_unique_keys(lookup, key, values)
+    return lookup.select(key, *values).dropDuplicates().filter(F.col(key).isNotNull())
 
 
 def enrich(df: DataFrame, lookup: DataFrame, left_on: str, right_on: str,
            values: Sequence[str]) -> DataFrame:
     """Left-join attribute columns from a reference table by exact key equality.
 
-    Unmatched rows, and rows whose key is null, keep nulls.  The reference table is
-    reduced with ``unique_lookup`` first, so the output has one row per input row.
+    Unmatched rows, and rows whose key is null, keep nulls.  The reference table must
+    have one distinct row per key (checked first), so the output has one row per input row.
     """
     ref = unique_lookup(lookup, right_on, values)
     if right_on != left_on:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,7 +67,10 @@ def fact_sales_detail(strict: DataFrame, date: DataFrame, product: DataFrame,
     return f.select("date_id", "product_id", "location_id", "channel_id", "volume")
 
 
-def build_detail_star(strict: DataFrame, lookup_clean: DataFrame) -> DetailStar:
+def build_detail_star(strict: DataFrame, lookup_clean: DataFrame, persist: bool = True) -> DetailStar:
+    """All five detail tables; strict rows are persisted for their four reads."""
+    if persist:
+        strict = strict.persist(StorageLevel.MEMORY_AND_DISK)
     d, p, l_, c = dim_date(strict), dim_product(strict), dim_location(strict), dim_channel(lookup_clean)
     return DetailStar(fact_sales_detail(strict, d, p, l_, c), d, p, l_, c)
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,8 +78,15 @@ def fact_sales(silver: DataFrame, time: DataFrame, brand: DataFrame, trade_group
     return f.select("sales_id", "date_key", "brand_key", "trade_group_key", "region_key", "volume")
 
 
-def build_lake_star(silver: DataFrame) -> LakeStar:
-    """All five lake tables from silver rows."""
+def build_lake_star(silver: DataFrame, persist: bool = True) -> LakeStar:
+    """All five lake tables from silver rows.
+
+    Silver is read five times (four member sets and the fact).  When it is computed from
+    landed lines rather than read from the silver layer, ``persist`` keeps it in executor
+    memory and disk for those reads; lost blocks are recomputed from lineage.
+    """
+    if persist:
+        silver = silver.persist(StorageLevel.MEMORY_AND_DISK)
     t, b, g, r = dim_time(silver), dim_brand(silver), dim_trade_group(silver), dim_region(silver)
     return LakeStar(fact_sales(silver, t, b, g, r), t, b, g, r)
 
