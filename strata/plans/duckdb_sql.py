@@ -282,6 +282,7 @@ STATEMENTS: dict[str, str] = {
     "dim_trade_group": DIM_TRADE_GROUP,
     "dim_region": DIM_REGION,
     "top_trade_groups_by_region": TOP_TRADE_GROUPS_BY_REGION,
+    "sql_over_gold": TOP_TRADE_GROUPS_BY_REGION,
     "brand_sales_by_month": BRAND_SALES_BY_MONTH,
     "brand_sales_by_month_name": BRAND_SALES_BY_MONTH_NAME,
     "brand_sales_by_period": BRAND_SALES_BY_PERIOD,

@@ -110,3 +110,38 @@ def stable_member_keys(silver: DataFrame) -> DataFrame:
                .unionByName(silver.select(F.lit("region").alias("dimension"),
                                           F.col("btlr_org_lvl_c_desc").alias("member"))))
     return with_stable_keys(members, "dimension", "member", "member_key")
+
+
+def register_views(star: LakeStar, prefix: str = "") -> list[str]:
+    """Register the five lake tables as temporary views so SQL can query them by name."""
+    names = []
+    for name, df in star.tables().items():
+        df.createOrReplaceTempView(prefix + name)
+        names.append(prefix + name)
+    return names
+
+
+# Top trade groups per region, written as SQL with chained CTEs over the registered views.
+TOP_TRADE_GROUPS_SQL = """
+WITH regional_sales AS (
+    SELECT r.btlr_org_lvl_c_desc AS region, g.trade_group_desc AS trade_group, f.volume
+    FROM fact_sales f
+    JOIN dim_region r ON f.region_key = r.region_key
+    JOIN dim_trade_group g ON f.trade_group_key = g.trade_group_key
+    WHERE r.btlr_org_lvl_c_desc IS NOT NULL AND g.trade_group_desc IS NOT NULL
+),
+region_totals AS (
+    SELECT region, trade_group,
+           CAST(SUM(CAST(ROUND(volume * 10000) AS BIGINT)) AS DOUBLE) / 10000 AS total_sales_volume
+    FROM regional_sales
+    GROUP BY region, trade_group
+),
+ranked AS (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY region
+                                 ORDER BY total_sales_volume DESC NULLS LAST, trade_group) AS rank_in_region
+    FROM region_totals
+)
+SELECT region, trade_group, total_sales_volume, CAST(rank_in_region AS INT) AS rank_in_region
+FROM ranked WHERE rank_in_region <= 3
+ORDER BY region, rank_in_region
+"""

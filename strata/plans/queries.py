@@ -358,3 +358,9 @@ def file_arrival_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def resent_files(spark: SparkSession, folder: str) -> DataFrame:
     src = SalesSources(spark, folder)
     return control.resent_files(src.landing, src.arrivals)
+
+
+def sql_over_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """Top trade groups per region as user SQL (chained CTEs) over the lake star's views."""
+    lake.register_views(lake_star(spark, folder))
+    return spark.sql(lake.TOP_TRADE_GROUPS_SQL)

@@ -106,3 +106,11 @@ def test_arrival_dedup_keeps_earliest_across_batches(spark, scratch):
     ingest.dedup_arrival_events(spark, src, sink, chk, late.schema)
     got = {r["key"]: r["event_id"] for r in ingest.read_arrival_objects(spark, sink).collect()}
     assert got == {"k": 5, "j": 6}
+
+
+def test_list_landed_files_reads_metadata_only(spark, scratch):
+    from strata.sources.delimited import list_landed_files
+    _land(scratch)
+    got = {r["key"]: r["size_bytes"] for r in list_landed_files(spark, f"{scratch}/landing").collect()}
+    assert set(got) == {"sales/2024/01/02/a.tsv", "sales/2024/05/02/b.tsv"}
+    assert all(v > 0 for v in got.values())
