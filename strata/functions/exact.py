@@ -21,3 +21,20 @@ def exact_sum(c: Column | str, scale: int = SCALE) -> Column:
     factor = 10 ** scale
     scaled = F.round(v.cast("double") * F.lit(float(factor))).cast("long")
     return (F.sum(scaled).cast("double") / F.lit(float(factor)))
+
+
+def scaled(c: Column | str, scale: int = SCALE) -> Column:
+    """A measure as a whole number of 10**-scale units (64-bit)."""
+    v = F.col(c) if isinstance(c, str) else c
+    return F.round(v.cast("double") * F.lit(float(10 ** scale))).cast("long")
+
+
+def scaled_sum(c: Column | str, scale: int = SCALE) -> Column:
+    """Partial exact sum in 10**-scale units; combine partial sums with ``F.sum`` and finish
+    with ``unscale``.  Lets a total be aggregated in stages (for example on keys first)."""
+    return F.sum(scaled(c, scale))
+
+
+def unscale(c: Column | str, scale: int = SCALE) -> Column:
+    v = F.col(c) if isinstance(c, str) else c
+    return v.cast("double") / F.lit(float(10 ** scale))

@@ -1,11 +1,12 @@
 """Surrogate keys for dimension members and row ids for facts.
 
-Dense keys (0, 1, 2, ... in the members' sort order) are computed without moving all
-members into one task: members are range-partitioned and sorted, each row gets its
-position inside its partition, the per-partition counts (one row per partition) are
-turned into offsets, and key = offset + position.  The numbered members are checkpointed
-into the shared checkpoint folder first, so the counting pass and the numbering pass see
-the same partitioning.
+Dense keys (0, 1, 2, ... in the members' sort order): a member set proven small by a count
+is numbered in one task; a larger one is numbered without moving all members into one
+task: members are range-partitioned and sorted, each row gets its position inside its
+partition, the per-partition counts (one row per partition) are turned into offsets, and
+key = offset + position.  Those numbered members are checkpointed into the shared
+checkpoint folder first, so the counting pass and the numbering pass see the same
+partitioning.
 
 Stable keys depend only on the member text: a 64-bit hash of a null-marked,
 dimension-tagged encoding.  A collision between two different members of a dimension
@@ -29,16 +30,32 @@ def _ordering(order_by: Sequence[str]) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in order_by]
 
 
-def with_dense_key(members: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
+# Member sets up to this many rows are numbered in one task and broadcast to joins.
+SMALL_MEMBERS = 200_000
+
+
+def with_dense_key(members: DataFrame, key: str, order_by: Sequence[str],
+                   small_members: int = SMALL_MEMBERS) -> DataFrame:
     """Number distinct ``members`` 0..n-1 in ascending order of ``order_by`` (nulls first,
     text by code point); ``key`` becomes the first column.
 
     ``members`` must be distinct on ``order_by``, which makes the numbering independent of
-    partitioning and input order.
+    partitioning and input order.  The member count is checked first: a set of at most
+    ``small_members`` rows is numbered by one window task and marked for broadcast; a larger
+    set is numbered by the distributed range/offset method below.
     """
+    order = _ordering(order_by)
+    if members.count() <= small_members:
+        # Bounded by the count above: one task sorts at most `small_members` rows.
+        numbered = members.select((F.row_number().over(Window.orderBy(*order)) - F.lit(1)).cast("long").alias(key),
+                                  *members.columns)
+        return F.broadcast(numbered)
+    return _distributed_dense_key(members, key, order)
+
+
+def _distributed_dense_key(members: DataFrame, key: str, order: list[Column]) -> DataFrame:
     spark = members.sparkSession
     shared_dir(spark)
-    order = _ordering(order_by)
     numbered = (members.repartitionByRange(*order)
                 .sortWithinPartitions(*order)
                 .withColumn("_mid", F.monotonically_increasing_id())
@@ -50,8 +67,7 @@ def with_dense_key(members: DataFrame, key: str, order_by: Sequence[str]) -> Dat
     w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_count").over(w), F.lit(0)).alias("_offset"))
     keyed = numbered.join(F.broadcast(offsets), part == F.col("_part"))
-    other = [c for c in members.columns]
-    return keyed.select((F.col("_offset") + pos).alias(key), *other)
+    return keyed.select((F.col("_offset") + pos).alias(key), *members.columns)
 
 
 def dense_dimension(rows: DataFrame, attributes: Sequence[str], key: str) -> DataFrame:
@@ -59,12 +75,6 @@ def dense_dimension(rows: DataFrame, attributes: Sequence[str], key: str) -> Dat
     return with_dense_key(rows.select(*attributes).distinct(), key, attributes)
 
 
-def member_text_key(dimension: str, member: Column) -> Column:
-    """64-bit key from a dimension name and a member's exact text; null differs from any text."""
-    encoded = F.when(member.isNull(), F.lit("N")).otherwise(F.concat(F.lit("V"), member.cast("string")))
-    return F.xxhash64(F.lit(dimension), encoded)
-
-
 def with_stable_keys(members: DataFrame, dimension_col: str, member_col: str, key: str) -> DataFrame:
     """Distinct (dimension, member) pairs with a text-derived key; fails on a collision.
 

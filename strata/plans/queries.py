@@ -15,6 +15,7 @@ from strata.functions.names import standard_names
 from strata.operators import profiling, quality
 from strata.plans import control, detail, lake, reports, sales
 from strata.plans.sources import SalesSources
+from strata.session import materialize
 
 SILVER_RULESET = "silver_consistency"
 BRONZE_RULESET = "bronze_structure"
@@ -110,8 +111,13 @@ def channel_lookup_clean(spark: SparkSession, folder: str) -> DataFrame:
 
 # Lake star --------------------------------------------------------------------------------
 
+def staged_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver rows written once as a table in the shared folder; the star reads them five times."""
+    return materialize(silver_rows(spark, folder), "silver")
+
+
 def lake_star(spark: SparkSession, folder: str) -> lake.LakeStar:
-    return lake.build_lake_star(silver_rows(spark, folder))
+    return lake.build_lake_star(staged_silver(spark, folder), persist=False)
 
 
 def dim_time(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,8 +189,8 @@ def monthly_volume_extent(spark: SparkSession, folder: str) -> DataFrame:
 
 def detail_star(spark: SparkSession, folder: str) -> detail.DetailStar:
     src = SalesSources(spark, folder)
-    strict = sales.strict_clean(src.landing)
-    return detail.build_detail_star(strict, sales.channel_lookup_clean(src.channels))
+    strict = materialize(sales.strict_clean(src.landing), "strict")
+    return detail.build_detail_star(strict, sales.channel_lookup_clean(src.channels), persist=False)
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from strata.functions.calendar import month_period
-from strata.functions.exact import SCALE
+from strata.functions.exact import SCALE, scaled_sum, unscale
 from strata.operators.aggregates import sum_by
 from strata.operators.ranking import bottom_n, top_n
 from strata.plans.detail import DetailStar
@@ -21,17 +21,32 @@ from strata.plans.lake import LakeStar, denormalize, dim_time_calendar
 TOTAL = "total_sales_volume"
 
 
-def _region_and_group(star: LakeStar) -> DataFrame:
-    f = star.fact.join(star.dim_region.select("region_key", F.col("btlr_org_lvl_c_desc").alias("region")),
-                       "region_key")
-    return f.join(star.dim_trade_group.select("trade_group_key", F.col("trade_group_desc").alias("trade_group")),
-                  "trade_group_key")
+def _key_totals(star: LakeStar, keys: list[str]) -> DataFrame:
+    """Exact partial totals of the fact per combination of surrogate keys.
 
+    Aggregating on the integer keys before joining labels keeps the large join input down
+    to one row per key combination; keys and members are one-to-one, so grouping by keys
+    is grouping by members.
+    """
+    return star.fact.groupBy(*keys).agg(scaled_sum("volume").alias("_units"), F.count(F.lit(1)).alias("_rows"))
 
-def _region_and_brand(star: LakeStar) -> DataFrame:
-    f = star.fact.join(star.dim_region.select("region_key", F.col("btlr_org_lvl_c_desc").alias("region")),
-                       "region_key")
-    return f.join(star.dim_brand.select("brand_key", F.col("brand_nm").alias("brand")), "brand_key")
+
+def _with_labels(totals: DataFrame, star: LakeStar, labels: dict[str, str]) -> DataFrame:
+    dims = {"region": (star.dim_region, "region_key", "btlr_org_lvl_c_desc"),
+            "trade_group": (star.dim_trade_group, "trade_group_key", "trade_group_desc"),
+            "brand": (star.dim_brand, "brand_key", "brand_nm")}
+    out = totals
+    for name in labels:
+        dim, key, attr = dims[name]
+        out = out.join(dim.select(key, F.col(attr).alias(name)), key)
+    return out
+
+
+def _ranked_totals(star: LakeStar, region_label: str, item: str) -> DataFrame:
+    item_key = {"trade_group": "trade_group_key", "brand": "brand_key"}[item]
+    totals = _key_totals(star, ["region_key", item_key])
+    return _with_labels(totals, star, {"region": region_label, item: item}).select(
+        "region", item, unscale("_units").alias(TOTAL))
 
 
 def top_groups(rows: DataFrame, region: str, group: str, n: int = 3) -> DataFrame:
@@ -51,26 +66,38 @@ def lowest_item(rows: DataFrame, region: str, item: str, out_item: str = "brand"
 
 def top_trade_groups_by_region(star: LakeStar, n: int = 3) -> DataFrame:
     """The ``n`` trade groups with the largest volume per region, from the lake star."""
-    return top_groups(_region_and_group(star), "region", "trade_group", n)
+    totals = _ranked_totals(star, "region", "trade_group").filter(
+        F.col("region").isNotNull() & F.col("trade_group").isNotNull())
+    ranked = top_n(totals, ["region"], TOTAL, n, ["trade_group"], name="rank_in_region")
+    return ranked.select("region", "trade_group", TOTAL, F.col("rank_in_region").cast("int")) \
+        .orderBy("region", "rank_in_region")
 
 
 def brand_sales_by_month(star: LakeStar) -> DataFrame:
-    """Volume per brand, year and month number (months without sales are not filled)."""
-    wide = denormalize(star).filter(F.col("year").isNotNull() & F.col("month").isNotNull())
-    totals = wide.groupBy(F.col("brand_nm").alias("brand"), "year", "month").agg(
-        _sum("volume").alias(TOTAL))
-    return totals.orderBy("brand", "year", "month")
+    """Volume per brand, year and month number (months without sales are not filled).
+
+    Totals are taken per (brand key, date key) first, then per (brand, year, month) over
+    that small table; several dates share a month.
+    """
+    totals = _key_totals(star, ["brand_key", "date_key"])
+    labelled = (totals.join(star.dim_brand.select("brand_key", F.col("brand_nm").alias("brand")), "brand_key")
+                .join(star.dim_time.select("date_key", "year", "month"), "date_key")
+                .filter(F.col("year").isNotNull() & F.col("month").isNotNull()))
+    out = labelled.groupBy("brand", "year", "month").agg(F.sum("_units").alias("_units"))
+    return out.select("brand", "year", "month", unscale("_units").alias(TOTAL)).orderBy("brand", "year", "month")
 
 
 def brand_sales_by_month_name(star: LakeStar) -> DataFrame:
     """Volume per brand, year and month, labelled by English month name, calendar order."""
     cal = dim_time_calendar(star.dim_time).select("date_key", "year", "month", "month_name")
-    rows = (star.fact.join(star.dim_brand.select("brand_key", F.col("brand_nm").alias("brand")), "brand_key")
+    totals = _key_totals(star, ["brand_key", "date_key"])
+    rows = (totals.join(star.dim_brand.select("brand_key", F.col("brand_nm").alias("brand")), "brand_key")
             .join(cal, "date_key"))
     rows = rows.filter(F.col("brand").isNotNull() & F.col("year").isNotNull()
                        & F.col("month").isNotNull() & F.col("month_name").isNotNull())
-    totals = rows.groupBy("brand", "year", "month", "month_name").agg(_sum("volume").alias(TOTAL))
-    return totals.orderBy("brand", "year", "month")
+    out = rows.groupBy("brand", "year", "month", "month_name").agg(F.sum("_units").alias("_units"))
+    return out.select("brand", "year", "month", "month_name", unscale("_units").alias(TOTAL)) \
+        .orderBy("brand", "year", "month")
 
 
 def brand_sales_by_period(silver: DataFrame) -> DataFrame:
@@ -83,7 +110,9 @@ def brand_sales_by_period(silver: DataFrame) -> DataFrame:
 
 def lowest_brand_by_region(star: LakeStar) -> DataFrame:
     """Per region, the brand with the smallest total among brands sold there."""
-    return lowest_item(_region_and_brand(star), "region", "brand")
+    totals = _ranked_totals(star, "region", "brand").filter(F.col("region").isNotNull())
+    low = bottom_n(totals, ["region"], TOTAL, 1, ["brand"], name="_rank")
+    return low.select("region", "brand", TOTAL).orderBy("region")
 
 
 def brand_month_growth(period_totals: DataFrame) -> DataFrame:
@@ -102,10 +131,11 @@ def brand_month_growth(period_totals: DataFrame) -> DataFrame:
 
 def brand_share_by_region(star: LakeStar) -> DataFrame:
     """Each brand's total and its share of the region's total (totals may be negative)."""
-    rows = _region_and_brand(star).filter(F.col("region").isNotNull())
+    totals = _key_totals(star, ["region_key", "brand_key"])
+    per_brand = (_with_labels(totals, star, {"region": "region", "brand": "brand"})
+                 .filter(F.col("region").isNotNull())
+                 .select("region", "brand", F.col("_units").alias("_t")))
     factor = float(10 ** SCALE)
-    scaled = F.round(F.col("volume") * F.lit(factor)).cast("long")
-    per_brand = rows.groupBy("region", "brand").agg(F.sum(scaled).alias("_t"))
     # The per-region total is summed from the (small) per-brand table in scaled integers.
     region_total = F.sum("_t").over(Window.partitionBy("region"))
     out = per_brand.select("region", "brand", (F.col("_t") / F.lit(factor)).alias(TOTAL),
