@@ -98,9 +98,19 @@ def silver_partition_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_month_slice(spark: SparkSession, folder: str, year: int = 2024, month: int = 3) -> DataFrame:
-    """Silver rows of one landed (year, month)."""
-    s = silver_rows(spark, folder)
-    return s.filter((F.col("year") == year) & (F.col("month") == month))
+    """Silver rows of one landed (year, month), read from silver written partitioned by year
+    and month, so only that partition's files are listed and read."""
+    from strata.sources.layers import read_layer, write_layer
+    from strata.session import run_folder
+    rows = silver_rows(spark, folder)
+    path = run_folder(spark, "silver-layer")
+    write_layer(rows, path, ["year", "month"], mode="errorifexists")
+    return month_slice(read_layer(spark, path), year, month).select(*rows.columns)
+
+
+def month_slice(silver_layer: DataFrame, year: int, month: int) -> DataFrame:
+    """One (year, month) of a silver layer partitioned by year and month (partition pruning)."""
+    return silver_layer.filter((F.col("year") == year) & (F.col("month") == month))
 
 
 def channel_lookup_clean(spark: SparkSession, folder: str) -> DataFrame:
