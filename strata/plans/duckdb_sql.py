@@ -258,6 +258,13 @@ DQ_GOLD_FACT_RULESET = (f"WITH {SILVER_CTES}, m AS (SELECT count(*) FILTER (WHER
                         "CASE WHEN upper(column_name) = 'VOLUME' AND rule_type = 'IsComplete' THEN m.volume_nulls = 0 ELSE true END AS passed "
                         "FROM dq_rules, m WHERE ruleset_name = 'gold_fact_accuracy'")
 
+LATE_LINES_BY_FILE = (f"WITH l AS (SELECT source_file, {_date('DATE')} AS sale_date FROM landing_sales), "
+                      "a AS (SELECT key, CAST(min(event_time) AS DATE) AS arrived FROM file_arrivals GROUP BY key) "
+                      "SELECT source_file, strftime(sale_date, '%Y-%m') AS month, CAST(count(*) AS BIGINT) AS lines, "
+                      "CAST(count(*) FILTER (WHERE date_diff('day', sale_date, arrived) > 7) AS BIGINT) AS late_lines, "
+                      "CAST(max(date_diff('day', sale_date, arrived)) AS INTEGER) AS max_days_late "
+                      "FROM l JOIN a ON l.source_file = a.key WHERE sale_date IS NOT NULL GROUP BY 1, 2")
+
 STATEMENTS: dict[str, str] = {
     "clean_by_config": CLEAN_BY_CONFIG,
     "strict_clean_sales": STRICT_CLEAN_SALES,
@@ -305,6 +312,7 @@ STATEMENTS: dict[str, str] = {
     "run_status": RUN_STATUS,
     "run_history_summary": RUN_HISTORY_SUMMARY,
     "file_arrival_manifest": FILE_ARRIVAL_MANIFEST,
+    "late_lines_by_file": LATE_LINES_BY_FILE,
     "arrival_events_dedup": ARRIVAL_EVENTS_DEDUP,
     "resolve_table_config": RESOLVE_TABLE_CONFIG,
     "dq_bronze_ruleset": DQ_BRONZE_RULESET,

@@ -380,3 +380,9 @@ def sql_over_gold(spark: SparkSession, folder: str) -> DataFrame:
     """Top trade groups per region as user SQL (chained CTEs) over the lake star's views."""
     lake.register_views(lake_star(spark, folder))
     return spark.sql(lake.TOP_TRADE_GROUPS_SQL)
+
+
+def late_lines_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines per landed file and sale month dated more than 7 days before the file arrived."""
+    src = SalesSources(spark, folder)
+    return control.late_lines_by_file(src.landing, src.arrivals)
