@@ -3,8 +3,8 @@
 Exact profiles unpivot the table into (column, value) pairs and aggregate them twice:
 first per distinct value (combined on the map side), then per column.  That computes
 exact distinct counts for every column with one shuffle, instead of one distinct
-aggregation per column.  The cheap profile is a single aggregation with HyperLogLog
-sketches and no shuffle of values at all.
+aggregation per column.  The cheap profile keeps one HyperLogLog sketch per column and
+shuffles no values at all.
 """
 
 from __future__ import annotations
@@ -44,19 +44,21 @@ def profile_columns(df: DataFrame, columns: Sequence[str] | None = None) -> Data
 
 def approx_profile(df: DataFrame, columns: Sequence[str] | None = None, rsd: float = 0.01) -> DataFrame:
     """Per column: exact non_null and nulls, and an approximate distinct count (HyperLogLog
-    with relative standard deviation ``rsd``).  One aggregation, no value shuffle."""
+    with relative standard deviation ``rsd``).
+
+    Values are unpivoted and aggregated per column name: each map task keeps one sketch per
+    column and the shuffle carries one row per column and task, never the values.
+    """
     cols = list(columns or df.columns)
-    aggs = []
-    for i, c in enumerate(cols):
-        aggs += [F.count(F.col(c)).alias(f"_nn{i}"),
-                 F.count_if(F.col(c).isNull()).alias(f"_nu{i}"),
-                 F.approx_count_distinct(F.col(c), rsd).alias(f"_ad{i}")]
-    one = df.agg(*aggs)
-    rows = [F.struct(F.lit(c).alias("column_name"), F.col(f"_nn{i}").cast("long").alias("non_null"),
-                     F.col(f"_nu{i}").cast("long").alias("nulls"),
-                     F.col(f"_ad{i}").cast("long").alias("approx_distinct"))
-            for i, c in enumerate(cols)]
-    return one.select(F.inline(F.array(*rows)))
+    order = {c: i for i, c in enumerate(cols)}
+    long = df.select(*[F.col(c).cast("string").alias(c) for c in cols]).unpivot(
+        ids=[], values=cols, variableColumnName="column_name", valueColumnName="value")
+    prof = long.groupBy("column_name").agg(
+        F.count("value").cast("long").alias("non_null"),
+        F.count_if(F.col("value").isNull()).cast("long").alias("nulls"),
+        F.approx_count_distinct("value", rsd).cast("long").alias("approx_distinct"))
+    position = F.create_map(*[x for c in cols for x in (F.lit(c), F.lit(order[c]))])
+    return prof.withColumn("_pos", position[F.col("column_name")]).orderBy("_pos").drop("_pos")
 
 
 def infer_text_types(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from strata.config import TableConfig, load_table_config
 from strata.operators import quality
 from strata.plans import detail, lake, reports, sales
-from strata.sources.layers import export_csv, publish_version, read_layer, read_published, register_table, write_layer
+from strata.sources.delimited import read_by_header
+from strata.sources.layers import (export_csv, publish_version, read_csv_export, read_layer, read_published,
+                                  register_table, write_layer)
 
 RUN_LOG_SCHEMA = ("run_id bigint, table_name string, layer string, processing_status string, "
                   "last_processed string, record_count bigint, error_message string, job_name string")
@@ -101,7 +103,6 @@ def land_files_to_bronze(spark: SparkSession, landing_root: str, bronze_path: st
                          **kwargs) -> DataFrame:
     """Read every landed file under ``landing_root`` (columns matched by header name) and
     append its lines to bronze."""
-    from strata.sources.delimited import read_by_header
     landed = read_by_header(spark, landing_root, sales.RAW_COLUMNS, sep, sales.FILE_KEY)
     return land_to_bronze(spark, landed, bronze_path, **kwargs)
 
@@ -253,7 +254,6 @@ def raw_to_detail_star(spark: SparkSession, landing: DataFrame, channels: DataFr
 
 
 def read_csv_back(spark: SparkSession, path: str, schema) -> DataFrame:
-    from strata.sources.layers import read_csv_export
     return read_csv_export(spark, path, schema)
 
 

@@ -15,7 +15,10 @@ from strata.functions.names import standard_names
 from strata.operators import profiling, quality
 from strata.plans import control, detail, lake, reports, sales
 from strata.plans.sources import SalesSources
-from strata.session import materialize
+from strata.functions.exact import exact_sum
+from strata.functions.parsing import parse_date
+from strata.session import materialize, run_folder
+from strata.sources.layers import read_layer, write_layer
 
 SILVER_RULESET = "silver_consistency"
 BRONZE_RULESET = "bronze_structure"
@@ -90,7 +93,6 @@ def lookup_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_partition_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, exact volume and date range per (year, month) of silver rows."""
-    from strata.functions.exact import exact_sum
     s = silver_rows(spark, folder)
     return s.groupBy("year", "month").agg(
         F.count(F.lit(1)).alias("rows"), exact_sum("volume").alias("total_volume"),
@@ -100,8 +102,6 @@ def silver_partition_summary(spark: SparkSession, folder: str) -> DataFrame:
 def silver_month_slice(spark: SparkSession, folder: str, year: int = 2024, month: int = 3) -> DataFrame:
     """Silver rows of one landed (year, month), read from silver written partitioned by year
     and month, so only that partition's files are listed and read."""
-    from strata.sources.layers import read_layer, write_layer
-    from strata.session import run_folder
     rows = silver_rows(spark, folder)
     path = run_folder(spark, "silver-layer")
     write_layer(rows, path, ["year", "month"], mode="errorifexists")
@@ -245,7 +245,6 @@ def product_key_fanout(spark: SparkSession, folder: str) -> DataFrame:
 
 def raw_to_answers(spark: SparkSession, folder: str) -> DataFrame:
     """The three answers straight from raw lines; fails if a non-null date does not parse."""
-    from strata.functions.parsing import parse_date
     src = SalesSources(spark, folder)
     bad = src.landing.filter(F.col("DATE").isNotNull() & parse_date("DATE").isNull())
     if not bad.isEmpty():

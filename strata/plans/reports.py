@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from strata.functions.calendar import month_period
-from strata.functions.exact import SCALE, scaled_sum, unscale
+from strata.functions.exact import SCALE, exact_sum, scaled_sum, unscale
 from strata.operators.aggregates import sum_by
 from strata.operators.ranking import bottom_n, top_n
 from strata.plans.detail import DetailStar
@@ -151,7 +151,6 @@ def monthly_volume_extent(brand_month: DataFrame) -> DataFrame:
 
 
 def _sum(c: str):
-    from strata.functions.exact import exact_sum
     return exact_sum(c)
 
 
