@@ -1,8 +1,8 @@
-"""Lookups: attaching attributes from a small reference table and swapping natural keys
+"""Lookups: attaching attributes from a small lookup table and swapping natural keys
 for surrogate keys.
 
 A lookup must never multiply fact rows.  ``unique_lookup`` checks that each key has one
-distinct row (an aggregation over the small reference table that returns at most one row)
+distinct row (an aggregation over the small lookup table that returns at most one row)
 and fails otherwise, so the join that follows is one-to-one.  No join here forces a strategy: Spark broadcasts a side
 whose estimated size is under ``spark.sql.autoBroadcastJoinThreshold`` and adaptive
 execution re-plans from measured sizes; anything larger stays a shuffle join, with the
@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 
 
 class LookupKeyConflict(ValueError):
-    """A reference table has two different rows for one key."""
+    """A lookup table has two different rows for one key."""
 
 
 def check_unique_keys(lookup: DataFrame, key: str, values: Sequence[str]) -> None:
     """Fail if a non-null key has two different rows (exact repeats count once).
 
-    A distributed aggregation over the reference table that returns at most one row to
+    A distributed aggregation over the lookup table that returns at most one row to
     the driver; it runs before the join is planned, so it holds however the join is
     optimized later.
     """
@@ -35,7 +35,7 @@ def check_unique_keys(lookup: DataFrame, key: str, values: Sequence[str]) -> Non
 
 
 def unique_lookup(lookup: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
-    """One row per non-null ``key`` of a reference table, exact repeated lines removed.
+    """One row per non-null ``key`` of a lookup table, exact repeated lines removed.
 
     Fails (``LookupKeyConflict``) if a key has two different rows.
     """
@@ -45,9 +45,9 @@ def unique_lookup(lookup: DataFrame, key: str, values: Sequence[str]) -> DataFra
 
 def enrich(df: DataFrame, lookup: DataFrame, left_on: str, right_on: str,
            values: Sequence[str]) -> DataFrame:
-    """Left-join attribute columns from a reference table by exact key equality.
+    """Left-join attribute columns from a lookup table by exact key equality.
 
-    Unmatched rows, and rows whose key is null, keep nulls.  The reference table must
+    Unmatched rows, and rows whose key is null, keep nulls.  The lookup table must
     have one distinct row per key (checked first), so the output has one row per input row.
     """
     ref = unique_lookup(lookup, right_on, values)
