@@ -265,6 +265,12 @@ LATE_LINES_BY_FILE = (f"WITH l AS (SELECT source_file, {_date('DATE')} AS sale_d
                       "CAST(max(date_diff('day', sale_date, arrived)) AS INTEGER) AS max_days_late "
                       "FROM l JOIN a ON l.source_file = a.key WHERE sale_date IS NOT NULL GROUP BY 1, 2")
 
+BRAND_SPELLING_VARIANTS = ("WITH s AS (SELECT BRAND_NM AS spelling, count(*) AS rows FROM landing_sales WHERE BRAND_NM IS NOT NULL "
+                           "GROUP BY 1), g AS (SELECT *, lower(nfc_normalize(trim(spelling))) AS k FROM s) "
+                           "SELECT * EXCLUDE (k) FROM (SELECT min(spelling) OVER (PARTITION BY k) AS name, spelling, "
+                           "CAST(rows AS BIGINT) AS rows, CAST(sum(rows) OVER (PARTITION BY k) AS BIGINT) AS name_rows, "
+                           "CAST(count(*) OVER (PARTITION BY k) AS BIGINT) AS spellings, k FROM g) x WHERE spellings >= 2")
+
 STATEMENTS: dict[str, str] = {
     "clean_by_config": CLEAN_BY_CONFIG,
     "strict_clean_sales": STRICT_CLEAN_SALES,
@@ -313,6 +319,7 @@ STATEMENTS: dict[str, str] = {
     "run_history_summary": RUN_HISTORY_SUMMARY,
     "file_arrival_manifest": FILE_ARRIVAL_MANIFEST,
     "late_lines_by_file": LATE_LINES_BY_FILE,
+    "brand_spelling_variants": BRAND_SPELLING_VARIANTS,
     "arrival_events_dedup": ARRIVAL_EVENTS_DEDUP,
     "resolve_table_config": RESOLVE_TABLE_CONFIG,
     "dq_bronze_ruleset": DQ_BRONZE_RULESET,

@@ -385,3 +385,8 @@ def late_lines_by_file(spark: SparkSession, folder: str) -> DataFrame:
     """Lines per landed file and sale month dated more than 7 days before the file arrived."""
     src = SalesSources(spark, folder)
     return control.late_lines_by_file(src.landing, src.arrivals)
+
+
+def brand_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed brand names that differ only by case, spaces or Unicode form, per spelling."""
+    return sales.spelling_variants(SalesSources(spark, folder).landing, "BRAND_NM")

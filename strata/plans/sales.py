@@ -18,6 +18,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from strata.config import TableConfig
 from strata.functions.exact import exact_sum
@@ -185,3 +186,24 @@ def product_key_fanout(rows: DataFrame) -> DataFrame:
     return (per_pair.filter(F.col("products") >= 2)
             .select(*pair, F.col("products").cast("long"), F.col("sales_rows").cast("long"),
                     (F.col("sales_rows") * (F.col("products") - 1)).cast("long").alias("extra_rows")))
+
+
+def spelling_variants(rows: DataFrame, column: str) -> DataFrame:
+    """Spellings of one name that differ only by case, surrounding spaces or Unicode normal
+    form (for example a decomposed accent), one row per spelling.
+
+    Spellings are counted first (combined on the map side, so a dominant name costs one row
+    per task), then grouped under the case-insensitive Unicode collation, which treats
+    canonically equivalent forms as equal.  ``name`` is the group's smallest spelling by code
+    point; only groups with two or more spellings are returned.
+    """
+    per_spelling = (rows.filter(F.col(column).isNotNull())
+                    .groupBy(F.col(column).alias("spelling")).agg(F.count(F.lit(1)).alias("rows")))
+    group = F.collate(F.trim(F.col("spelling")), "UNICODE_CI")
+    # One window partition holds the distinct spellings of one name.
+    w = Window.partitionBy(group)
+    out = per_spelling.select(
+        F.min("spelling").over(w).alias("name"), "spelling", F.col("rows").cast("long"),
+        F.sum("rows").over(w).cast("long").alias("name_rows"),
+        F.count(F.lit(1)).over(w).cast("long").alias("spellings"))
+    return out.filter(F.col("spellings") >= 2)

@@ -98,3 +98,14 @@ def test_product_fanout(spark):
     df = sales.strict_clean(spark.createDataFrame(rows + [tuple(other)], SCHEMA))
     r = sales.product_key_fanout(df).first()
     assert (r["products"], r["sales_rows"], r["extra_rows"]) == (2, 3, 3)
+
+
+def test_spelling_variants_group_case_spaces_and_normal_forms(spark):
+    import unicodedata
+    nfc = "VÉLORA"
+    names = [nfc, unicodedata.normalize("NFD", nfc), " vélora", "VELORA", "Other", None, nfc]
+    df = spark.createDataFrame([(n,) for n in names], "BRAND_NM string")
+    got = {(r["name"], r["spelling"]): (r["rows"], r["name_rows"], r["spellings"])
+           for r in sales.spelling_variants(df, "BRAND_NM").collect()}
+    assert set(s for _, s in got) == {nfc, unicodedata.normalize("NFD", nfc), " vélora"}
+    assert got[(" vélora", nfc)] == (2, 4, 3)
