@@ -138,3 +138,47 @@ def rejected_rows(df: DataFrame, critical: Sequence[str], dedup: bool = True,
     return (chunked
             .withColumn("_i", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_size"))))
             .select(*cols, "reason"))
+
+
+class UnparseableValue(ValueError):
+    """A value could not be converted under the 'raise' policy."""
+
+
+def coerce(df: DataFrame, column: str, type_name: str, on_error: str = "null") -> DataFrame:
+    """Convert one text column by type name with a policy for values that do not convert.
+
+    'null' keeps the row with a null; 'drop' removes the row; 'zero' puts 0 (numbers only);
+    'raise' fails if any non-null value does not convert (checked with a one-row action).
+    A null input stays null except under 'zero'.
+    """
+    converted = cast_by_name(F.col(column), type_name)
+    if converted is None:
+        raise ValueError(f"no conversion for type {type_name!r}")
+    if on_error == "null":
+        return df.withColumn(column, converted)
+    if on_error == "drop":
+        return df.filter(converted.isNotNull()).withColumn(column, converted)
+    if on_error == "zero":
+        return df.withColumn(column, F.coalesce(converted, F.lit(0).cast(converted_type(type_name))))
+    if on_error == "raise":
+        bad = df.filter(F.col(column).isNotNull() & converted.isNull()).select(column).limit(1).collect()
+        if bad:
+            raise UnparseableValue(f"{column}: cannot convert {bad[0][0]!r} to {type_name}")
+        return df.withColumn(column, converted)
+    raise ValueError(f"unknown policy {on_error!r}")
+
+
+def converted_type(type_name: str) -> str:
+    return {"integer": "int", "int": "int", "double": "double", "date": "date",
+            "timestamp": "timestamp"}[type_name.lower()]
+
+
+def add_lineage_columns(df: DataFrame, layer: str, job_name: str, processed_at, passed: bool) -> DataFrame:
+    """Stamp rows with when and by which job they were processed, the layer, and whether
+    the layer's quality gate passed.  ``processed_at`` is one fixed time for the whole run."""
+    return df.withColumns({
+        "processed_timestamp": F.lit(processed_at).cast("timestamp"),
+        "processing_layer": F.lit(layer),
+        "job_name": F.lit(job_name),
+        "data_quality_passed": F.lit(bool(passed)),
+    })

@@ -92,6 +92,15 @@ def with_stable_keys(members: DataFrame, dimension_col: str, member_col: str, ke
         key)
 
 
+def dense_dimension_by_first_appearance(rows: DataFrame, attributes: Sequence[str], order_col: str,
+                                        key: str) -> DataFrame:
+    """Distinct members numbered 0..n-1 in order of their first appearance in ``order_col``
+    (ties between members first seen at the same position broken by the members' values)."""
+    firsts = rows.groupBy(*attributes).agg(F.min(order_col).alias("_first"))
+    keyed = with_dense_key(firsts, key, ["_first", *attributes])
+    return keyed.select(key, *attributes)
+
+
 def member_text_key_col(dimension_col: str, member_col: str) -> Column:
     m = F.col(member_col)
     encoded = F.when(m.isNull(), F.lit("N")).otherwise(F.concat(F.lit("V"), m.cast("string")))

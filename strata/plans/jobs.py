@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from strata.config import TableConfig, load_table_config
 from strata.operators import quality
+from strata.operators.cleaning import add_lineage_columns
 from strata.plans import detail, lake, reports, sales
 from strata.sources.delimited import read_by_header
 from strata.sources.layers import (export_csv, publish_version, read_csv_export, read_layer, read_published,
@@ -125,12 +126,7 @@ def bronze_to_silver(spark: SparkSession, bronze: DataFrame, channels: DataFrame
         enriched = enriched.persist(StorageLevel.MEMORY_AND_DISK)
         results = quality.evaluate(enriched, quality.rules_from_table(rules, ruleset), ruleset)
         passed = quality.passed_all(results)
-        out = enriched.withColumns({
-            "processed_timestamp": F.lit(stamp).cast("timestamp"),
-            "processing_layer": F.lit("silver"),
-            "job_name": F.lit(job_name),
-            "data_quality_passed": F.lit(passed),
-        })
+        out = add_lineage_columns(enriched, "silver", job_name, stamp, passed)
         if not passed:
             failed = [r["rule"] for r in results.filter(~F.col("passed")).orderBy("rule_no").collect()]
             log.record(table_name, "silver", "failed", 0, job_name, stamp,

@@ -109,3 +109,22 @@ def test_spelling_variants_group_case_spaces_and_normal_forms(spark):
            for r in sales.spelling_variants(df, "BRAND_NM").collect()}
     assert set(s for _, s in got) == {nfc, unicodedata.normalize("NFD", nfc), " vélora"}
     assert got[(" vélora", nfc)] == (2, 4, 3)
+
+
+def test_coerce_policies(spark):
+    from strata.operators.cleaning import UnparseableValue, coerce
+    df = spark.createDataFrame([("1.5",), ("abc",), (None,)], "v string")
+    assert [r[0] for r in coerce(df, "v", "double", "null").collect()] == [1.5, None, None]
+    assert [r[0] for r in coerce(df, "v", "double", "drop").collect()] == [1.5]
+    assert [r[0] for r in coerce(df, "v", "double", "zero").collect()] == [1.5, 0.0, 0.0]
+    with pytest.raises(UnparseableValue):
+        coerce(df, "v", "double", "raise")
+    assert coerce(df.filter(F.col("v") != "abc"), "v", "double", "raise").count() == 1
+
+
+def test_lineage_columns(spark):
+    import datetime as dt
+    from strata.operators.cleaning import add_lineage_columns
+    row = add_lineage_columns(spark.createDataFrame([(1,)], "x int"), "silver", "job", dt.datetime(2025, 1, 8), False).first()
+    assert (row["processing_layer"], row["job_name"], row["data_quality_passed"]) == ("silver", "job", False)
+    assert row["processed_timestamp"] == dt.datetime(2025, 1, 8)

@@ -83,3 +83,10 @@ def test_detail_star_answers_under_the_strict_policy(spark):
     answers = reports.business_answers(sales.lenient_clean(landing.filter(F.col("DATE") != "not a date"), channels))
     months = {(r[1], r[2]): r[4] for r in answers.filter(F.col("question") == "brand_month").collect()}
     assert months[("LEMON", "2006-01")] == 30.0
+
+
+def test_dense_keys_by_first_appearance(spark):
+    from strata.operators.keys import dense_dimension_by_first_appearance
+    rows = spark.createDataFrame([(3, "b"), (1, "c"), (2, "b"), (5, "a"), (1, None)], "pos int, m string")
+    got = [(r["k"], r["m"]) for r in dense_dimension_by_first_appearance(rows, ["m"], "pos", "k").orderBy("k").collect()]
+    assert got == [(0, None), (1, "c"), (2, "b"), (3, "a")]
