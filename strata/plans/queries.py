@@ -122,8 +122,10 @@ def channel_lookup_clean(spark: SparkSession, folder: str) -> DataFrame:
 # Lake star --------------------------------------------------------------------------------
 
 def staged_silver(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver rows written once as a table in the shared folder; the star reads them five times."""
-    return materialize(silver_rows(spark, folder), "silver")
+    """The silver columns the lake star uses, written once as a table in the shared folder;
+    the star reads them five times.  Repeats are still removed over all landed columns."""
+    columns = lake.TIME_ATTRS + lake.BRAND_ATTRS + lake.TRADE_GROUP_ATTRS + lake.REGION_ATTRS + ["volume"]
+    return materialize(silver_rows(spark, folder).select(*columns), "silver")
 
 
 def lake_star(spark: SparkSession, folder: str) -> lake.LakeStar:
