@@ -146,13 +146,17 @@ def bronze_to_silver(spark: SparkSession, bronze: DataFrame, channels: DataFrame
 
 def silver_to_gold(spark: SparkSession, silver: DataFrame, rules: DataFrame, layout: Layout,
                    now: dt.datetime | None = None, job_name: str = "silver_to_gold",
-                   ruleset: str = "gold_fact_accuracy", table_name: str = sales.SALES_TABLE) -> DataFrame:
+                   ruleset: str = "gold_fact_accuracy", table_name: str = sales.SALES_TABLE,
+                   persist_input: bool = True) -> DataFrame:
     """Build the lake star from all of silver, gate on the fact, publish all five tables
-    as one version.  Returns the fact (as published when the gate passes)."""
+    as one version.  Returns the fact (as published when the gate passes).
+
+    ``persist_input`` keeps computed silver rows for the star's five reads; leave it off
+    when ``silver`` is read from the silver layer."""
     log = RunLog(spark, layout.run_log)
     stamp = _now(now)
     try:
-        star = lake.build_lake_star(silver)
+        star = lake.build_lake_star(silver, persist=persist_input)
         fact = star.fact.persist(StorageLevel.MEMORY_AND_DISK)
         star.fact = fact
         results = quality.evaluate(fact, quality.rules_from_table(rules, ruleset), ruleset)

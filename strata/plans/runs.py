@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import jobs, sales
 from strata.plans.sources import SalesSources
-from strata.session import run_folder
+from strata.session import materialize, run_folder
 
 # The clock these runs stamp into lineage columns and run-log records, so reruns compare equal.
 RUN_CLOCK = dt.datetime(2025, 1, 8, 0, 0, 0)
@@ -41,7 +41,9 @@ def silver_to_gold(spark: SparkSession, folder: str) -> DataFrame:
     silver = sales.enrich_with_channel(sales.clean_by_config(src.landing, src.config(sales.SALES_TABLE)),
                                        src.channels)
     layout = jobs.Layout(run_folder(spark, "silver-to-gold"))
-    return jobs.silver_to_gold(spark, silver, src.rules, layout, RUN_CLOCK)
+    # Gold is built from a silver table, as in the pipeline: stage the silver rows once.
+    return jobs.silver_to_gold(spark, materialize(silver, "silver"), src.rules, layout, RUN_CLOCK,
+                               persist_input=False)
 
 
 def medallion_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
