@@ -271,6 +271,16 @@ BRAND_SPELLING_VARIANTS = ("WITH s AS (SELECT BRAND_NM AS spelling, count(*) AS
                            "CAST(rows AS BIGINT) AS rows, CAST(sum(rows) OVER (PARTITION BY k) AS BIGINT) AS name_rows, "
                            "CAST(count(*) OVER (PARTITION BY k) AS BIGINT) AS spellings, k FROM g) x WHERE spellings >= 2")
 
+_LINE_TEXT = "concat_ws(chr(31), coalesce('V' || DATE, 'N'), coalesce('V' || YEAR, 'N'), coalesce('V' || MONTH, 'N'), coalesce('V' || PERIOD, 'N'), coalesce('V' || CE_BRAND_FLVR, 'N'), coalesce('V' || BRAND_NM, 'N'), coalesce('V' || PKG_CAT, 'N'), coalesce('V' || PKG_CAT_DESC, 'N'), coalesce('V' || TSR_PCKG_NM, 'N'), coalesce('V' || BTLR_ORG_LVL_C_DESC, 'N'), coalesce('V' || CHNL_GROUP, 'N'), coalesce('V' || TRADE_CHNL_DESC, 'N'), coalesce('V' || SALES_VOLUME, 'N'), coalesce('V' || PROMO_CD, 'N'))"
+RESENT_FILES = ("WITH r AS (SELECT source_file, " + _LINE_TEXT + " AS t FROM landing_sales), "
+                "f AS (SELECT source_file, list_sort(list(t)) AS content, count(*) AS lines FROM r GROUP BY 1), "
+                "a AS (SELECT key, min(event_time) AS landed FROM file_arrivals GROUP BY key), "
+                "g AS (SELECT f.source_file, f.lines, row_number() OVER w AS rn, first_value(f.source_file) OVER w AS original_file "
+                "FROM f LEFT JOIN a ON f.source_file = a.key "
+                "WINDOW w AS (PARTITION BY content ORDER BY a.landed ASC NULLS LAST, f.source_file "
+                "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) "
+                "SELECT source_file, original_file, CAST(lines AS BIGINT) AS lines FROM g WHERE rn > 1")
+
 STATEMENTS: dict[str, str] = {
     "clean_by_config": CLEAN_BY_CONFIG,
     "strict_clean_sales": STRICT_CLEAN_SALES,
@@ -318,6 +328,7 @@ STATEMENTS: dict[str, str] = {
     "run_status": RUN_STATUS,
     "run_history_summary": RUN_HISTORY_SUMMARY,
     "file_arrival_manifest": FILE_ARRIVAL_MANIFEST,
+    "resent_files": RESENT_FILES,
     "late_lines_by_file": LATE_LINES_BY_FILE,
     "brand_spelling_variants": BRAND_SPELLING_VARIANTS,
     "arrival_events_dedup": ARRIVAL_EVENTS_DEDUP,

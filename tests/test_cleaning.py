@@ -128,3 +128,21 @@ def test_lineage_columns(spark):
     row = add_lineage_columns(spark.createDataFrame([(1,)], "x int"), "silver", "job", dt.datetime(2025, 1, 8), False).first()
     assert (row["processing_layer"], row["job_name"], row["data_quality_passed"]) == ("silver", "job", False)
     assert row["processed_timestamp"] == dt.datetime(2025, 1, 8)
+
+
+def test_resent_files_are_verified_copies(spark):
+    from strata.plans.control import resent_files
+    # Made-up files: b is a re-sent copy of a (same lines, other order); c has the same
+    # line count but different content; d lands without a notification.
+    a = [line("2006-01-01", "LEMON", "WEST", "SUPERMARKET", "1.00", source="a"),
+         line("2006-01-02", None, "WEST", "SUPERMARKET", "2.00", source="a"),
+         line("2006-01-02", None, "WEST", "SUPERMARKET", "2.00", source="a")]
+    b = [tuple(r[:-1]) + ("b",) for r in reversed(a)]
+    c = [tuple(r[:-1]) + ("c",) for r in a[:2]] + [line("2006-01-01", "LEMON", "WEST", "SUPERMARKET", "1.00", source="c")]
+    d = [tuple(r[:-1]) + ("d",) for r in a]
+    landing = spark.createDataFrame(a + b + c + d, SCHEMA)
+    arrivals = spark.createDataFrame([("a", "2024-01-01 00:00:00"), ("b", "2024-01-02 00:00:00"),
+                                      ("c", "2024-01-03 00:00:00")], "key string, t string") \
+        .select("key", F.to_timestamp("t").alias("event_time"))
+    got = sorted((r[0], r[1], r[2]) for r in resent_files(landing, arrivals).collect())
+    assert got == [("b", "a", 3), ("d", "a", 3)]
