@@ -114,3 +114,12 @@ def test_list_landed_files_reads_metadata_only(spark, scratch):
     got = {r["key"]: r["size_bytes"] for r in list_landed_files(spark, f"{scratch}/landing").collect()}
     assert set(got) == {"sales/2024/01/02/a.tsv", "sales/2024/05/02/b.tsv"}
     assert all(v > 0 for v in got.values())
+
+
+def test_read_landing_binds_by_position_with_declared_schema(spark, scratch):
+    from strata.sources.delimited import read_landing
+    _land(scratch)
+    df = read_landing(spark, f"{scratch}/landing", sales.RAW_COLUMNS)
+    rows = {r["source_file"]: r for r in df.collect()}
+    old = rows["sales/2024/01/02/a.tsv"]
+    assert old["SALES_VOLUME"] == "1.50" and old["PROMO_CD"] is None
