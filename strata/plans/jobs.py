@@ -9,6 +9,7 @@ persisted while the gate and the write both read them, so the input is scanned o
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 from dataclasses import dataclass
 
@@ -24,6 +25,8 @@ from strata.sources.delimited import read_by_header
 from strata.sources.layers import (export_csv, publish_version, read_csv_export, read_layer, read_published,
                                   register_table, write_layer)
 
+LOG = logging.getLogger("strata.jobs")
+
 RUN_LOG_SCHEMA = ("run_id bigint, table_name string, layer string, processing_status string, "
                   "last_processed string, record_count bigint, error_message string, job_name string")
 
@@ -243,14 +246,19 @@ def medallion_end_to_end(spark: SparkSession, landed: DataFrame, channels: DataF
 
 def raw_to_detail_star(spark: SparkSession, landing: DataFrame, channels: DataFrame, out_root: str) -> tuple[DataFrame, int]:
     """Strictly clean both inputs, build the detail star, write its five tables as CSV
-    folders with a header, and count negative-volume fact rows.  Returns (fact, count)."""
+    folders with a header, and report the negative-volume audit of the written fact (a
+    one-row CSV folder ``negative_volume_audit`` and a log line).  Returns (fact, count)."""
     strict = sales.strict_clean(landing)
     star = detail.build_detail_star(strict, sales.channel_lookup_clean(channels))
     for name, df in star.tables().items():
         export_csv(df, f"{out_root}/{name}")
     fact = read_csv_back(spark, f"{out_root}/fact_sales_detail", star.fact.schema)
-    negatives = fact.filter(F.col("volume") < 0).count()
-    return fact, negatives
+    audit = sales.negative_volume_audit(fact).first()
+    export_csv(spark.createDataFrame([audit], sales.negative_volume_audit(fact).schema),
+               f"{out_root}/negative_volume_audit")
+    LOG.info("detail star: %s of %s fact rows have a negative volume (total %s)",
+             audit["negative_rows"], audit["rows"], audit["negative_volume"])
+    return fact, int(audit["negative_rows"])
 
 
 def read_csv_back(spark: SparkSession, path: str, schema) -> DataFrame:

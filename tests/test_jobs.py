@@ -90,3 +90,14 @@ def test_medallion_stops_after_a_failed_gate(spark, inputs, scratch):
     status = {r["layer"]: r["status"] for r in jobs.medallion_end_to_end(spark, landed, channels, configs, rules, layout, NOW).collect()}
     assert status == {"bronze": "failed", "silver": "skipped", "gold": "skipped"}
     assert not os.path.exists(layout.silver) and not os.path.exists(layout.gold)
+
+
+def test_detail_star_job_writes_csv_and_reports_negatives(spark, inputs, scratch):
+    channels, _, _ = inputs
+    landing = spark.createDataFrame(CLEAN, SCHEMA)
+    fact, negatives = jobs.raw_to_detail_star(spark, landing, channels, scratch)
+    assert fact.count() == 3 and negatives == 1
+    for name in ("dim_date", "dim_product", "dim_location", "dim_channel", "fact_sales_detail", "negative_volume_audit"):
+        assert os.path.isdir(f"{scratch}/{name}")
+    audit = spark.read.option("header", True).csv(f"{scratch}/negative_volume_audit").first()
+    assert (audit["rows"], audit["negative_rows"]) == ("3", "1")
