@@ -168,7 +168,11 @@ def silver_to_gold(spark: SparkSession, silver: DataFrame, rules: DataFrame, lay
             log.record(table_name, "gold", "failed", 0, job_name, stamp,
                        "gold quality gate failed: " + "; ".join(failed))
             return fact
-        publish_version(spark, layout.gold, star.tables())
+        version = publish_version(spark, layout.gold, star.tables())
+        # The commit record is what makes the version current; the catalog entries are
+        # repointed afterwards for SQL users.
+        for name in star.tables():
+            register_table(spark, layout.gold_db, name, f"{layout.gold}/v={version}/{name}")
         published = read_published(spark, layout.gold, "fact_sales")
         log.record(table_name, "gold", "completed", published.count(), job_name, stamp)
         fact.unpersist()

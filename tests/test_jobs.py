@@ -81,6 +81,7 @@ def test_medallion_runs_all_layers_when_gates_pass(spark, inputs, scratch):
     assert got == {"bronze": ("success", 3, 3), "silver": ("success", 3, 3), "gold": ("success", 3, 3)}
     from strata.sources.layers import read_published
     assert read_published(spark, layout.gold, "dim_region").count() == 2
+    assert spark.table("gold_db.fact_sales").count() == 3
 
 
 def test_medallion_stops_after_a_failed_gate(spark, inputs, scratch):
