@@ -129,38 +129,47 @@ def staged_silver(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lake_star(spark: SparkSession, folder: str) -> lake.LakeStar:
+    """The five lake tables built from silver rows staged once in the shared folder."""
     return lake.build_lake_star(staged_silver(spark, folder), persist=False)
 
 
 def dim_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Observed (date, year, month) members of silver with a dense key."""
     return lake.dim_time(silver_rows(spark, folder))
 
 
 def dim_time_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """The time dimension with day, quarter, month name and weekday filled from the date."""
     return lake.dim_time_calendar(dim_time(spark, folder))
 
 
 def dim_brand(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct brand names of silver (null a member) with a dense key."""
     return lake.dim_brand(silver_rows(spark, folder))
 
 
 def dim_trade_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct trade groups of silver (null a member) with a dense key."""
     return lake.dim_trade_group(silver_rows(spark, folder))
 
 
 def dim_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct sales regions of silver (null a member) with a dense key."""
     return lake.dim_region(silver_rows(spark, folder))
 
 
 def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """The lake fact: one row per silver row with a row id, four keys and the volume."""
     return lake_star(spark, folder).fact
 
 
 def denormalize_star(spark: SparkSession, folder: str) -> DataFrame:
+    """The lake fact widened with all four dimensions, every fact row kept."""
     return lake.denormalize(lake_star(spark, folder))
 
 
 def stable_member_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Reload-proof keys for brand, trade-group and region members."""
     return lake.stable_member_keys(silver_rows(spark, folder))
 
 
@@ -170,78 +179,96 @@ def top_trade_groups_by_region(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def brand_sales_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Volume per brand, year and month number from the lake star."""
     return reports.brand_sales_by_month(lake_star(spark, folder))
 
 
 def brand_sales_by_month_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Volume per brand, year and month labelled by English month name."""
     return reports.brand_sales_by_month_name(lake_star(spark, folder))
 
 
 def brand_sales_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Volume per brand and yyyy-MM month of the sale date, from silver rows."""
     return reports.brand_sales_by_period(silver_rows(spark, folder))
 
 
 def lowest_brand_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """The brand with the smallest volume in each region, from the lake star."""
     return reports.lowest_brand_by_region(lake_star(spark, folder))
 
 
 def brand_month_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-over-month change of each brand's volume."""
     return reports.brand_month_growth(brand_sales_by_period(spark, folder))
 
 
 def brand_share_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Each brand's volume and its share of the region's volume."""
     return reports.brand_share_by_region(lake_star(spark, folder))
 
 
 def monthly_volume_extent(spark: SparkSession, folder: str) -> DataFrame:
+    """Smallest and largest brand-month total and the highest month number."""
     return reports.monthly_volume_extent(brand_sales_by_month(spark, folder))
 
 
 # Detail star -------------------------------------------------------------------------------
 
 def detail_star(spark: SparkSession, folder: str) -> detail.DetailStar:
+    """The five detail tables built from strictly cleaned rows staged once in the shared folder."""
     src = SalesSources(spark, folder)
     strict = materialize(sales.strict_clean(src.landing), "strict")
     return detail.build_detail_star(strict, sales.channel_lookup_clean(src.channels), persist=False)
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct (date, year, month, period) members of strictly cleaned sales with a dense id."""
     return detail.dim_date(strict_clean_sales(spark, folder))
 
 
 def dim_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct products (flavour code, brand, three package columns) with a dense id."""
     return detail.dim_product(strict_clean_sales(spark, folder))
 
 
 def dim_location(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct sales regions of strictly cleaned sales with a dense id."""
     return detail.dim_location(strict_clean_sales(spark, folder))
 
 
 def dim_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Channels of the cleaned lookup with a dense id, sold or not."""
     return detail.dim_channel(sales.channel_lookup_clean(SalesSources(spark, folder).channels))
 
 
 def fact_sales_detail(spark: SparkSession, folder: str) -> DataFrame:
+    """The detail fact: one row per strictly cleaned row with four ids and the volume."""
     return detail_star(spark, folder).fact
 
 
 def denormalize_detail_star(spark: SparkSession, folder: str) -> DataFrame:
+    """The detail fact widened with its dimensions, every fact row kept."""
     return detail.denormalize(detail_star(spark, folder))
 
 
 def brand_sales_by_month_detail(spark: SparkSession, folder: str) -> DataFrame:
+    """Volume per brand, year and month number on the detail star."""
     return reports.brand_sales_by_month_detail(denormalize_detail_star(spark, folder))
 
 
 def lowest_brand_by_region_detail(spark: SparkSession, folder: str) -> DataFrame:
+    """The brand with the smallest volume in each region, on the detail star."""
     return reports.lowest_brand_by_region_detail(denormalize_detail_star(spark, folder))
 
 
 def top_trade_groups_detail_star(spark: SparkSession, folder: str) -> DataFrame:
+    """Top three trade groups per region on the detail star."""
     return reports.top_trade_groups_detail_star(detail_star(spark, folder))
 
 
 def product_key_fanout(spark: SparkSession, folder: str) -> DataFrame:
+    """Flavour-code and brand pairs that cover several products."""
     return sales.product_key_fanout(strict_clean_sales(spark, folder))
 
 
@@ -262,21 +289,25 @@ def _ruleset(src: SalesSources, name: str) -> list[quality.Rule]:
 
 
 def dq_bronze_ruleset(spark: SparkSession, folder: str) -> DataFrame:
+    """The bronze structure ruleset on the landed lines, one row per rule."""
     src = SalesSources(spark, folder)
     return quality.evaluate(src.landing, _ruleset(src, BRONZE_RULESET), BRONZE_RULESET)
 
 
 def dq_silver_ruleset(spark: SparkSession, folder: str) -> DataFrame:
+    """The silver consistency ruleset on silver rows, one row per rule."""
     src = SalesSources(spark, folder)
     return quality.evaluate(silver_rows(spark, folder), _ruleset(src, SILVER_RULESET), SILVER_RULESET)
 
 
 def dq_gold_fact_ruleset(spark: SparkSession, folder: str) -> DataFrame:
+    """The gold accuracy ruleset on the lake fact, one row per rule."""
     src = SalesSources(spark, folder)
     return quality.evaluate(fact_sales(spark, folder), _ruleset(src, GOLD_FACT_RULESET), GOLD_FACT_RULESET)
 
 
 def dq_gold_wide_ruleset(spark: SparkSession, folder: str) -> DataFrame:
+    """The gold ruleset on the denormalized lake star, one row per rule."""
     src = SalesSources(spark, folder)
     return quality.evaluate(denormalize_star(spark, folder), _ruleset(src, GOLD_WIDE_RULESET), GOLD_WIDE_RULESET)
 
@@ -320,14 +351,17 @@ def evaluate_configured_rules(spark: SparkSession, folder: str) -> DataFrame:
 # Profiling and metadata --------------------------------------------------------------------
 
 def profile_landing_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact profile of every landed column: nulls, distinct, blank and padded values, lengths."""
     return profiling.profile_columns(SalesSources(spark, folder).landing)
 
 
 def approx_landing_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Cheap profile of every landed column: exact null counts, approximate distinct counts."""
     return profiling.approx_profile(SalesSources(spark, folder).landing)
 
 
 def infer_landing_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """A type per landed column inferred from its text values."""
     return profiling.infer_text_types(SalesSources(spark, folder).landing)
 
 
@@ -342,6 +376,7 @@ def standardize_column_names(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resolve_table_config(spark: SparkSession, folder: str) -> DataFrame:
+    """Effective cleaning settings of every configuration record."""
     return resolve_configs(SalesSources(spark, folder).configs)
 
 
@@ -360,19 +395,23 @@ def layer_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 # Control data -------------------------------------------------------------------------------
 
 def run_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest run-log record per (table, layer)."""
     return control.run_status(SalesSources(spark, folder).run_log)
 
 
 def run_history_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs, failures and rows handled per (table, layer) from the run log."""
     return control.run_history_summary(SalesSources(spark, folder).run_log)
 
 
 def file_arrival_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """One record per uploaded object: first notification, notifications and sales lines."""
     src = SalesSources(spark, folder)
     return control.file_arrival_manifest(src.arrivals, src.landing)
 
 
 def resent_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed files that repeat the full content of an earlier-landed file."""
     src = SalesSources(spark, folder)
     return control.resent_files(src.landing, src.arrivals)
 
