@@ -1,4 +1,5 @@
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -55,3 +56,47 @@ def test_standard_names():
         standard_names(["A B", "a-b"])
     with pytest.raises(ValueError):
         standard_names(["$$"])
+
+
+def _py_plain(text):
+    if text is None:
+        return None
+    t = text.strip(" ")
+    return float(t) if re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", t) else None
+
+
+def _py_int_part(text):
+    if _py_plain(text) is None:
+        return None
+    v = int(text.strip(" ").split(".")[0])
+    return v if -2**31 <= v < 2**31 else None
+
+
+def _py_date(text):
+    if text is None:
+        return None
+    t = text.strip(" ")
+    try:
+        if re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", t):
+            return dt.date.fromisoformat(t)
+        m = re.fullmatch(r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})", t)
+        if m:
+            return dt.date(int(m.group(3)), int(m.group(1)), int(m.group(2)))
+    except ValueError:
+        return None
+    return None
+
+
+def test_parsers_agree_with_python_on_random_text(spark):
+    import random
+    rng = random.Random(20240101)
+    pieces = ["0", "1", "2", "9", "12", "31", "2024", "-", ".", "/", " ", "a", "NaN", ",", "+", "e"]
+    texts = ["".join(rng.choice(pieces) for _ in range(rng.randint(0, 6))) for _ in range(3000)]
+    texts += [f"{rng.randint(1, 13)}/{rng.randint(0, 32)}/{rng.randint(1999, 2025)}" for _ in range(500)]
+    texts += [f"{rng.randint(1999, 2025)}-{rng.randint(0, 13):02d}-{rng.randint(0, 32):02d}" for _ in range(500)]
+    texts += [None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    rows = df.select("i", plain_decimal("t").alias("d"), integer_part("t").alias("n"), parse_date("t").alias("dt")).collect()
+    for r in rows:
+        t = texts[r["i"]]
+        assert (r["d"], r["n"], r["dt"]) == (_py_plain(t), _py_int_part(t), _py_date(t)), t
