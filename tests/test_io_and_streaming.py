@@ -84,10 +84,14 @@ def test_incremental_silver_removes_repeats_within_a_file_only(spark, scratch):
                       partition_keys=("year", "month"), renames=(("sales_volume", "volume"),),
                       schema_mapping=(("date", "date"), ("year", "integer"), ("month", "integer"), ("volume", "double")))
     silver, chk = f"{scratch}/silver", f"{scratch}/_chk"
-    ingest.incremental_silver(spark, root, silver, chk, channels, cfg, max_files_per_trigger=1)
-    ingest.incremental_silver(spark, root, silver, chk, channels, cfg)
+    from strata.plans.jobs import RunLog
+    log = RunLog(spark, f"{scratch}/_log")
+    ingest.incremental_silver(spark, root, silver, chk, channels, cfg, log, max_files_per_trigger=1)
+    ingest.incremental_silver(spark, root, silver, chk, channels, cfg, log)
     out = ingest.read_incremental_silver(spark, silver)
     assert out.count() == 3
+    records = log.read().collect()
+    assert len(records) == 2 and sum(r["record_count"] for r in records) == 3
     assert out.filter(F.col("trade_group_desc") == "ENTERTAINMENT").count() == 3
 
 
