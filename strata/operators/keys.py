@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -45,6 +46,9 @@ def with_dense_key(members: DataFrame, key: str, order_by: Sequence[str],
     set is numbered by the distributed range/offset method below.
     """
     order = _ordering(order_by)
+    # The member set is read by the count and again by the numbering; keep it instead of
+    # deriving it from the (much larger) input twice.  Lost blocks are recomputed.
+    members = members.persist(StorageLevel.MEMORY_AND_DISK)
     if members.count() <= small_members:
         # Bounded by the count above: one task sorts at most `small_members` rows.
         numbered = members.select((F.row_number().over(Window.orderBy(*order)) - F.lit(1)).cast("long").alias(key),
