@@ -281,6 +281,10 @@ RESENT_FILES = ("WITH r AS (SELECT source_file, " + _LINE_TEXT + " AS t FROM lan
                 "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) "
                 "SELECT source_file, original_file, CAST(lines AS BIGINT) AS lines FROM g WHERE rn > 1")
 
+REPEATED_LINES_BY_FILE = (f"WITH g AS (SELECT source_file, {RAW}, count(*) AS n FROM landing_sales GROUP BY ALL) "
+                          "SELECT source_file, CAST(sum(n) AS BIGINT) AS lines, CAST(count(*) AS BIGINT) AS distinct_lines, "
+                          "CAST(sum(n - 1) AS BIGINT) AS repeated_lines FROM g GROUP BY source_file")
+
 STATEMENTS: dict[str, str] = {
     "clean_by_config": CLEAN_BY_CONFIG,
     "strict_clean_sales": STRICT_CLEAN_SALES,
@@ -329,6 +333,7 @@ STATEMENTS: dict[str, str] = {
     "run_history_summary": RUN_HISTORY_SUMMARY,
     "file_arrival_manifest": FILE_ARRIVAL_MANIFEST,
     "resent_files": RESENT_FILES,
+    "repeated_lines_by_file": REPEATED_LINES_BY_FILE,
     "late_lines_by_file": LATE_LINES_BY_FILE,
     "brand_spelling_variants": BRAND_SPELLING_VARIANTS,
     "arrival_events_dedup": ARRIVAL_EVENTS_DEDUP,

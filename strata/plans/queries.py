@@ -431,3 +431,8 @@ def late_lines_by_file(spark: SparkSession, folder: str) -> DataFrame:
 def brand_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Landed brand names that differ only by case, spaces or Unicode form, per spelling."""
     return sales.spelling_variants(SalesSources(spark, folder).landing, "BRAND_NM")
+
+
+def repeated_lines_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, distinct lines and repeated identical lines per landed file."""
+    return control.repeated_lines_by_file(SalesSources(spark, folder).landing)
