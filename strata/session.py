@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "strata", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, driver_memory: str | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings every job here assumes.
 
     ANSI mode stays on: every lenient conversion in the library goes through ``try_*``.
@@ -27,6 +27,10 @@ def build_session(app_name: str = "strata", master: str | None = None,
                .config("spark.ui.showConsoleProgress", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if driver_memory:
+        # Only takes effect when this call starts the JVM (in local mode the driver's heap
+        # is the executors' heap too); on a cluster it is set at submission.
+        builder = builder.config("spark.driver.memory", driver_memory)
     return builder.getOrCreate()
 
 
