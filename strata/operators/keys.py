@@ -106,6 +106,7 @@ def dense_dimension_by_first_appearance(rows: DataFrame, attributes: Sequence[st
 
 
 def member_text_key_col(dimension_col: str, member_col: str) -> Column:
+    """64-bit key of a (dimension, member text) pair; 'N' marks null, 'V' prefixes text."""
     m = F.col(member_col)
     encoded = F.when(m.isNull(), F.lit("N")).otherwise(F.concat(F.lit("V"), m.cast("string")))
     return F.xxhash64(F.col(dimension_col), encoded)
