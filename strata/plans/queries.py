@@ -128,6 +128,13 @@ def staged_silver(spark: SparkSession, folder: str) -> DataFrame:
     return materialize(silver_rows(spark, folder).select(*columns), "silver")
 
 
+def _silver_and_star(spark: SparkSession, folder: str) -> tuple[DataFrame, lake.LakeStar]:
+    """Silver rows staged once with all columns, and the lake star built from them."""
+    silver = materialize(silver_rows(spark, folder), "silver")
+    columns = lake.TIME_ATTRS + lake.BRAND_ATTRS + lake.TRADE_GROUP_ATTRS + lake.REGION_ATTRS + ["volume"]
+    return silver, lake.build_lake_star(silver.select(*columns), persist=False)
+
+
 def lake_star(spark: SparkSession, folder: str) -> lake.LakeStar:
     """The five lake tables built from silver rows staged once in the shared folder."""
     return lake.build_lake_star(staged_silver(spark, folder), persist=False)
@@ -314,10 +321,10 @@ def dq_gold_wide_ruleset(spark: SparkSession, folder: str) -> DataFrame:
 
 def dq_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Success or failure per layer from the bronze, silver and gold-fact rulesets."""
-    star = lake_star(spark, folder)
+    silver, star = _silver_and_star(spark, folder)
     src = SalesSources(spark, folder)
     results = (quality.evaluate(src.landing, _ruleset(src, BRONZE_RULESET)).withColumn("layer", F.lit("bronze"))
-               .unionByName(quality.evaluate(silver_rows(spark, folder), _ruleset(src, SILVER_RULESET))
+               .unionByName(quality.evaluate(silver, _ruleset(src, SILVER_RULESET))
                             .withColumn("layer", F.lit("silver")))
                .unionByName(quality.evaluate(star.fact, _ruleset(src, GOLD_FACT_RULESET))
                             .withColumn("layer", F.lit("gold"))))
@@ -327,8 +334,8 @@ def dq_gate(spark: SparkSession, folder: str) -> DataFrame:
 def evaluate_configured_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Every configured rule against its ruleset's table, one pass per table."""
     src = SalesSources(spark, folder)
-    star = lake_star(spark, folder)
-    targets = {BRONZE_RULESET: src.landing, SILVER_RULESET: silver_rows(spark, folder),
+    silver, star = _silver_and_star(spark, folder)
+    targets = {BRONZE_RULESET: src.landing, SILVER_RULESET: silver,
                GOLD_FACT_RULESET: star.fact, GOLD_WIDE_RULESET: lake.denormalize(star)}
     all_rules = quality.rules_from_table(src.rules)
     out = None
@@ -383,8 +390,9 @@ def resolve_table_config(spark: SparkSession, folder: str) -> DataFrame:
 def layer_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per layer of one run: landing, silver, lake fact and detail fact."""
     src = SalesSources(spark, folder)
-    parts = [("landing", src.landing), ("silver", silver_rows(spark, folder)),
-             ("gold_fact", fact_sales(spark, folder)), ("detail_fact", fact_sales_detail(spark, folder))]
+    silver, star = _silver_and_star(spark, folder)
+    parts = [("landing", src.landing), ("silver", silver),
+             ("gold_fact", star.fact), ("detail_fact", fact_sales_detail(spark, folder))]
     out = None
     for name, df in parts:
         one = df.agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(F.lit(name).alias("layer"), "row_count")
