@@ -49,7 +49,8 @@ def _power(kind: str, base: int, n: int) -> np.ndarray:
 class Words:
     """The words of consecutive rows.  Row ``i`` of the slice has the words
     ``splits[i]:splits[i + 1]``; ``starts`` and ``ends`` are byte positions in the slice and
-    ``row_bytes[i]`` is where row ``i`` begins."""
+    ``row_bytes[i]`` is where row ``i`` begins.  ``beginnings`` holds, for each length asked for, the
+    hash of the first bytes of every word (0 for a word that isn't longer)."""
 
     first_row: int
     hashes: np.ndarray
@@ -57,6 +58,7 @@ class Words:
     ends: np.ndarray
     splits: np.ndarray
     row_bytes: np.ndarray
+    beginnings: list[np.ndarray]
 
     @property
     def rows(self) -> int:
@@ -76,8 +78,9 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         row = end
 
 
-def word_slices(column: pa.Array) -> Iterator[Words]:
-    """Hashed words of a text column, slice by slice."""
+def word_slices(column: pa.Array, beginnings: tuple[int, ...] = ()) -> Iterator[Words]:
+    """Hashed words of a text column, slice by slice; ``beginnings`` asks for hashes of the first
+    so many bytes of each word as well."""
     for row, data, offsets in text_slices(pc.utf8_lower(column)):
         word = np.zeros(len(data) + 1, dtype=bool)
         word[:-1] = _WORD_BYTE[data]
@@ -93,8 +96,11 @@ def word_slices(column: pa.Array) -> Iterator[Words]:
         starts, ends = np.flatnonzero(begins), np.flatnonzero(finishes)
         sums = np.zeros(len(data) + 1, dtype=np.uint64)
         np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _power("up", _PRIME, len(data)), out=sums[1:])
-        hashes = mix((sums[ends] - sums[starts]) * _power("down", _INVERSE, len(data) + 1)[starts])
-        yield Words(row, hashes, starts, ends, np.searchsorted(starts, offsets), offsets)
+        down = _power("down", _INVERSE, len(data) + 1)[starts]
+        hashes = mix((sums[ends] - sums[starts]) * down)
+        stems = [np.where(ends - starts > size, mix((sums[np.minimum(starts + size, len(data))] - sums[starts]) * down
+                                                    + np.uint64(size)), np.uint64(0)) for size in beginnings]
+        yield Words(row, hashes, starts, ends, np.searchsorted(starts, offsets), offsets, stems)
 
 
 def ngrams(hashes: np.ndarray, n: int) -> np.ndarray:
