@@ -5,9 +5,10 @@ are neighbours in that tree's sorted trie.  The join starts with long prefixes,
 closest texts, and shortens them until the chance to meet at the similarity threshold reaches the
 target recall.  Candidates are then verified exactly on their sets of word n-grams.
 
-Neighbours in a trie node are checked against the node's first text, never all against all.  A
-final pass checks, within each node, the texts that are still in different groups, so no link that
-would join two groups is lost.
+Neighbours in a trie node are checked against the node's first text, never all against all.  First
+is the text with the smallest document id, since copies tend to come after their original and to be
+closest to it.  A final pass checks, within each node, the texts that are still in different groups,
+so no link that would join two groups is lost.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
@@ -43,14 +44,15 @@ def prefix_lengths(threshold: float = THRESHOLD, trees: int = TREES, longest: in
 
 
 def _signatures(ngram: int, trees: int, longest: int, lengths: list[int]):
-    """Arrow function: (text_id, text) to (text_id, nodes), the hashed trie nodes of each tree,
-    all of the first prefix length before those of the next.  Texts without words give no row."""
+    """Arrow function: (id, text_id, text) to (id, text_id, grams, nodes): the number of distinct
+    shingles and the hashed trie nodes of each tree, all of the first prefix length before those of
+    the next.  Texts without words give no row."""
     rng = np.random.default_rng(20)
     factors = rng.integers(1, 1 << 63, size=trees * longest, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("text_id")
+            ids, text_ids = batch.column("id"), batch.column("text_id")
             for words in word_slices(batch.column("text")):
                 grams, splits = row_ngrams(words, ngram)
                 filled = np.flatnonzero(np.diff(splits))
@@ -66,9 +68,11 @@ def _signatures(ngram: int, trees: int, longest: int, lengths: list[int]):
                             nodes[:, lengths.index(depth + 1) * trees + tree] = prefix
                 flat = pa.array(nodes.ravel().view(np.int64))
                 offsets = pa.array(np.arange(0, nodes.size + 1, nodes.shape[1], dtype=np.int32))
+                size = [len(np.unique(grams[splits[i]:splits[i + 1]])) for i in filled]
+                place = pa.array(filled + words.first_row)
                 yield pa.RecordBatch.from_arrays(
-                    [ids.take(pa.array(filled + words.first_row)), pa.ListArray.from_arrays(offsets, flat)],
-                    names=["text_id", "nodes"])
+                    [ids.take(place), text_ids.take(place), pa.array(size, pa.int32()), pa.ListArray.from_arrays(offsets, flat)],
+                    names=["id", "text_id", "grams", "nodes"])
     return run
 
 
@@ -125,13 +129,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                        F.xxhash64(text_col).alias("text_id")).withColumn(
         "text_id", F.when(F.col("text").isNotNull(), F.col("text_id")))
-    signed = materialize(rows.select("text_id", "text").where("text is not null").mapInArrow(
-        _signatures(ngram, trees, longest, lengths), "text_id bigint, nodes array<bigint>"), "signatures")
-    nodes = (signed.groupBy("text_id").agg(F.first("nodes").alias("nodes"))
-             .select("text_id", F.posexplode("nodes").alias("place", "node")))
-    firsts = nodes.groupBy("place", "node").agg(F.min("text_id").alias("first"), F.max("text_id").alias("last")) \
-        .where("first < last").drop("last")
-    shared = materialize(nodes.join(firsts, ["place", "node"]), "trie-nodes")
+    signed = materialize(rows.where("text is not null").mapInArrow(
+        _signatures(ngram, trees, longest, lengths), f"id {docs.schema[id_col].dataType.simpleString()}, text_id bigint, "
+        "grams int, nodes array<bigint>"), "signatures")
+    nodes = (signed.groupBy("text_id").agg(F.min("id").alias("id"), F.first("grams").alias("grams"), F.first("nodes").alias("nodes"))
+             .select("id", "text_id", "grams", F.posexplode("nodes").alias("place", "node")))
+    several = nodes.groupBy("place", "node").agg(F.count("*").alias("texts")).where("texts > 1").drop("texts")
+    shared = materialize(nodes.join(several, ["place", "node"]), "trie-nodes")
+    firsts = shared.groupBy("place", "node").agg(F.min(F.struct("id", "text_id", "grams")).alias("first"))
+
+    def alike(left: str, right: str) -> Column:
+        """Whether two numbers of shingles allow the similarity."""
+        return F.least(left, right) >= threshold * F.greatest(left, right)
 
     one_id = rows.groupBy("text_id").agg(F.min("id").alias("id"))
     wanted = shared.select("text_id").distinct().join(one_id, "text_id")
@@ -140,19 +149,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .where(F.col("id").eqNullSafe(F.col("kept_id"))).select("text_id", "text").dropDuplicates(["text_id"]),
         "candidate-texts")
 
-    tried = shared.where("text_id <> first").select(F.col("first").alias("a"), F.col("text_id").alias("b")).distinct()
+    tried = materialize(
+        shared.join(firsts, ["place", "node"]).where(F.col("text_id") != F.col("first.text_id"))
+        .where(alike("grams", "first.grams")).select(F.least("text_id", "first.text_id").alias("a"),
+                                                     F.greatest("text_id", "first.text_id").alias("b")).distinct(), "tried")
     links = materialize(_verified(tried, texts, ngram, threshold), "links")
     groups = connected_components(links)
     # Trie nodes whose texts are still in different groups: compare across these groups.
     placed = (shared.where(F.col("place") >= trees * (len(lengths) - 1))
               .join(groups.withColumnRenamed("node", "text_id"), "text_id", "left")
-              .select("node", "text_id", F.coalesce("component", "text_id").alias("component")))
+              .select("node", "text_id", "grams", F.coalesce("component", "text_id").alias("component")))
     mixed = placed.groupBy("node").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
         .where("low < high").select("node")
     open_nodes = materialize(placed.join(mixed, "node"), "open-nodes")
-    left, right = (open_nodes.select("node", F.col("text_id").alias(x), F.col("component").alias(f"component_{x}"))
+    left, right = (open_nodes.select("node", F.col("text_id").alias(x), *[F.col(c).alias(f"{c}_{x}") for c in ("component", "grams")])
                    for x in "ab")
-    across = left.join(right, "node").where("component_a < component_b") \
+    across = left.join(right, "node").where("component_a < component_b").where(alike("grams_a", "grams_b")) \
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
     more = _verified(across, texts, ngram, threshold)
     links = materialize(links.union(more), "all-links")
