@@ -1,9 +1,8 @@
 """Exact, order-independent sums of decimal measures.
 
-Summing doubles depends on the order rows arrive in, which changes with partitioning and
-can flip a ranking.  Measures here carry a few decimal places, so they are scaled to whole
-numbers, summed as 64-bit integers (fast, inside generated code, map-side combinable) and
-scaled back.  With ANSI mode on, an overflow fails the job instead of wrapping.
+Summing doubles depends on the order rows arrive in, which changes with partitioning and can flip a
+ranking.  Values are therefore summed as wide decimals.  A value that a wide decimal can't hold
+exactly fails the job with a message that names it; nothing is rounded.
 """
 
 from __future__ import annotations
@@ -11,30 +10,25 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Decimal places kept exactly; totals stay exact while |total| < 9.2e18 / 10**SCALE.
-SCALE = 4
+# 26 digits before the decimal point and 12 after it.
+EXACT_TYPE = "decimal(38,12)"
 
 
-def exact_sum(c: Column | str, scale: int = SCALE) -> Column:
-    """Sum of a numeric column, exact to ``scale`` decimal places; null if all values are null."""
+def exact(c: Column | str) -> Column:
+    """A numeric value as a wide decimal; fails on one that doesn't fit or has more decimals."""
     v = F.col(c) if isinstance(c, str) else c
-    factor = 10 ** scale
-    scaled = F.round(v.cast("double") * F.lit(float(factor))).cast("long")
-    return (F.sum(scaled).cast("double") / F.lit(float(factor)))
+    wide = v.try_cast(EXACT_TYPE)
+    message = F.concat(F.lit("value can't be summed exactly: "), v.cast("string"))
+    return F.when(v.isNull() | (wide.cast("double") == v.cast("double")), wide).otherwise(
+        F.raise_error(message).cast(EXACT_TYPE))
 
 
-def scaled(c: Column | str, scale: int = SCALE) -> Column:
-    """A measure as a whole number of 10**-scale units (64-bit)."""
-    v = F.col(c) if isinstance(c, str) else c
-    return F.round(v.cast("double") * F.lit(float(10 ** scale))).cast("long")
-
+def exact_total(c: Column | str) -> Column:
+    """Exact sum as a decimal.  Partial totals combine with ``F.sum`` and end with a cast to
+    double, which lets a total be aggregated in stages (for example on keys first)."""
+    return F.sum(exact(c))
 
-def scaled_sum(c: Column | str, scale: int = SCALE) -> Column:
-    """Partial exact sum in 10**-scale units; combine partial sums with ``F.sum`` and finish
-    with ``unscale``.  Lets a total be aggregated in stages (for example on keys first)."""
-    return F.sum(scaled(c, scale))
 
-
-def unscale(c: Column | str, scale: int = SCALE) -> Column:
-    v = F.col(c) if isinstance(c, str) else c
-    return v.cast("double") / F.lit(float(10 ** scale))
+def exact_sum(c: Column | str) -> Column:
+    """Exact sum as a double; null if all values are null."""
+    return exact_total(c).cast("double")

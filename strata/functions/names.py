@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
+# What a standardized name is made of: runs of letters, digits and '_', and the characters that
+# separate words in raw headers.
+_NAME_PARTS = re.compile(r"(?P<word>\w+)|(?P<separator>[ -])")
+
 
 def standard_name(raw: str) -> str:
     """Lower-case; space and '-' become '_'; every other character that is not a
@@ -10,8 +16,7 @@ def standard_name(raw: str) -> str:
     'SALES_VOLUME' -> 'sales_volume', 'Unit-Price' -> 'unit_price', 'a.b' -> 'ab',
     '$ Volume' -> '_volume'.
     """
-    lowered = raw.lower().replace(" ", "_").replace("-", "_")
-    return "".join(ch for ch in lowered if ch.isalnum() or ch == "_")
+    return "".join(part["word"] or "_" for part in _NAME_PARTS.finditer(raw.lower()))
 
 
 def standard_names(raw_names: list[str]) -> list[str]:

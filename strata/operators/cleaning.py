@@ -10,6 +10,7 @@ gathered into one task.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -175,7 +176,10 @@ def converted_type(type_name: str) -> str:
 
 def add_lineage_columns(df: DataFrame, layer: str, job_name: str, processed_at, passed: bool) -> DataFrame:
     """Stamp rows with when and by which job they were processed, the layer, and whether
-    the layer's quality gate passed.  ``processed_at`` is one fixed time for the whole run."""
+    the layer's quality gate passed.  ``processed_at`` is one fixed time for the whole run;
+    without a zone it is UTC."""
+    if processed_at.tzinfo is None:
+        processed_at = processed_at.replace(tzinfo=dt.timezone.utc)
     return df.withColumns({
         "processed_timestamp": F.lit(processed_at).cast("timestamp"),
         "processing_layer": F.lit(layer),

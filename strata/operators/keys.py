@@ -1,11 +1,9 @@
 """Surrogate keys for dimension members and row ids for facts.
 
-Dense keys (0, 1, 2, ... in the members' sort order): a member set proven small by a count
-is numbered in one task; a larger one is numbered without moving all members into one
-task: members are range-partitioned and sorted, each row gets its position inside its
-partition, the per-partition counts (one row per partition) are turned into offsets, and
-key = offset + position.  Those numbered members are checkpointed into the shared
-checkpoint folder first, so the counting pass and the numbering pass see the same
+Dense keys (0, 1, 2, ... in the members' sort order) are given without moving all members into
+one task: members are range-partitioned and sorted, each row gets its position inside its
+partition, the per-partition counts are turned into offsets, and key = offset + position.  The
+positions are stored in the shared folder first, so counting and numbering see the same
 partitioning.
 
 Stable keys depend only on the member text: a 64-bit hash of a null-marked,
@@ -17,12 +15,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from strata.session import shared_dir
+from strata.session import materialize
 
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in its lower 33 bits
 
@@ -31,47 +27,25 @@ def _ordering(order_by: Sequence[str]) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in order_by]
 
 
-# Member sets up to this many rows are numbered in one task and broadcast to joins.
-SMALL_MEMBERS = 200_000
-
-
-def with_dense_key(members: DataFrame, key: str, order_by: Sequence[str],
-                   small_members: int = SMALL_MEMBERS) -> DataFrame:
+def with_dense_key(members: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
     """Number distinct ``members`` 0..n-1 in ascending order of ``order_by`` (nulls first,
     text by code point); ``key`` becomes the first column.
 
     ``members`` must be distinct on ``order_by``, which makes the numbering independent of
-    partitioning and input order.  The member count is checked first: a set of at most
-    ``small_members`` rows is numbered by one window task and marked for broadcast; a larger
-    set is numbered by the distributed range/offset method below.
+    partitioning and input order.  The result is a table of known size, so Spark broadcasts it to
+    joins if it is small and shuffles it otherwise.
     """
     order = _ordering(order_by)
-    # The member set is read by the count and again by the numbering; keep it instead of
-    # deriving it from the (much larger) input twice.  Lost blocks are recomputed.
-    members = members.persist(StorageLevel.MEMORY_AND_DISK)
-    if members.count() <= small_members:
-        # Bounded by the count above: one task sorts at most `small_members` rows.
-        numbered = members.select((F.row_number().over(Window.orderBy(*order)) - F.lit(1)).cast("long").alias(key),
-                                  *members.columns)
-        return F.broadcast(numbered)
-    return _distributed_dense_key(members, key, order)
-
-
-def _distributed_dense_key(members: DataFrame, key: str, order: list[Column]) -> DataFrame:
-    spark = members.sparkSession
-    shared_dir(spark)
-    numbered = (members.repartitionByRange(*order)
-                .sortWithinPartitions(*order)
-                .withColumn("_mid", F.monotonically_increasing_id())
-                .checkpoint(eager=True))
-    part = F.shiftright(F.col("_mid"), _POS_BITS)
-    pos = F.col("_mid").bitwiseAND(F.lit((1 << _POS_BITS) - 1))
-    counts = numbered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_count"))
-    # One row per partition of `numbered`: the running total is over a handful of rows.
-    w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_count").over(w), F.lit(0)).alias("_offset"))
-    keyed = numbered.join(F.broadcast(offsets), part == F.col("_part"))
-    return keyed.select((F.col("_offset") + pos).alias(key), *members.columns)
+    # Range partitioning reads its input twice; the stored members spare the larger rows behind them.
+    numbered = materialize(materialize(members, "members").repartitionByRange(*order).sortWithinPartitions(*order)
+                           .withColumn("_mid", F.monotonically_increasing_id()), "numbered-members")
+    part = F.shiftright(F.col("_mid"), _POS_BITS).cast("int")
+    position = F.col("_mid").bitwiseAND(F.lit((1 << _POS_BITS) - 1))
+    # One number per partition comes back: how many members are in it.
+    sizes = dict(numbered.groupBy(part.alias("part")).count().collect())
+    before = [sum(n for p, n in sizes.items() if p < i) for i in range(max(sizes, default=0) + 1)]
+    offsets = F.array(*[F.lit(n).cast("bigint") for n in before])
+    return numbered.select((F.element_at(offsets, part + 1) + position).alias(key), *members.columns)
 
 
 def dense_dimension(rows: DataFrame, attributes: Sequence[str], key: str) -> DataFrame:

@@ -155,6 +155,9 @@ _TOP3 = ("SELECT region, trade_group, total_sales_volume, CAST(rn AS INTEGER) AS
 TOP_TRADE_GROUPS_BY_REGION = (f"WITH {SILVER_CTES}, t AS (SELECT btlr_org_lvl_c_desc AS region, trade_group_desc AS trade_group, "
                               f"{_sum('volume')} AS total_sales_volume FROM silver WHERE btlr_org_lvl_c_desc IS NOT NULL "
                               f"AND trade_group_desc IS NOT NULL GROUP BY 1, 2) {_TOP3}")
+RETURNS_BY_QUARTER = (f"WITH {SILVER_CTES} SELECT btlr_org_lvl_c_desc AS region, year, quarter(date) AS quarter, count(*) AS lines, "
+                      "count_if(volume < 0) AS return_lines FROM silver WHERE date IS NOT NULL "
+                      "GROUP BY 1, 2, 3 HAVING count_if(volume < 0) > 0 ORDER BY 1, 2, 3")
 BRAND_SALES_BY_MONTH = (f"WITH {SILVER_CTES} SELECT brand_nm AS brand, year, month, {_sum('volume')} AS total_sales_volume "
                         "FROM silver WHERE year IS NOT NULL AND month IS NOT NULL GROUP BY 1, 2, 3 ORDER BY 1, 2, 3")
 BRAND_SALES_BY_MONTH_NAME = (f"WITH {SILVER_CTES} SELECT brand_nm AS brand, year, month, strftime(date, '%B') AS month_name, "
@@ -309,7 +312,7 @@ STATEMENTS: dict[str, str] = {
     "dim_trade_group": DIM_TRADE_GROUP,
     "dim_region": DIM_REGION,
     "top_trade_groups_by_region": TOP_TRADE_GROUPS_BY_REGION,
-    "sql_over_gold": TOP_TRADE_GROUPS_BY_REGION,
+    "sql_over_gold": RETURNS_BY_QUARTER,
     "brand_sales_by_month": BRAND_SALES_BY_MONTH,
     "brand_sales_by_month_name": BRAND_SALES_BY_MONTH_NAME,
     "brand_sales_by_period": BRAND_SALES_BY_PERIOD,

@@ -11,6 +11,8 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -22,8 +24,8 @@ from strata.operators import quality
 from strata.operators.cleaning import add_lineage_columns
 from strata.plans import detail, lake, reports, sales
 from strata.sources.delimited import read_by_header
-from strata.sources.layers import (export_csv, publish_version, read_csv_export, read_layer, read_published,
-                                  register_table, write_layer)
+from strata.sources.layers import (existing_layer, export_csv, publish_version, published_tables, read_csv_export,
+                                  read_layer, register_table, write_layer)
 
 LOG = logging.getLogger("strata.jobs")
 
@@ -91,13 +93,17 @@ def _now(now: dt.datetime | None) -> dt.datetime:
 def land_to_bronze(spark: SparkSession, landed: DataFrame, bronze_path: str,
                    run_log: RunLog | None = None, now: dt.datetime | None = None,
                    job_name: str = "land_to_bronze") -> DataFrame:
-    """Append landed lines to bronze Parquet, values unchanged; landed files stay in place.
+    """Append the lines of files that bronze doesn't hold yet, values unchanged; landed files stay
+    in place, and a repeated run adds nothing.  Returns all of bronze.
 
     The row count is observed during the write instead of by a second scan.
     """
     obs = Observation("bronze")
-    rows = landed.select(*sales.RAW_COLUMNS, sales.FILE_KEY).observe(obs, F.count(F.lit(1)).alias("rows"))
-    rows.write.mode("append").option("compression", "snappy").parquet(bronze_path)
+    rows = landed.select(*sales.RAW_COLUMNS, sales.FILE_KEY)
+    held = existing_layer(spark, bronze_path)
+    if held is not None:
+        rows = rows.join(held.select(sales.FILE_KEY).distinct(), sales.FILE_KEY, "left_anti").select(rows.columns)
+    rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").option("compression", "snappy").parquet(bronze_path)
     if run_log is not None:
         run_log.record(sales.SALES_TABLE, "bronze", "completed", obs.get["rows"], job_name, _now(now))
     return spark.read.parquet(bronze_path)
@@ -111,40 +117,95 @@ def land_files_to_bronze(spark: SparkSession, landing_root: str, bronze_path: st
     return land_to_bronze(spark, landed, bronze_path, **kwargs)
 
 
+@dataclass
+class LayerRun:
+    """What a layer job produced: its rows, how many were written and which rules failed."""
+
+    rows: DataFrame
+    written: int
+    failed_rules: list[str]
+
+
+def _failed_rules(rows: DataFrame, rules: DataFrame, ruleset: str) -> list[str]:
+    results = quality.evaluate(rows, quality.rules_from_table(rules, ruleset), ruleset)
+    return [r["rule"] for r in results.filter(~F.col("passed")).orderBy("rule_no").collect()]
+
+
+@contextmanager
+def _failures_logged(log: RunLog, table_name: str, layer: str, job_name: str, stamp: dt.datetime) -> Iterator[None]:
+    """Append a 'failed' record when the job inside raises; the job's own error goes on even if
+    the record can't be written."""
+    try:
+        yield
+    except Exception as exc:
+        try:
+            log.record(table_name, layer, "failed", 0, job_name, stamp, f"{type(exc).__name__}: {exc}")
+        except Exception:
+            LOG.exception("the failure of %s couldn't be recorded", job_name)
+        raise
+
+
+def _run_silver(spark: SparkSession, bronze: DataFrame, channels: DataFrame, configs: DataFrame, rules: DataFrame,
+                layout: Layout, table_name: str, now: dt.datetime | None, job_name: str, ruleset: str) -> LayerRun:
+    cfg: TableConfig = load_table_config(configs, table_name)
+    log, stamp = RunLog(spark, layout.run_log), _now(now)
+    enriched = sales.enrich_with_channel(sales.clean_by_config(bronze, cfg), channels).persist(StorageLevel.MEMORY_AND_DISK)
+    gives_cached = False
+    try:
+        with _failures_logged(log, table_name, "silver", job_name, stamp):
+            failed = _failed_rules(enriched, rules, ruleset)
+            out = add_lineage_columns(enriched, "silver", job_name, stamp, not failed)
+            if failed:
+                gives_cached = True
+                log.record(table_name, "silver", "failed", 0, job_name, stamp, "silver quality gate failed: " + "; ".join(failed))
+                return LayerRun(out, 0, failed)
+            obs = Observation("silver")
+            write_layer(out.observe(obs, F.count(F.lit(1)).alias("rows")), layout.silver, cfg.partition_keys, mode="overwrite")
+            register_table(spark, layout.silver_db, f"{table_name}_silver", layout.silver, cfg.partition_keys)
+            log.record(table_name, "silver", "completed", obs.get["rows"], job_name, stamp)
+            gives_cached = not obs.get["rows"]
+            rows = out if gives_cached else read_layer(spark, layout.silver)
+            return LayerRun(rows.select(*out.columns), obs.get["rows"], [])
+    finally:
+        if not gives_cached:
+            enriched.unpersist()
+
+
 def bronze_to_silver(spark: SparkSession, bronze: DataFrame, channels: DataFrame, configs: DataFrame,
                      rules: DataFrame, layout: Layout, table_name: str = sales.SALES_TABLE,
                      now: dt.datetime | None = None, job_name: str = "bronze_to_silver",
                      ruleset: str = "silver_consistency") -> DataFrame:
-    """Clean by configuration, add channel group and type, gate, stamp lineage, write.
+    """Clean all of bronze by configuration, add channel group and type, gate, stamp lineage, and
+    replace silver with the result.  Repeats are removed across files, and a repeated run gives the
+    same silver.
 
     The configuration is resolved first, so an unknown table fails before any read.  If
     any rule of ``ruleset`` fails, nothing is written, a 'failed' record is appended and
     the rows are returned with ``data_quality_passed`` false.
     """
-    cfg: TableConfig = load_table_config(configs, table_name)
-    log = RunLog(spark, layout.run_log)
-    stamp = _now(now)
-    try:
-        enriched = sales.enrich_with_channel(sales.clean_by_config(bronze, cfg), channels)
-        enriched = enriched.persist(StorageLevel.MEMORY_AND_DISK)
-        results = quality.evaluate(enriched, quality.rules_from_table(rules, ruleset), ruleset)
-        passed = quality.passed_all(results)
-        out = add_lineage_columns(enriched, "silver", job_name, stamp, passed)
-        if not passed:
-            failed = [r["rule"] for r in results.filter(~F.col("passed")).orderBy("rule_no").collect()]
-            log.record(table_name, "silver", "failed", 0, job_name, stamp,
-                       "silver quality gate failed: " + "; ".join(failed))
-            return out
-        obs = Observation("silver")
-        write_layer(out.observe(obs, F.count(F.lit(1)).alias("rows")), layout.silver,
-                    cfg.partition_keys, mode="append")
-        register_table(spark, layout.silver_db, f"{table_name}_silver", layout.silver, cfg.partition_keys)
-        log.record(table_name, "silver", "completed", obs.get["rows"], job_name, stamp)
-        enriched.unpersist()
-        return read_layer(spark, layout.silver).select(*out.columns)
-    except Exception as exc:
-        log.record(table_name, "silver", "failed", 0, job_name, stamp, f"{type(exc).__name__}: {exc}")
-        raise
+    return _run_silver(spark, bronze, channels, configs, rules, layout, table_name, now, job_name, ruleset).rows
+
+
+def _run_gold(spark: SparkSession, silver: DataFrame, rules: DataFrame, layout: Layout, now: dt.datetime | None,
+              job_name: str, ruleset: str, table_name: str, persist_input: bool) -> LayerRun:
+    log, stamp = RunLog(spark, layout.run_log), _now(now)
+    with _failures_logged(log, table_name, "gold", job_name, stamp):
+        star = lake.build_lake_star(silver, persist=persist_input)
+        fact = star.fact = star.fact.persist(StorageLevel.MEMORY_AND_DISK)
+        failed = _failed_rules(fact, rules, ruleset)
+        if failed:
+            log.record(table_name, "gold", "failed", 0, job_name, stamp, "gold quality gate failed: " + "; ".join(failed))
+            return LayerRun(fact, 0, failed)
+        version = publish_version(spark, layout.gold, star.tables())
+        # The commit record is what makes the version current; the catalog entries are
+        # repointed afterwards for SQL users.
+        for name in star.tables():
+            register_table(spark, layout.gold_db, name, f"{layout.gold}/v={version}/{name}")
+        published = published_tables(spark, layout.gold)["fact_sales"]
+        written = published.count()
+        log.record(table_name, "gold", "completed", written, job_name, stamp)
+        fact.unpersist()
+        return LayerRun(published, written, [])
 
 
 def silver_to_gold(spark: SparkSession, silver: DataFrame, rules: DataFrame, layout: Layout,
@@ -156,30 +217,7 @@ def silver_to_gold(spark: SparkSession, silver: DataFrame, rules: DataFrame, lay
 
     ``persist_input`` keeps computed silver rows for the star's five reads; leave it off
     when ``silver`` is read from the silver layer."""
-    log = RunLog(spark, layout.run_log)
-    stamp = _now(now)
-    try:
-        star = lake.build_lake_star(silver, persist=persist_input)
-        fact = star.fact.persist(StorageLevel.MEMORY_AND_DISK)
-        star.fact = fact
-        results = quality.evaluate(fact, quality.rules_from_table(rules, ruleset), ruleset)
-        if not quality.passed_all(results):
-            failed = [r["rule"] for r in results.filter(~F.col("passed")).orderBy("rule_no").collect()]
-            log.record(table_name, "gold", "failed", 0, job_name, stamp,
-                       "gold quality gate failed: " + "; ".join(failed))
-            return fact
-        version = publish_version(spark, layout.gold, star.tables())
-        # The commit record is what makes the version current; the catalog entries are
-        # repointed afterwards for SQL users.
-        for name in star.tables():
-            register_table(spark, layout.gold_db, name, f"{layout.gold}/v={version}/{name}")
-        published = read_published(spark, layout.gold, "fact_sales")
-        log.record(table_name, "gold", "completed", published.count(), job_name, stamp)
-        fact.unpersist()
-        return published
-    except Exception as exc:
-        log.record(table_name, "gold", "failed", 0, job_name, stamp, f"{type(exc).__name__}: {exc}")
-        raise
+    return _run_gold(spark, silver, rules, layout, now, job_name, ruleset, table_name, persist_input).rows
 
 
 def channel_lookup_to_silver(spark: SparkSession, channels: DataFrame, configs: DataFrame, layout: Layout,
@@ -223,22 +261,16 @@ def medallion_end_to_end(spark: SparkSession, landed: DataFrame, channels: DataF
     status.append(("bronze", "success" if failed == 0 else "failed", failed, landed_rows, bronze_rows))
 
     if failed == 0:
-        silver = bronze_to_silver(spark, bronze, channels, configs, rules, layout, now=stamp,
-                                  job_name="medallion_end_to_end")
-        silver_ok = silver.filter(~F.col("data_quality_passed")).isEmpty()
-        silver_results = quality.evaluate(silver.drop("processed_timestamp", "processing_layer", "job_name",
-                                                      "data_quality_passed"),
-                                          quality.rules_from_table(rules, "silver_consistency"))
-        s_failed = silver_results.filter(~F.col("passed")).count()
-        silver_rows = silver.count()
-        status.append(("silver", "success" if silver_ok else "failed", s_failed, bronze_rows, silver_rows))
-        if silver_ok:
-            fact = silver_to_gold(spark, silver, rules, layout, now=stamp, job_name="medallion_end_to_end")
-            g_results = quality.evaluate(fact, quality.rules_from_table(rules, "gold_fact_accuracy"))
-            g_failed = g_results.filter(~F.col("passed")).count()
-            status.append(("gold", "success" if g_failed == 0 else "failed", g_failed, silver_rows, fact.count()))
+        job = "medallion_end_to_end"
+        silver = _run_silver(spark, bronze, channels, configs, rules, layout, sales.SALES_TABLE, stamp, job, "silver_consistency")
+        if not silver.failed_rules:
+            status.append(("silver", "success", 0, bronze_rows, silver.written))
+            gold = _run_gold(spark, silver.rows, rules, layout, stamp, job, "gold_fact_accuracy", sales.SALES_TABLE, False)
+            rows_out = gold.written if not gold.failed_rules else gold.rows.count()
+            status.append(("gold", "failed" if gold.failed_rules else "success", len(gold.failed_rules), silver.written, rows_out))
         else:
-            log.record(sales.SALES_TABLE, "gold", "skipped", 0, "medallion_end_to_end", stamp, "silver gate failed")
+            status.append(("silver", "failed", len(silver.failed_rules), bronze_rows, silver.rows.count()))
+            log.record(sales.SALES_TABLE, "gold", "skipped", 0, job, stamp, "silver gate failed")
             status.append(("gold", "skipped", None, None, None))
     else:
         for layer in ("silver", "gold"):

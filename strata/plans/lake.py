@@ -8,7 +8,7 @@ so no key is null and no row is lost or repeated.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -24,13 +24,41 @@ TRADE_GROUP_ATTRS = ["trade_group_desc"]
 REGION_ATTRS = ["btlr_org_lvl_c_desc"]
 
 
-@dataclass
 class LakeStar:
-    fact: DataFrame
-    dim_time: DataFrame
-    dim_brand: DataFrame
-    dim_trade_group: DataFrame
-    dim_region: DataFrame
+    """The lake tables over silver rows; each is built when first asked for."""
+
+    def __init__(self, silver: DataFrame) -> None:
+        self.silver = silver
+
+    @cached_property
+    def dim_time(self) -> DataFrame:
+        return dim_time(self.silver)
+
+    @cached_property
+    def dim_brand(self) -> DataFrame:
+        return dim_brand(self.silver)
+
+    @cached_property
+    def dim_trade_group(self) -> DataFrame:
+        return dim_trade_group(self.silver)
+
+    @cached_property
+    def dim_region(self) -> DataFrame:
+        return dim_region(self.silver)
+
+    @cached_property
+    def fact(self) -> DataFrame:
+        return fact_sales(self.silver, self.dim_time, self.dim_brand, self.dim_trade_group, self.dim_region)
+
+    def keyed(self, *keys: str) -> DataFrame:
+        """The fact's volume with these surrogate keys only, building no other dimension."""
+        members = {"date_key": ("dim_time", TIME_ATTRS), "brand_key": ("dim_brand", BRAND_ATTRS),
+                   "trade_group_key": ("dim_trade_group", TRADE_GROUP_ATTRS), "region_key": ("dim_region", REGION_ATTRS)}
+        rows = self.silver
+        for key in keys:
+            dimension, attributes = members[key]
+            rows = lookup_key(rows, getattr(self, dimension), attributes, key)
+        return rows.select(*keys, "volume")
 
     def tables(self) -> dict[str, DataFrame]:
         """Tables in publishing order: dimensions first, the fact last."""
@@ -79,7 +107,7 @@ def fact_sales(silver: DataFrame, time: DataFrame, brand: DataFrame, trade_group
 
 
 def build_lake_star(silver: DataFrame, persist: bool = True) -> LakeStar:
-    """All five lake tables from silver rows.
+    """The lake tables over silver rows.
 
     Silver is read five times (four member sets and the fact).  When it is computed from
     landed lines rather than read from the silver layer, ``persist`` keeps it in executor
@@ -87,8 +115,7 @@ def build_lake_star(silver: DataFrame, persist: bool = True) -> LakeStar:
     """
     if persist:
         silver = silver.persist(StorageLevel.MEMORY_AND_DISK)
-    t, b, g, r = dim_time(silver), dim_brand(silver), dim_trade_group(silver), dim_region(silver)
-    return LakeStar(fact_sales(silver, t, b, g, r), t, b, g, r)
+    return LakeStar(silver)
 
 
 def denormalize(star: LakeStar) -> DataFrame:
@@ -121,27 +148,13 @@ def register_views(star: LakeStar, prefix: str = "") -> list[str]:
     return names
 
 
-# Top trade groups per region, written as SQL with chained CTEs over the registered views.
-TOP_TRADE_GROUPS_SQL = """
-WITH regional_sales AS (
-    SELECT r.btlr_org_lvl_c_desc AS region, g.trade_group_desc AS trade_group, f.volume
-    FROM fact_sales f
-    JOIN dim_region r ON f.region_key = r.region_key
-    JOIN dim_trade_group g ON f.trade_group_key = g.trade_group_key
-    WHERE r.btlr_org_lvl_c_desc IS NOT NULL AND g.trade_group_desc IS NOT NULL
-),
-region_totals AS (
-    SELECT region, trade_group,
-           CAST(SUM(CAST(ROUND(volume * 10000) AS BIGINT)) AS DOUBLE) / 10000 AS total_sales_volume
-    FROM regional_sales
-    GROUP BY region, trade_group
-),
-ranked AS (
-    SELECT *, ROW_NUMBER() OVER (PARTITION BY region
-                                 ORDER BY total_sales_volume DESC NULLS LAST, trade_group) AS rank_in_region
-    FROM region_totals
-)
-SELECT region, trade_group, total_sales_volume, CAST(rank_in_region AS INT) AS rank_in_region
-FROM ranked WHERE rank_in_region <= 3
-ORDER BY region, rank_in_region
+# Goods returned per region and quarter: an example of SQL over the registered views.
+RETURNS_BY_QUARTER_SQL = """
+SELECT btlr_org_lvl_c_desc AS region, year, quarter(date) AS quarter,
+       count(*) AS lines, count_if(volume < 0) AS return_lines
+FROM fact_sales JOIN dim_time USING (date_key) JOIN dim_region USING (region_key)
+WHERE date IS NOT NULL
+GROUP BY ALL
+HAVING count_if(volume < 0) > 0
+ORDER BY ALL
 """

@@ -425,9 +425,9 @@ def resent_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sql_over_gold(spark: SparkSession, folder: str) -> DataFrame:
-    """Top trade groups per region as user SQL (chained CTEs) over the lake star's views."""
+    """Sales lines and returns per region and quarter, as user SQL over the lake star's views."""
     lake.register_views(lake_star(spark, folder))
-    return spark.sql(lake.TOP_TRADE_GROUPS_SQL)
+    return spark.sql(lake.RETURNS_BY_QUARTER_SQL)
 
 
 def late_lines_by_file(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from strata.functions.calendar import month_period
-from strata.functions.exact import SCALE, exact_sum, scaled_sum, unscale
+from strata.functions.exact import exact_sum, exact_total
 from strata.operators.aggregates import sum_by
 from strata.operators.ranking import bottom_n, top_n
 from strata.plans.detail import DetailStar
@@ -28,7 +28,7 @@ def _key_totals(star: LakeStar, keys: list[str]) -> DataFrame:
     to one row per key combination; keys and members are one-to-one, so grouping by keys
     is grouping by members.
     """
-    return star.fact.groupBy(*keys).agg(scaled_sum("volume").alias("_units"), F.count(F.lit(1)).alias("_rows"))
+    return star.keyed(*keys).groupBy(*keys).agg(exact_total("volume").alias("_total"), F.count(F.lit(1)).alias("_rows"))
 
 
 def _with_labels(totals: DataFrame, star: LakeStar, labels: dict[str, str]) -> DataFrame:
@@ -46,7 +46,7 @@ def _ranked_totals(star: LakeStar, region_label: str, item: str) -> DataFrame:
     item_key = {"trade_group": "trade_group_key", "brand": "brand_key"}[item]
     totals = _key_totals(star, ["region_key", item_key])
     return _with_labels(totals, star, {"region": region_label, item: item}).select(
-        "region", item, unscale("_units").alias(TOTAL))
+        "region", item, F.col("_total").cast("double").alias(TOTAL))
 
 
 def top_groups(rows: DataFrame, region: str, group: str, n: int = 3) -> DataFrame:
@@ -83,8 +83,8 @@ def brand_sales_by_month(star: LakeStar) -> DataFrame:
     labelled = (totals.join(star.dim_brand.select("brand_key", F.col("brand_nm").alias("brand")), "brand_key")
                 .join(star.dim_time.select("date_key", "year", "month"), "date_key")
                 .filter(F.col("year").isNotNull() & F.col("month").isNotNull()))
-    out = labelled.groupBy("brand", "year", "month").agg(F.sum("_units").alias("_units"))
-    return out.select("brand", "year", "month", unscale("_units").alias(TOTAL)).orderBy("brand", "year", "month")
+    out = labelled.groupBy("brand", "year", "month").agg(F.sum("_total").alias("_total"))
+    return out.select("brand", "year", "month", F.col("_total").cast("double").alias(TOTAL)).orderBy("brand", "year", "month")
 
 
 def brand_sales_by_month_name(star: LakeStar) -> DataFrame:
@@ -95,8 +95,8 @@ def brand_sales_by_month_name(star: LakeStar) -> DataFrame:
             .join(cal, "date_key"))
     rows = rows.filter(F.col("brand").isNotNull() & F.col("year").isNotNull()
                        & F.col("month").isNotNull() & F.col("month_name").isNotNull())
-    out = rows.groupBy("brand", "year", "month", "month_name").agg(F.sum("_units").alias("_units"))
-    return out.select("brand", "year", "month", "month_name", unscale("_units").alias(TOTAL)) \
+    out = rows.groupBy("brand", "year", "month", "month_name").agg(F.sum("_total").alias("_total"))
+    return out.select("brand", "year", "month", "month_name", F.col("_total").cast("double").alias(TOTAL)) \
         .orderBy("brand", "year", "month")
 
 
@@ -134,12 +134,11 @@ def brand_share_by_region(star: LakeStar) -> DataFrame:
     totals = _key_totals(star, ["region_key", "brand_key"])
     per_brand = (_with_labels(totals, star, {"region": "region", "brand": "brand"})
                  .filter(F.col("region").isNotNull())
-                 .select("region", "brand", F.col("_units").alias("_t")))
-    factor = float(10 ** SCALE)
-    # The per-region total is summed from the (small) per-brand table in scaled integers.
+                 .select("region", "brand", F.col("_total").alias("_t")))
+    # The per-region total is summed from the (small) per-brand table.
     region_total = F.sum("_t").over(Window.partitionBy("region"))
-    out = per_brand.select("region", "brand", (F.col("_t") / F.lit(factor)).alias(TOTAL),
-                           (region_total / F.lit(factor)).alias("region_total"))
+    out = per_brand.select("region", "brand", F.col("_t").cast("double").alias(TOTAL),
+                           region_total.cast("double").alias("region_total"))
     share = F.when(F.col("region_total") != 0, F.col(TOTAL) / F.col("region_total"))
     return out.withColumn("share", share).orderBy("region", "brand")
 

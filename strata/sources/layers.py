@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,14 +19,25 @@ def read_layer(spark: SparkSession, path: str, merge_schema: bool = False) -> Da
     return spark.read.option("mergeSchema", merge_schema).parquet(path)
 
 
+def existing_layer(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet layer at ``path``, or None if nothing has been written there yet.  Any other
+    error is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def write_layer(df: DataFrame, path: str, partition_keys: Sequence[str] = (), mode: str = "append") -> None:
     """Write Snappy Parquet, partitioned by ``partition_keys``.
 
-    Rows are first clustered by the partition keys so each task writes few partition
-    folders and files stay large; adaptive execution sizes the clustering shuffle.
+    Rows are first clustered by the partition keys, so each task writes few folders and files stay
+    large.  The hint lets adaptive execution split a key with very many rows over several tasks.
     """
     keys = list(partition_keys)
-    writer_df = df.repartition(*keys) if keys else df
+    writer_df = df.hint("rebalance", *keys) if keys else df
     writer = writer_df.write.mode(mode).option("compression", "snappy")
     if keys:
         writer = writer.partitionBy(*keys)
@@ -34,17 +46,15 @@ def write_layer(df: DataFrame, path: str, partition_keys: Sequence[str] = (), mo
 
 def register_table(spark: SparkSession, database: str, name: str, path: str,
                    partition_keys: Sequence[str] = ()) -> str:
-    """Create or refresh a catalog table over Parquet files at ``path``; returns its name.
+    """Create or replace the catalog table over Parquet files at ``path``; returns its name.
 
-    The schema is taken from the files.  Partition folders written since the last call
-    are discovered.
+    The schema is taken from the files each time, so new columns become visible, and partition
+    folders are discovered.  Only the catalog entry is replaced, never files.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    full = f"`{database}`.`{name}`"
-    if spark.catalog.tableExists(f"{database}.{name}"):
-        spark.sql(f"ALTER TABLE {full} SET LOCATION '{path}'")
-    else:
-        spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet")
+    # The tables are external: dropping one leaves its files alone.
+    spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
+    spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet")
     if partition_keys:
         spark.catalog.recoverPartitions(f"{database}.{name}")
     spark.catalog.refreshTable(f"{database}.{name}")
@@ -73,9 +83,8 @@ def publish_version(spark: SparkSession, root: str, tables: Mapping[str, DataFra
 
 def current_version(spark: SparkSession, root: str) -> str | None:
     """The newest committed version under ``root``, or None before the first commit."""
-    try:
-        commits = spark.read.parquet(f"{root}/_commits")
-    except Exception:  # no commit folder yet
+    commits = existing_layer(spark, f"{root}/_commits")
+    if commits is None:
         return None
     row = commits.orderBy(F.col("committed_at").desc(), F.col("version").desc()).select("version").first()
     return row["version"] if row else None
@@ -89,6 +98,16 @@ def read_published(spark: SparkSession, root: str, name: str, fmt: str = "parque
     return spark.read.format(fmt).load(f"{root}/v={version}/{name}")
 
 
+def published_tables(spark: SparkSession, root: str, fmt: str = "parquet") -> dict[str, DataFrame]:
+    """All tables of the newest committed version, which is looked up once: whatever is published
+    meanwhile, they belong together."""
+    commits = existing_layer(spark, f"{root}/_commits")
+    newest = commits is not None and commits.orderBy(F.col("committed_at").desc(), F.col("version").desc()).first()
+    if not newest:
+        raise FileNotFoundError(f"nothing has been published under {root}")
+    return {name: spark.read.format(fmt).load(f"{root}/v={newest['version']}/{name}") for name in newest["tables"].split(",")}
+
+
 def export_csv(df: DataFrame, path: str) -> None:
     """Write a CSV folder with one header line: values exactly as they are (leading and
     trailing spaces kept, quoting where needed), null as an empty field."""

@@ -12,10 +12,8 @@ def test_dense_keys_follow_member_order_whatever_the_partitioning(spark):
     expected = [(0, None), (1, " a"), (2, "Z"), (3, "a"), (4, "b"), (5, "é")]
     for parts in (1, 3, 7):
         df = spark.createDataFrame(values, "m string").repartition(parts)
-        for small in (0, 1000):  # the distributed method and the single-task method
-            members = df.distinct()
-            got = [(r[0], r[1]) for r in with_dense_key(members, "k", ["m"], small).orderBy("k").collect()]
-            assert got == expected
+        got = [(r[0], r[1]) for r in with_dense_key(df.distinct(), "k", ["m"]).orderBy("k").collect()]
+        assert got == expected
 
 
 def test_stable_keys_depend_only_on_text(spark):
