@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -77,11 +78,11 @@ def benchmark_items(docs: DataFrame, benchmark: DataFrame, text_col: str = "text
             continue
         known = np.unique(np.concatenate(words))
         counted = docs.select(text_col).mapInArrow(_known_words(known), "word bigint, n bigint") \
-            .groupBy("word").agg(F.sum("n").alias("n")).toPandas()
-        total = max(float(counted.loc[counted["word"].isna(), "n"].sum()), 1.0)
-        counted = counted.dropna()
+            .groupBy("word").agg(F.sum("n").alias("n")).toArrow()
+        total = max(pc.sum(counted.filter(pc.is_null(counted["word"]))["n"]).as_py() or 0, 1)
+        counted = counted.filter(pc.is_valid(counted["word"]))
         share = np.full(len(known), 1 / total)
-        share[np.searchsorted(known, counted["word"].to_numpy(dtype=np.int64).view(np.uint64))] = counted["n"].to_numpy() / total
+        share[np.searchsorted(known, counted["word"].to_numpy().view(np.uint64))] = counted["n"].to_numpy() / total
         seeds, seed_item, seed_place = [], [], []
         for item, own in enumerate(words):
             size = min(SEED_WORDS, len(own))
