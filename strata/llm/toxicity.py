@@ -122,16 +122,18 @@ def fit_severity(labelled: DataFrame, text_col: str = "text", grade_col: str = "
                  max_labelled: int = MAX_LABELLED, max_features: int = MAX_FEATURES) -> SeverityModel:
     """Fit a severity model on rows with a text and a grade from 0 (harmless) upwards.
 
-    At most ``max_labelled`` rows are used, those with the smallest text hash.  A feature is a
+    Of more than ``max_labelled`` rows about so many are used, picked by a hash of their text.  A feature is a
     word or beginning whose occurrence differs between harmless and graded rows with a log-likelihood ratio of
     at least ``MIN_ASSOCIATION``; the strongest ``max_features`` are kept.  With ``levels`` above
     the number of grades seen (for example binary labels), positive rows are spread over the upper
     grades by how many of their words are typical of positive rows.  Rows with a null text or
     grade are ignored.  Without rows of two grades every text gets severity 0.
     """
+    labelled = labelled.where(F.col(grade_col).isNotNull())
+    share = min(1.0, max_labelled / max(labelled.count(), 1))
     sample = materialize(
         labelled.select(F.col(text_col).alias("text"), F.col(grade_col).cast("int").alias("grade")).dropna()
-        .orderBy(F.xxhash64("text"), "grade").limit(max_labelled), "labelled-sample")
+        .where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000), "labelled-sample")
     totals = {r["flag"]: r["n"] for r in sample.groupBy((F.col("grade") > 0).alias("flag")).agg(F.count("*").alias("n")).collect()}
     nothing = SeverityModel(np.empty(0, dtype=np.uint64), np.empty(0), np.full(max((levels or 2) - 1, 1), 50.0))
     if len(totals) < 2:
@@ -194,9 +196,11 @@ def severity(text: Column, model: SeverityModel) -> Column:
 
 def toxicity_model(docs: DataFrame, labels: DataFrame, levels: int = 4) -> SeverityModel:
     """A severity model from documents and their binary ``toxic`` labels.  A document with several
-    labels counts as toxic if one of them says so."""
-    graded = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("grade"))
-    return fit_severity(docs.select("doc_id", "text").join(graded, "doc_id"), levels=levels)
+    labels counts as toxic if one of them says so.  The ``MAX_LABELLED`` labels with the smallest
+    id hash are used; being so few, they are sent to the documents, whose texts stay in place."""
+    graded = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("grade")) \
+        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED)
+    return fit_severity(docs.select("doc_id", "text").join(F.broadcast(graded), "doc_id"), levels=levels)
 
 
 def toxicity_of_documents(spark, folder: str) -> DataFrame:
