@@ -5,10 +5,13 @@ are neighbours in that tree's sorted trie.  The join starts with long prefixes,
 closest texts, and shortens them until the chance to meet at the similarity threshold reaches the
 target recall.  Candidates are then verified exactly on their sets of word n-grams.
 
-Neighbours in a trie node are checked against the node's first text, never all against all.  First
-is the text with the smallest document id, since copies tend to come after their original and to be
-closest to it.  A final pass checks, within each node, the texts that are still in different groups,
-so no link that would join two groups is lost.
+Neighbours in a trie node are checked against the node's most central text, never all against all.
+Most central is the text with the most neighbours over all its nodes: edited copies differ from each
+other more than from their original, so the original shares the most prefixes.  A final pass looks,
+within each node, for links between texts that are still in different groups, so no link that would
+join two groups is lost.  It doesn't compare all of them: two similar texts, of which one isn't similar
+to the centre, must differ from the centre in common shingles, so only texts with enough such shingles
+meet.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
@@ -76,21 +79,23 @@ def _signatures(ngram: int, trees: int, longest: int, lengths: list[int]):
     return run
 
 
+def _shingle_sets(column: pa.Array, ngram: int) -> list[np.ndarray]:
+    """The sorted distinct shingles of each text."""
+    out = []
+    for words in word_slices(column):
+        grams, splits = row_ngrams(words, ngram)
+        out += [np.unique(grams[splits[i]:splits[i + 1]]) for i in range(words.rows)]
+    return out
+
+
 def _verify(ngram: int, threshold: float):
     """Arrow function: keep the pairs whose word n-gram sets reach the threshold."""
-    def sets(column: pa.Array) -> list[np.ndarray]:
-        out = []
-        for words in word_slices(column):
-            grams, splits = row_ngrams(words, ngram)
-            out += [np.unique(grams[splits[i]:splits[i + 1]]) for i in range(words.rows)]
-        return out
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
                 keep = []
-                for left, right in zip(sets(part.column("text_a")), sets(part.column("text_b")), strict=True):
+                for left, right in zip(*(_shingle_sets(part.column(x), ngram) for x in ("text_a", "text_b")), strict=True):
                     small, large = sorted((len(left), len(right)))
                     if not small or small < threshold * large:
                         keep.append(False)
@@ -101,11 +106,62 @@ def _verify(ngram: int, threshold: float):
     return run
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, ngram: int, threshold: float) -> DataFrame:
-    """The pairs (a, b) of text ids that are similar enough, comparing whole texts."""
+def _differences(ngram: int):
+    """Arrow function: (a, b, text_a, text_b) to (a, b, grams, shingles): the number of shingles of
+    ``a``, and the shingles that only one of both texts has."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 256):
+                part = batch.slice(start, 256)
+                left, right = (_shingle_sets(part.column(x), ngram) for x in ("text_a", "text_b"))
+                differing = [np.setxor1d(x, y, assume_unique=True).view(np.int64) for x, y in zip(left, right, strict=True)]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("a"), part.column("b"), pa.array(map(len, left), pa.int32()),
+                     pa.array(differing, pa.list_(pa.int64()))], names=["a", "b", "grams", "shingles"])
+    return run
+
+
+def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (a, b) of text ids with both whole texts."""
     with_b = pairs.join(texts.select(F.col("text_id").alias("b"), F.col("text").alias("text_b")), "b")
     with_both = with_b.join(texts.select(F.col("text_id").alias("a"), F.col("text").alias("text_a")), "a")
-    return with_both.select("a", "b", "text_a", "text_b").mapInArrow(_verify(ngram, threshold), "a bigint, b bigint")
+    return with_both.select("a", "b", "text_a", "text_b")
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, ngram: int, threshold: float) -> DataFrame:
+    """The pairs (a, b) of text ids that are similar enough, comparing whole texts."""
+    return _with_texts(pairs, texts).mapInArrow(_verify(ngram, threshold), "a bigint, b bigint")
+
+
+def _across_groups(members: DataFrame, texts: DataFrame, ngram: int, threshold: float) -> DataFrame:
+    """Pairs (a, b) of texts that can be similar though their groups differ.  ``members`` has
+    (centre, text_id, component): texts that share a trie node with a centre.
+
+    Let D(x) be the shingles in which x differs from the centre.  Similar x and y differ in at most
+    ``slack * (|x| + |y|)`` shingles, so D(x) and D(y) have at least half of
+    ``|D(x)| + |D(y)| - slack * (|x| + |y|)`` in common.  That is above 0 unless both are similar to
+    the centre, and then they are in one group.  With D(x) in order from rare to frequent, the first
+    common shingle must leave room for all of them, so frequent ones at the end bring no pair.
+    """
+    slack = (1 - threshold) / (1 + threshold)
+    differing = materialize(
+        _with_texts(members.select(F.col("text_id").alias("a"), F.col("centre").alias("b")), texts)
+        .mapInArrow(_differences(ngram), "a bigint, b bigint, grams int, shingles array<bigint>"), "differences")
+    single = differing.select("a", "b", "grams", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    frequent = single.groupBy("b", "shingle").agg(F.count("*").alias("texts")).where("texts > 1")
+    from_last = Window.partitionBy("a", "b").orderBy(F.desc("texts"), F.desc("shingle"))
+    # A partner has at most 1 / threshold times the shingles, and differs from the centre as much, but for the slack.
+    least_common = F.col("size") - slack * (1 + 1 / threshold) * F.col("grams")
+    placed = (single.join(frequent, ["b", "shingle"]).withColumn("room", F.row_number().over(from_last))
+              .where(F.col("room") >= least_common - 1e-6)
+              .join(members.select(F.col("text_id").alias("a"), F.col("centre").alias("b"), "component"), ["a", "b"]))
+    placed = materialize(placed.select("a", "b", "shingle", "component", "grams", "size", "room"), "differing-shingles")
+    left, right = (placed.select(F.col("b").alias("centre"), "shingle", F.col("a").alias(x),
+                                 *[F.col(c).alias(f"{c}_{x}") for c in ("component", "grams", "size", "room")]) for x in "ab")
+    common = (F.col("size_a") + F.col("size_b") - slack * (F.col("grams_a") + F.col("grams_b"))) / 2
+    return (left.join(right, ["centre", "shingle"]).where("component_a < component_b")
+            .where(F.least("room_a", "room_b") >= common - 1e-6)
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", ngram: int = NGRAM,
@@ -134,9 +190,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "grams int, nodes array<bigint>"), "signatures")
     nodes = (signed.groupBy("text_id").agg(F.min("id").alias("id"), F.first("grams").alias("grams"), F.first("nodes").alias("nodes"))
              .select("id", "text_id", "grams", F.posexplode("nodes").alias("place", "node")))
-    several = nodes.groupBy("place", "node").agg(F.count("*").alias("texts")).where("texts > 1").drop("texts")
+    several = nodes.groupBy("place", "node").agg(F.count("*").alias("texts")).where("texts > 1")
     shared = materialize(nodes.join(several, ["place", "node"]), "trie-nodes")
-    firsts = shared.groupBy("place", "node").agg(F.min(F.struct("id", "text_id", "grams")).alias("first"))
+    neighbours = shared.groupBy("text_id").agg(F.sum("texts").alias("neighbours"))
+    centres = (shared.join(neighbours, "text_id").groupBy("place", "node")
+               .agg(F.max(F.struct("neighbours", "text_id", "grams")).alias("centre")))
 
     def alike(left: str, right: str) -> Column:
         """Whether two numbers of shingles allow the similarity."""
@@ -150,22 +208,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "candidate-texts")
 
     tried = materialize(
-        shared.join(firsts, ["place", "node"]).where(F.col("text_id") != F.col("first.text_id"))
-        .where(alike("grams", "first.grams")).select(F.least("text_id", "first.text_id").alias("a"),
-                                                     F.greatest("text_id", "first.text_id").alias("b")).distinct(), "tried")
+        shared.join(centres, ["place", "node"]).where(F.col("text_id") != F.col("centre.text_id"))
+        .where(alike("grams", "centre.grams")).select(F.least("text_id", "centre.text_id").alias("a"),
+                                                      F.greatest("text_id", "centre.text_id").alias("b")).distinct(), "tried")
     links = materialize(_verified(tried, texts, ngram, threshold), "links")
     groups = connected_components(links)
-    # Trie nodes whose texts are still in different groups: compare across these groups.
+    # Trie nodes whose texts are still in different groups: look for links across these groups.
     placed = (shared.where(F.col("place") >= trees * (len(lengths) - 1))
               .join(groups.withColumnRenamed("node", "text_id"), "text_id", "left")
-              .select("node", "text_id", "grams", F.coalesce("component", "text_id").alias("component")))
-    mixed = placed.groupBy("node").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
-        .where("low < high").select("node")
-    open_nodes = materialize(placed.join(mixed, "node"), "open-nodes")
-    left, right = (open_nodes.select("node", F.col("text_id").alias(x), *[F.col(c).alias(f"{c}_{x}") for c in ("component", "grams")])
-                   for x in "ab")
-    across = left.join(right, "node").where("component_a < component_b").where(alike("grams_a", "grams_b")) \
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
+              .select("place", "node", "text_id", F.coalesce("component", "text_id").alias("component")))
+    mixed = placed.groupBy("place", "node").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
+        .where("low < high").join(centres, ["place", "node"]).select("place", "node", F.col("centre.text_id").alias("centre"))
+    members = materialize(placed.join(mixed, ["place", "node"]).where("text_id <> centre")
+                          .select("centre", "text_id", "component").distinct(), "open-nodes")
+    across = materialize(_across_groups(members, texts, ngram, threshold).join(tried, ["a", "b"], "left_anti"), "across")
     more = _verified(across, texts, ngram, threshold)
     links = materialize(links.union(more), "all-links")
     groups = connected_components(links)

@@ -75,6 +75,31 @@ def test_near_duplicates_match_brute_force(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(parent.values()))
 
 
+def test_links_between_copies_that_differ_from_their_original(spark):
+    """Edited copies, and copies of copies: every link missing from the original's group is proposed."""
+    rng = random.Random(5)
+    texts = [passage(99, 150)]
+    for _ in range(250):
+        own = list(rng.choice(texts))
+        for at in rng.sample(range(len(own) - 5), rng.randint(1, 4)):
+            own[at:at + rng.choice([0, 1, 1, 3])] = [rng.choice(VOCABULARY)] * rng.choice([0, 1, 2])
+        texts.append(own)
+    sets = [{tuple(t[k:k + 5]) for k in range(len(t) - 4)} for t in texts]
+
+    def alike(a, b):
+        return len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])
+
+    group = [0 if alike(0, i) else i for i in range(len(texts))]
+    wanted = {(a, b) for a, b in itertools.combinations(range(1, len(texts)), 2) if group[a] != group[b] and alike(a, b)}
+    members = spark.createDataFrame([(0, i, group[i]) for i in range(1, len(texts))], "centre bigint, text_id bigint, component bigint")
+    whole = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "text_id bigint, text string")
+    found = {tuple(r) for r in near_duplicates._across_groups(members, whole, 5, 0.8).collect()}
+    different = sum(group[a] != group[b] for a, b in itertools.combinations(range(1, len(texts)), 2))
+    assert len(wanted) > 100 and wanted <= found
+    assert len(found) < different / 2
+
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicates.near_duplicates(table(spark, ["a"]).limit(0)).count() == 0
 
