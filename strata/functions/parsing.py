@@ -8,6 +8,8 @@ inside whole-stage code generation.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -55,14 +57,27 @@ def parse_date(c: Column | str) -> Column:
 
 
 def parse_timestamp_utc(c: Column | str) -> Column:
-    """Timestamp from ISO-8601 local text ``yyyy-MM-ddTHH:mm:ss[.ffffff]`` read as UTC.
+    """Timestamp from ISO-8601 text: ``yyyy-MM-dd``, or that with ``THH:mm:ss[.ffffff]`` and
+    optionally ``Z`` or an offset such as ``+02:00``.
 
-    The text carries no zone, so a 'Z' is appended; the result does not depend on the
-    session time zone.  Anything else is null.
+    A date alone means midnight; without an offset the time is UTC, whatever the session's
+    time zone.  Anything else is null.
     """
+    t = F.regexp_replace(F.trim(_col(c)), " ", "T")
+    local = t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?$")
+    placed = t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})$")
+    text = (F.when(t.rlike(ISO_DATE), F.concat(t, F.lit("T00:00:00Z")))
+            .when(local, F.concat(t, F.lit("Z"))).when(placed, t))
+    return text.try_cast("timestamp")
+
+
+def parse_date_as(c: Column | str, pattern: str) -> Column:
+    """Date from trimmed text in one format of ``yyyy``, ``MM``, ``dd``, ``M`` and ``d`` (one or two
+    digits for the single letters) and separators; null if it doesn't match or names no real day."""
     t = F.trim(_col(c))
-    ok = t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?$")
-    return F.when(ok, F.concat(F.regexp_replace(t, " ", "T"), F.lit("Z")).try_cast("timestamp"))
+    digits = {"yyyy": "[0-9]{4}", "MM": "[0-9]{2}", "dd": "[0-9]{2}", "M": "[0-9]{1,2}", "d": "[0-9]{1,2}"}
+    shape = "".join(digits.get(part) or re.escape(part) for part in re.findall(r"yyyy|MM?|dd?|.", pattern))
+    return F.when(t.rlike(f"^{shape}$"), F.try_to_date(t, pattern))
 
 
 def cast_by_name(c: Column | str, type_name: str) -> Column | None:

@@ -55,6 +55,10 @@ class Layout:
     def gold(self) -> str:
         return f"{self.root}/gold/sales"
 
+    @property
+    def mart(self) -> str:
+        return f"{self.root}/gold/monthly_sales"
+
     @property
     def run_log(self) -> str:
         return f"{self.root}/_run_log"
@@ -220,6 +224,19 @@ def silver_to_gold(spark: SparkSession, silver: DataFrame, rules: DataFrame, lay
     return _run_gold(spark, silver, rules, layout, now, job_name, ruleset, table_name, persist_input).rows
 
 
+def publish_monthly_mart(spark: SparkSession, silver: DataFrame, layout: Layout, now: dt.datetime | None = None,
+                         job_name: str = "monthly_sales_mart") -> DataFrame:
+    """Publish the monthly sales mart as a new version, which replaces the last one as a whole, and
+    register it as a gold table.  Returns the mart as published."""
+    log, stamp = RunLog(spark, layout.run_log), _now(now)
+    with _failures_logged(log, "monthly_sales_mart", "gold", job_name, stamp):
+        version = publish_version(spark, layout.mart, {"monthly_sales_mart": reports.monthly_sales_mart(silver)})
+        register_table(spark, layout.gold_db, "monthly_sales_mart", f"{layout.mart}/v={version}/monthly_sales_mart")
+        mart = published_tables(spark, layout.mart)["monthly_sales_mart"]
+        log.record("monthly_sales_mart", "gold", "completed", mart.count(), job_name, stamp)
+        return mart
+
+
 def channel_lookup_to_silver(spark: SparkSession, channels: DataFrame, configs: DataFrame, layout: Layout,
                              table_name: str = sales.CHANNEL_TABLE, now: dt.datetime | None = None,
                              job_name: str = "channel_lookup_to_silver") -> DataFrame:

@@ -444,3 +444,21 @@ def brand_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_lines_by_file(spark: SparkSession, folder: str) -> DataFrame:
     """Lines, distinct lines and repeated identical lines per landed file."""
     return control.repeated_lines_by_file(SalesSources(spark, folder).landing)
+
+
+def run_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Failures in a row per table and layer, and how long recovery took."""
+    return control.run_outages(SalesSources(spark, folder).run_log)
+
+
+def month_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Volume per sale month as first published and after later files."""
+    src = SalesSources(spark, folder)
+    return control.month_restatements(src.landing, src.arrivals, src.config(sales.SALES_TABLE))
+
+
+def region_channel_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Volume of every region in every trade group of the lookup, zeros included."""
+    columns = ["btlr_org_lvl_c_desc", "trade_group_desc", "volume"]
+    silver = materialize(silver_rows(spark, folder).select(*columns), "silver")
+    return reports.region_channel_matrix(silver, SalesSources(spark, folder).channels)

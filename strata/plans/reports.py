@@ -190,3 +190,23 @@ def business_answers(rows: DataFrame) -> DataFrame:
     low = low.select(F.lit("lowest_brand").alias("question"), F.col("region").alias("group_label"),
                      F.col("brand").alias("item_label"), F.lit(1).cast("int").alias("rank"), TOTAL)
     return top.unionByName(monthly).unionByName(low)
+
+
+def monthly_sales_mart(silver: DataFrame) -> DataFrame:
+    """Rows and exact volume per month of sale, region, trade group and brand; null is a value of
+    its own in each, so no sale is lost."""
+    return silver.groupBy(month_period("date").alias("month"), F.col("btlr_org_lvl_c_desc").alias("region"),
+                          F.col("trade_group_desc").alias("trade_group"), F.col("brand_nm").alias("brand")) \
+        .agg(F.count(F.lit(1)).alias("sales_rows"), exact_sum("volume").alias(TOTAL))
+
+
+def region_channel_matrix(silver: DataFrame, channels: DataFrame) -> DataFrame:
+    """Volume of every region in every trade group of the lookup, 0 where nothing was sold.
+
+    The report has one row for each pair of the two short label lists, hence their product."""
+    sold = silver.where("btlr_org_lvl_c_desc is not null").groupBy(
+        F.col("btlr_org_lvl_c_desc").alias("region"), F.col("trade_group_desc").alias("trade_group")) \
+        .agg(exact_sum("volume").alias(TOTAL))
+    groups = channels.select(F.col("TRADE_GROUP_DESC").alias("trade_group")).where("trade_group is not null").distinct()
+    pairs = sold.select("region").distinct().crossJoin(groups)
+    return pairs.join(sold, ["region", "trade_group"], "left").withColumn(TOTAL, F.coalesce(TOTAL, F.lit(0.0)))

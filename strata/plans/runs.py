@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import jobs, sales
+from strata.plans import control, jobs, queries, sales
 from strata.plans.sources import SalesSources
 from strata.session import materialize, run_folder
 
@@ -73,3 +73,18 @@ def export_reports_csv(spark: SparkSession, folder: str) -> DataFrame:
     src = SalesSources(spark, folder)
     return jobs.export_reports_csv(spark, src.landing, src.channels, src.config(sales.SALES_TABLE),
                                    run_folder(spark, "exports"))
+
+
+def monthly_sales_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish monthly volume per region, trade group and brand as a gold table; returns the table."""
+    layout = jobs.Layout(run_folder(spark, "monthly-mart"))
+    return jobs.publish_monthly_mart(spark, queries.silver_rows(spark, folder), layout, RUN_CLOCK)
+
+
+def file_date_formats(spark: SparkSession, folder: str) -> DataFrame:
+    """Find each landed file's date format and write all lines with their dates read by it; returns
+    one row per file."""
+    landing = SalesSources(spark, folder).landing
+    formats = materialize(control.file_date_formats(landing), "date-formats")
+    control.lines_with_dates(landing, formats).write.parquet(run_folder(spark, "dated-lines"))
+    return formats
