@@ -1,10 +1,11 @@
-"""Passages that repeat across documents, found by content-defined chunking.
+"""Passages that repeat word for word across documents.
 
-A gear rolling hash runs over the words of each text and ends a chunk wherever its low bits are
-zero.  Those bits depend on the last few words only, so the same passage is cut alike wherever it
-stands, and an insertion shifts nothing behind it.  Chunks are deduplicated by digest, and
-neighbouring repeated chunks form a passage.  Chunks of very few words repeat by chance and say
-nothing, so they are bridged instead of compared.
+A passage counts from ``least_words`` words on, so two documents share one exactly if they share a
+window of that many words.  Comparing all windows would move several times the text.  Each window is
+therefore first stood for by its smallest short n-gram, which neighbouring windows mostly have in
+common and which equal windows always do.  Only windows whose n-gram stands in several documents are
+compared as a whole.  Each equal window gives one other document to compare with, word by word from
+there on, so what is reported stands in that document as a whole.
 """
 
 from __future__ import annotations
@@ -17,73 +18,144 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from strata.llm.words import Words, mix, word_slices
+from strata.llm.words import Words, ngrams, word_slices
 from strata.session import materialize
 
-CUT_BITS = 2
-CHUNK_WORDS = 3
-BRIDGED_WORDS = 20
+SEED_WORDS = 8
 LEAST_WORDS = 20
 
 
-def gear_cuts(words: Words, bits: int = CUT_BITS) -> np.ndarray:
-    """Chunk borders as word positions, the rows' own borders included.  The hash after a word is
-    twice the hash before it plus the word's own number; its lowest ``bits`` bits see ``bits``
-    words."""
-    rolling = np.zeros(len(words.hashes), dtype=np.uint64)
-    for back in range(bits):
-        rolling[back:] += (words.hashes[:len(words.hashes) - back] >> np.uint64(7)) << np.uint64(back)
-    cuts = np.flatnonzero((rolling & np.uint64((1 << bits) - 1)) == 0) + 1
-    return np.unique(np.concatenate([cuts, words.splits]))
+def _window_seeds(words: Words, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """(starts, seeds): where the windows of ``least`` words begin that lie within one row, and the
+    smallest n-gram hash of each."""
+    size = min(SEED_WORDS, least)
+    smallest, reach, wanted = ngrams(words.hashes, size), 1, least - size + 1
+    if len(smallest) < wanted:
+        return np.empty(0, dtype=np.int64), smallest[:0]
+    while 2 * reach <= wanted:
+        smallest, reach = np.minimum(smallest[:-reach], smallest[reach:]), 2 * reach
+    smallest = np.minimum(smallest[:len(smallest) - (wanted - reach)], smallest[wanted - reach:])
+    row_end = np.repeat(words.splits[1:], np.diff(words.splits))
+    starts = np.flatnonzero(np.arange(len(smallest)) + least <= row_end[:len(smallest)])
+    return starts, smallest[starts]
 
 
-def _chunks(bits: int, least: int):
-    """Arrow function: (doc_id, text) to each row's chunks of at least so many words: digest, first
-    word and word after the last."""
+def _lists(values: np.ndarray, starts: np.ndarray, splits: np.ndarray) -> pa.Array:
+    """One list for each row of the values that begin in it."""
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(starts, splits).astype(np.int32)), pa.array(values))
+
+
+def _seeds(least: int):
+    """Arrow function: (row_id, doc_id, text) to each row's seeds, repeats in a row left out."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words in word_slices(batch.column("text")):
+                starts, seeds = _window_seeds(words, least)
+                row = np.searchsorted(words.splits, starts, side="right")
+                order = np.lexsort((seeds, row))
+                seeds, row, starts = seeds[order], row[order], starts[order]
+                fresh = np.ones(len(seeds), dtype=bool)
+                fresh[1:] = (seeds[1:] != seeds[:-1]) | (row[1:] != row[:-1])
+                offsets = np.searchsorted(row[fresh], np.arange(1, words.rows + 2)).astype(np.int32)
+                own = batch.slice(words.first_row, words.rows)
+                yield pa.RecordBatch.from_arrays(
+                    [own.column("row_id"), own.column("doc_id"),
+                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(seeds[fresh].view(np.int64)))],
+                    names=["row_id", "doc_id", "seeds"])
+    return run
+
+
+def _windows(least: int):
+    """Arrow function: (row_id, doc_id, text, seeds) to the windows that have one of the seeds: their
+    digests and first words.  The text stays with them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in word_slices(batch.column("text")):
-                if not len(words.hashes):
-                    continue
-                borders = gear_cuts(words, bits)
-                starts, sizes = borders[:-1], np.diff(borders)
-                place = np.arange(len(words.hashes)) - np.repeat(starts, sizes)
-                digests = mix(np.add.reduceat(mix(words.hashes + place.astype(np.uint64)), starts) + sizes.astype(np.uint64))
-                long = sizes >= least
-                digests, starts, sizes = digests[long], starts[long], sizes[long]
-                offsets = np.searchsorted(starts, words.splits)
-                first = starts - np.repeat(words.splits[:-1], np.diff(offsets))
-                lists = [pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(x)) for x in
-                         (digests.view(np.int64), first.astype(np.int32), (first + sizes).astype(np.int32))]
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(words.first_row, words.rows), *lists],
-                                                 names=["doc_id", "digests", "firsts", "ends"])
+                own = batch.slice(words.first_row, words.rows)
+                starts, seeds = _window_seeds(words, least)
+                borders = np.searchsorted(starts, words.splits)
+                kept = np.zeros(len(starts), dtype=bool)
+                for row, wanted in enumerate(own.column("seeds")):
+                    part = slice(borders[row], borders[row + 1])
+                    kept[part] = np.isin(seeds[part], wanted.values.to_numpy().view(np.uint64))
+                starts = starts[kept]
+                digests = ngrams(words.hashes, least)[starts].view(np.int64)
+                row = np.searchsorted(words.splits, starts, side="right") - 1
+                firsts = (starts - words.splits[row]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [*(own.column(x) for x in ("row_id", "doc_id", "text")), _lists(digests, starts, words.splits),
+                     _lists(firsts, starts, words.splits)], names=["row_id", "doc_id", "text", "digests", "firsts"])
+    return run
+
+
+def _word_lists(column: pa.Array) -> list[np.ndarray]:
+    return [words.hashes[words.splits[i]:words.splits[i + 1]] for words in word_slices(column) for i in range(words.rows)]
+
+
+def _common_runs(least: int):
+    """Arrow function: two texts and the shifts between them to all runs of at least so many words
+    that both have at one of these shifts."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 256):
+                part = batch.slice(start, 256)
+                rows, firsts, ends = [], [], []
+                texts = (_word_lists(part.column(x)) for x in ("text", "other_text"))
+                for row, (own, other, shifts) in enumerate(zip(*texts, part.column("shifts").to_pylist(), strict=True)):
+                    for shift in shifts:
+                        begin, end = max(0, -shift), min(len(own), len(other) - shift)
+                        same = np.zeros(end - begin + 2, dtype=np.int8)
+                        same[1:-1] = own[begin:end] == other[begin + shift:end + shift]
+                        turns = np.flatnonzero(np.diff(same)).reshape(-1, 2) + begin
+                        turns = turns[turns[:, 1] - turns[:, 0] >= least]
+                        rows += [row] * len(turns)
+                        firsts += turns[:, 0].tolist()
+                        ends += turns[:, 1].tolist()
+                place = pa.array(rows, pa.int64())
+                yield pa.RecordBatch.from_arrays(
+                    [*(part.column(x).take(place) for x in ("row_id", "doc_id", "other_doc_id")),
+                     pa.array(firsts, pa.int32()), pa.array(ends, pa.int32())],
+                    names=["row_id", "doc_id", "other_doc_id", "first_word", "end_word"])
     return run
 
 
-def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = LEAST_WORDS,
-                      cut_bits: int = CUT_BITS) -> DataFrame:
+def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                      least_words: int = LEAST_WORDS) -> DataFrame:
     """Every passage that also stands in another document: ``doc_id``, its words from
-    ``first_word`` up to ``end_word`` (exclusive), and ``first_doc_id``, the smallest id that holds
-    part of it.
+    ``first_word`` up to ``end_word`` (exclusive), and ``first_doc_id``, the smaller id of this
+    document and the other one that holds the whole passage.
 
-    A passage is a run of repeated chunks of ``least_words`` or more.  Its ends lie at chunk
-    borders, a few words inside the repeated text.  Repeats within one document, or in rows of
-    one id, don't count.  Rows with a null id or text are left out; a text without words has no
-    passage, and an empty input gives no rows.
+    A passage has ``least_words`` words or more, all equal and in the same order in both documents,
+    and goes on for as long as they agree.  Every run of ``least_words`` words that stands in another
+    document lies in a passage.  Passages may overlap where different documents hold them; one that
+    lies within another is left out.  Repeats within one document, or in rows of one id, don't
+    count.  Rows with a null id or text are left out, and an empty input gives no rows.
     """
-    chunked = materialize(
-        docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text")).dropna()
-        .mapInArrow(_chunks(cut_bits, CHUNK_WORDS), "doc_id bigint, digests array<bigint>, firsts array<int>, ends array<int>"), "chunks")
-    repeated = chunked.select("doc_id", F.explode("digests").alias("digest")).groupBy("digest").agg(
-        F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id")).where("first_doc_id < last_doc_id")
-    chunks = chunked.select("doc_id", F.inline(F.arrays_zip("digests", "firsts", "ends"))).withColumnRenamed("digests", "digest")
-    hits = chunks.join(repeated.drop("last_doc_id"), "digest").drop("digest").distinct()
-    order = Window.partitionBy("doc_id").orderBy("firsts", "ends")
-    starts = F.coalesce(F.col("firsts") - F.lag("ends").over(order) > BRIDGED_WORDS, F.lit(True))
-    runs = hits.withColumn("starts", starts.cast("int")).withColumn("run", F.sum("starts").over(order))
-    return runs.groupBy("doc_id", "run").agg(
-        F.min("firsts").alias("first_word"), F.max("ends").alias("end_word"), F.min("first_doc_id").alias("first_doc_id")) \
-        .where(F.col("end_word") - F.col("first_word") >= least_words).drop("run")
+    rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text")).dropna() \
+        .select(F.xxhash64("doc_id", "text").alias("row_id"), "doc_id", "text")
+    seeded = materialize(rows.mapInArrow(_seeds(least_words), "row_id bigint, doc_id bigint, seeds array<bigint>"), "seeds")
+    single = seeded.select("row_id", "doc_id", F.explode("seeds").alias("seed"))
+    common = single.groupBy("seed").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("seed")
+    hit = single.join(common, "seed").groupBy("row_id").agg(F.collect_set("seed").alias("seeds"))
+    seen = materialize(
+        rows.join(hit, "row_id").dropDuplicates(["row_id"]).mapInArrow(
+            _windows(least_words), "row_id bigint, doc_id bigint, text string, digests array<bigint>, firsts array<int>")
+        .where(F.size("digests") > 0), "windows")
+    windows = seen.select("row_id", "doc_id", F.inline(F.arrays_zip("digests", "firsts")))
+    holder = F.struct("doc_id", "row_id", "firsts")
+    holders = windows.groupBy("digests").agg(F.min(holder).alias("low"), F.max(holder).alias("high")).where("low.doc_id < high.doc_id")
+    other = F.when(F.col("low.doc_id") < F.col("doc_id"), F.col("low")).otherwise(F.col("high"))
+    pairs = materialize(
+        windows.join(holders, "digests").withColumn("other", other)
+        .groupBy("row_id", "doc_id", F.col("other.row_id").alias("other_row_id"), F.col("other.doc_id").alias("other_doc_id"))
+        .agg(F.collect_set(F.col("other.firsts") - F.col("firsts")).alias("shifts")), "pairs")
+    texts = seen.select("row_id", "text")
+    runs = materialize(
+        pairs.join(texts, "row_id").join(texts.select(F.col("row_id").alias("other_row_id"), F.col("text").alias("other_text")), "other_row_id")
+        .mapInArrow(_common_runs(least_words), "row_id bigint, doc_id bigint, other_doc_id bigint, first_word int, end_word int"), "runs")
+    before = Window.partitionBy("row_id").orderBy("first_word", F.desc("end_word"), "other_doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    return runs.withColumn("reached", F.max("end_word").over(before)).where("reached is null or reached < end_word") \
+        .select("doc_id", "first_word", "end_word", F.least("doc_id", "other_doc_id").alias("first_doc_id")).distinct()
 
 
 def repeated_passages_of_documents(spark, folder: str) -> DataFrame:

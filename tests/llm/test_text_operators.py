@@ -162,6 +162,31 @@ def test_repeated_passages_are_found_and_clean_texts_left_alone(spark):
     assert all(55 <= r["first_word"] and r["end_word"] <= 145 and r["first_doc_id"] == r["doc_id"] // 2 * 2 for r in found)
 
 
+def test_phrases_close_together_are_no_passage(spark):
+    """Common phrases with other words between them, each phrase in several documents."""
+    phrases = [passage(f"phrase{i}", 12) for i in range(6)]
+    texts = [" ".join(w for k in range(6) for w in phrases[(i * k + k) % 6] + passage(f"own{i}-{k}", 5)) for i in range(40)]
+    assert repeated_passages.repeated_passages(table(spark, texts)).count() == 0
+
+
+def test_every_repeated_window_lies_in_a_passage_that_one_document_holds(spark):
+    rng = random.Random(8)
+    texts = [passage("origin", 150)]
+    for _ in range(40):  # edited copies, and parts of them between other words
+        own = list(rng.choice(texts))
+        own[rng.randrange(len(own))] = rng.choice(VOCABULARY)
+        start = rng.randrange(60)
+        texts.append(passage(rng.random(), 10) + own[start:start + rng.randint(19, 90)] + passage(rng.random(), 10))
+    windows = [{tuple(t[k:k + 20]) for k in range(len(t) - 19)} for t in texts]
+    covered = set()
+    for r in repeated_passages.repeated_passages(table(spark, [" ".join(t) for t in texts])).collect():
+        own = " ".join(texts[r["doc_id"]][r["first_word"]:r["end_word"]])
+        assert any(f" {own} " in f" {' '.join(t)} " for i, t in enumerate(texts) if i != r["doc_id"])
+        covered |= {(r["doc_id"], k) for k in range(r["first_word"], r["end_word"] - 19)}
+    assert covered == {(i, k) for i, t in enumerate(texts) for k in range(len(t) - 19)
+                       if any(tuple(t[k:k + 20]) in w for j, w in enumerate(windows) if j != i)}
+
+
 @pytest.fixture(scope="module")
 def profiles(spark):
     rng = random.Random(1)
