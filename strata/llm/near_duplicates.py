@@ -12,12 +12,14 @@ within each node, for links between texts that are still in different groups, so
 join two groups is lost.  It doesn't compare all of them: two similar texts, of which one isn't similar
 to the centre, must differ from the centre in common shingles, so only texts with enough such shingles
 meet.
+
+That settles the groups.  The links of each text are then counted among all texts of its group, in
+blocks that give only their counts, so the pairs are never written.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,8 @@ THRESHOLD = 0.8
 TREES = 16
 LONGEST_PREFIX = 8
 TARGET_RECALL = 0.995
+BLOCK_TEXTS = 128
+BLOCK_GRAMS = 100_000
 
 
 def prefix_lengths(threshold: float = THRESHOLD, trees: int = TREES, longest: int = LONGEST_PREFIX,
@@ -164,17 +168,69 @@ def _across_groups(members: DataFrame, texts: DataFrame, ngram: int, threshold:
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
+def _block_links(ngram: int, threshold: float):
+    """Arrow function: two blocks of texts (or one, if ``low`` is ``high``) to (text_id, links): how
+    many texts of the other block, or of its own, each text is similar to."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, counts = [np.empty(0, dtype=np.int64)], [np.empty(0, dtype=np.int64)]
+            for low, high, members in zip(batch.column("low").to_pylist(), batch.column("high").to_pylist(),
+                                          batch.column("members"), strict=True):
+                members = members.values
+                order = np.argsort(members.field("block").to_numpy(), kind="stable")
+                members = members.take(pa.array(order))
+                first = int((members.field("block").to_numpy() == low).sum())
+                sets = _shingle_sets(members.field("text"), ngram)
+                sizes = np.array([len(s) for s in sets])
+                splits = np.concatenate([[0], np.cumsum(sizes)])
+                known, codes = np.unique(np.concatenate(sets), return_inverse=True)
+                own, links = np.zeros(len(known), dtype=np.int64), np.zeros(len(sets), dtype=np.int64)
+                for i in range(first):
+                    start = i + 1 if low == high else first
+                    if start == len(sets):
+                        break
+                    mine = codes[splits[i]:splits[i + 1]]
+                    own[mine] = 1
+                    common = np.add.reduceat(own[codes[splits[start]:]], splits[start:-1] - splits[start])
+                    own[mine] = 0
+                    alike = common >= threshold * (sizes[i] + sizes[start:] - common)
+                    links[i] += alike.sum()
+                    links[start:] += alike
+                ids.append(members.field("text_id").to_numpy())
+                counts.append(links)
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(ids)), pa.array(np.concatenate(counts))], names=["text_id", "links"])
+    return run
+
+
+def _links_within(groups: DataFrame, sizes: DataFrame, texts: DataFrame, ngram: int, threshold: float) -> DataFrame:
+    """(text_id, links): how many other texts of its group each text is similar to.  ``groups`` has
+    (text_id, component), and ``sizes`` has (text_id, grams).  The work grows with the square of a
+    group's distinct texts, as the number of links does, and is dealt out by pairs of blocks."""
+    sized = groups.join(sizes, "text_id")
+    blocks = sized.groupBy("component").agg(
+        F.count("*").alias("texts"),
+        F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("grams") / BLOCK_GRAMS)).cast("int").alias("blocks"))
+    placed = groups.join(blocks, "component")
+    pairs = placed.where("texts = 2").select("text_id", F.lit(1).cast("bigint").alias("links"))
+    dealt = (placed.where("texts > 2").withColumn("block", F.pmod(F.xxhash64("text_id", F.lit(1)), "blocks").cast("int"))
+             .join(texts, "text_id").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .groupBy("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+             .agg(F.collect_list(F.struct("block", "text_id", "text")).alias("members")))
+    counted = dealt.select("low", "high", "members").mapInArrow(_block_links(ngram, threshold), "text_id bigint, links bigint")
+    return pairs.union(counted.groupBy("text_id").agg(F.sum("links").alias("links")))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", ngram: int = NGRAM,
                     threshold: float = THRESHOLD, trees: int = TREES, longest: int = LONGEST_PREFIX,
-                    target_recall: float = TARGET_RECALL) -> DataFrame:
+                    target_recall: float = TARGET_RECALL, count_links: bool = True) -> DataFrame:
     """Groups of texts linked by a Jaccard similarity of at least ``threshold`` between their sets
     of ``ngram``-word shingles.  Returns one row per input row:
 
     * ``id_col`` as given, and ``text_id``, a 64-bit hash equal for equal texts (null for null);
     * ``group_id``: the smallest text hash in the group (null for a text without words);
     * ``class_id``: the smallest id in the group (null if all its ids are null);
-    * ``links``: distinct other texts that this text was verified to be linked with.  Within a
-      large group these links span the group; they aren't all of its pairs.
+    * ``links``: the number of distinct other texts in the group that reach the threshold with this
+      one (left out without ``count_links``, which saves comparing all texts of a group).
 
     Texts with fewer words than ``ngram`` have one shingle of all their words.  Equal texts always
     share a class.  A text that is null or has no word has no shingle, so it is linked with
@@ -226,28 +282,28 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = materialize(links.union(more), "all-links")
     groups = connected_components(links)
 
-    counted = reduce(DataFrame.union, [links.select(F.col(x).alias("text_id")) for x in "ab"]) \
-        .groupBy("text_id").agg(F.count("*").alias("links"))
     worded = signed.select("text_id").distinct().withColumn("has_words", F.lit(True))
     members = (one_id.join(worded, "text_id", "left").join(groups.withColumnRenamed("node", "text_id"), "text_id", "left")
-               .join(counted, "text_id", "left")
                .withColumn("component", F.coalesce("component", "text_id")))
     members = materialize(members, "members")
     class_ids = members.groupBy("component").agg(F.min("id").alias("class_id"))
     texts_to_class = members.join(class_ids, "component").select(
-        "text_id", "class_id", "has_words", F.when(F.col("has_words"), F.col("component")).alias("group_id"),
-        F.coalesce("links", F.lit(0)).alias("links"))
+        "text_id", "class_id", "has_words", F.when(F.col("has_words"), F.col("component")).alias("group_id"))
+    if count_links:
+        sizes = shared.groupBy("text_id").agg(F.first("grams").alias("grams"))
+        counted = materialize(_links_within(groups.withColumnRenamed("node", "text_id"), sizes, texts, ngram, threshold), "link-counts")
+        texts_to_class = texts_to_class.join(counted, "text_id", "left")
     return rows.select("id", "text_id").join(texts_to_class, "text_id", "left").select(
         F.col("id").alias(id_col), "text_id", "group_id",
         F.when(F.col("has_words"), F.col("class_id")).otherwise(F.col("id")).alias("class_id"),
-        F.coalesce("links", F.lit(0)).alias("links"))
+        *[F.coalesce("links", F.lit(0)).alias("links")] * count_links)
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:
     """``docs`` with one row of each near-duplicate group, the one with the smallest id (then the
     smallest text hash); of that row's exact repeats one stays.  Rows whose text is null or has no
     word all stay.  The columns are those of ``docs``."""
-    found = near_duplicates(docs, id_col, text_col, **settings).where("group_id is not null") \
+    found = near_duplicates(docs, id_col, text_col, count_links=False, **settings).where("group_id is not null") \
         .select(F.col(id_col).alias("__id"), F.col("text_id").alias("__text_id"), F.col("group_id").alias("__group_id"))
     several = found.groupBy("__group_id").agg(
         F.count("*").alias("__rows"), F.min(F.struct("__id", "__text_id")).alias("__kept")).where("__rows > 1")

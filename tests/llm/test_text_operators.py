@@ -100,6 +100,23 @@ def test_links_between_copies_that_differ_from_their_original(spark):
 
 
 
+def test_links_count_every_similar_text(spark, monkeypatch):
+    """Edited copies of a few texts, also with groups of several blocks."""
+    texts = []
+    for group, copies in enumerate((2, 3, 40)):
+        for copy in range(copies):
+            own = passage(f"links{group}", 120)
+            for at in random.Random(copy).sample(range(120), copy % 4):
+                own[at] = f"edit{copy}"
+            texts.append(own)
+    sets = [frozenset(tuple(t[k:k + 5]) for k in range(len(t) - 4)) for t in texts]
+    wanted = {i: len({b for b in sets if b != a and len(a & b) >= 0.8 * len(a | b)}) for i, a in enumerate(sets)}
+    docs = table(spark, [" ".join(t) for t in texts])
+    for size in (near_duplicates.BLOCK_TEXTS, 7):
+        monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", size)
+        assert {r["doc_id"]: r["links"] for r in near_duplicates.near_duplicates(docs).collect()} == wanted
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicates.near_duplicates(table(spark, ["a"]).limit(0)).count() == 0
 
