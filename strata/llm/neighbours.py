@@ -105,14 +105,41 @@ def usable(vector: Column) -> Column:
     return F.coalesce(vector.isNotNull() & (F.size(vector) > 0) & finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def _search(asking: DataFrame, coded: DataFrame, radii: list[int], k: int) -> DataFrame:
+    """The best ``k`` vectors of every bucket that a query of ``asking`` meets, if each substring is
+    probed up to its radius; one of -1 leaves the substring out."""
+    width = BITS // PARTS
+    flips = [sorted(sum(1 << bit for bit in bits) for n in range(reach + 1) for bits in combinations(range(width), n))
+             for reach in radii]
+    probes = asking.select("query_id", "vector", F.posexplode("values").alias("part", "value")).select(
+        "query_id", "vector", "part", "value",
+        F.explode(F.element_at(F.array(*[F.array(*map(F.lit, f)).cast("array<int>") for f in flips]), F.col("part") + 1)).alias("flip")) \
+        .withColumn("value", F.col("value").bitwiseXOR(F.col("flip"))).drop("flip")
+    indexed = coded.select("vec_id", "vector", F.posexplode("values").alias("part", "value"))
+    # At most PARTS * 2 ** width buckets: how many pieces each is split into.
+    pieces = materialize(
+        indexed.groupBy("part", "value").count().select("part", "value", F.ceil(F.col("count") / BUCKET_ROWS).cast("int").alias("pieces"))
+        .join(probes.groupBy("part", "value").agg(F.ceil(F.count("*") / QUERY_ROWS).cast("int").alias("asked")), ["part", "value"]),
+        "buckets")
+    left = probes.join(F.broadcast(pieces), ["part", "value"]).withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))) \
+        .withColumn("batch", F.pmod(F.xxhash64("query_id"), "asked"))
+    right = indexed.join(F.broadcast(pieces), ["part", "value"]).withColumn("batch", F.explode(F.sequence(F.lit(0), F.col("asked") - 1))) \
+        .withColumn("piece", F.pmod(F.xxhash64("vec_id"), "pieces"))
+    key = ["part", "value", "piece", "batch"]
+    left, right = (side.select(*[F.col(c).alias(c) for c in (owner, "vector")], *[F.col(c).cast("int").alias(c) for c in key])
+                   for side, owner in ((left, "query_id"), (right, "vec_id")))  # new columns, as both stem from one table
+    return left.groupBy(*key).cogroup(right.groupBy(*key)).applyInPandas(_nearest(k), FOUND).distinct()
+
+
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str = "vec_id",
                        vector_col: str = "embedding", radius: int = RADIUS) -> DataFrame:
-    """For each row of ``vectors`` where ``is_query`` holds, the ``k`` nearest other rows found:
-    ``query_id``, ``rank`` (from 1), ``vec_id`` and ``distance`` (Euclidean, double precision).
+    """For each row of ``vectors`` where ``is_query`` holds, the ``k`` nearest other rows found, or
+    all if there are fewer: ``query_id``, ``rank`` (from 1), ``vec_id`` and ``distance`` (Euclidean, double precision).
     Ties go to the smaller id.
 
     Every row within Hamming distance ``radius`` of the query's code is compared exactly, and so is
-    whatever else shares its buckets.  Buckets of more than ``BUCKET_ROWS`` rows are split, and each
+    whatever else shares its buckets; if those are fewer than ``k``, the search widens up to all
+    rows.  Buckets of more than ``BUCKET_ROWS`` rows are split, and each
     piece gives its own best ``k``, so no row is skipped.  Vectors that are null, zero, of another
     length than most or have a null or non-finite component take no part.  Repeated rows of one id
     count once if their vectors are equal.  With nothing to compare the result is empty.
@@ -127,27 +154,15 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, id_col
     mean, projection = learn_rotation(sample.flatten().to_numpy().reshape(len(sample), common["size"]))
     coded = materialize(rows.withColumn("values", _part_values(F.col("vector"), mean, projection, PARTS)), "codes")
 
-    width = BITS // PARTS
-    flips = [sorted(sum(1 << bit for bit in bits) for n in range(reach + 1) for bits in combinations(range(width), n))
-             for reach in part_radii(radius)]
-    probes = coded.where("asks").select("vec_id", "vector", F.posexplode("values").alias("part", "value")).select(
-        F.col("vec_id").alias("query_id"), "vector", "part", "value",
-        F.explode(F.element_at(F.array(*[F.array(*map(F.lit, f)) for f in flips]), F.col("part") + 1)).alias("flip")) \
-        .withColumn("value", F.col("value").bitwiseXOR(F.col("flip"))).drop("flip")
-    indexed = coded.select("vec_id", "vector", F.posexplode("values").alias("part", "value"))
-    # At most PARTS * 2 ** width buckets: how many pieces each is split into.
-    pieces = materialize(
-        indexed.groupBy("part", "value").count().select("part", "value", F.ceil(F.col("count") / BUCKET_ROWS).cast("int").alias("pieces"))
-        .join(probes.groupBy("part", "value").agg(F.ceil(F.count("*") / QUERY_ROWS).cast("int").alias("asked")), ["part", "value"]),
-        "buckets")
-    left = probes.join(F.broadcast(pieces), ["part", "value"]).withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))) \
-        .withColumn("batch", F.pmod(F.xxhash64("query_id"), "asked"))
-    right = indexed.join(F.broadcast(pieces), ["part", "value"]).withColumn("batch", F.explode(F.sequence(F.lit(0), F.col("asked") - 1))) \
-        .withColumn("piece", F.pmod(F.xxhash64("vec_id"), "pieces"))
-    key = ["part", "value", "piece", "batch"]
-    left, right = (side.select(*[F.col(c).alias(c) for c in (owner, "vector")], *[F.col(c).cast("int").alias(c) for c in key])
-                   for side, owner in ((left, "query_id"), (right, "vec_id")))  # new columns, as both stem from one table
-    found = left.groupBy(*key).cogroup(right.groupBy(*key)).applyInPandas(_nearest(k), FOUND).distinct()
+    asking = coded.where("asks").select(F.col("vec_id").alias("query_id"), "vector", "values")
+    found = materialize(_search(asking, coded, part_radii(radius), k), "neighbours")
+    # Queries that met too few vectors look farther, at last at every vector: all values of one substring.
+    for reach in (part_radii(min(radius + PARTS, BITS)), [BITS // PARTS] + [-1] * (PARTS - 1)):
+        enough = found.groupBy("query_id").count().where(F.col("count") >= k).select("query_id")
+        short = materialize(asking.join(enough, "query_id", "left_anti"), "short-queries")
+        if short.isEmpty():
+            break
+        found = materialize(found.union(_search(short, coded, reach, k)).distinct(), "neighbours")
     best = Window.partitionBy("query_id").orderBy("distance", "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k) \
         .select("query_id", "rank", "vec_id", "distance")

@@ -78,6 +78,18 @@ def test_audit_finds_exactly_the_damage(spark):
     assert fixity.audit(records.limit(0), records.limit(0)).count() == 0
 
 
+def test_every_query_gets_all_its_neighbours(spark):
+    """Few vectors, and two opposite groups of which one is smaller than the number wanted."""
+    rng = np.random.default_rng(3)
+    centre = rng.normal(size=32)
+    for sizes in ((1, 1), (7, 5), (3, 60)):
+        points = [sign * centre + 0.01 * rng.normal(size=32) for sign, n in zip((1, -1), sizes) for _ in range(n)]
+        vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id bigint, embedding array<double>")
+        found = neighbours.nearest_neighbours(vectors, F.col("vec_id") == 0).orderBy("rank").collect()
+        wanted = sorted(range(1, len(points)), key=lambda i: math.dist(points[i], points[0]))[:10]
+        assert [r["vec_id"] for r in found] == wanted
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(600, 32))
