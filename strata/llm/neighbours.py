@@ -149,7 +149,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, id_col
     common = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
     if common is None:
         return vectors.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, distance double")
-    rows = rows.where(F.size("vector") == common["size"])
+    rows = rows.where(F.size("vector") == common["size"]).groupBy("vec_id", "vector").agg(F.max("asks").alias("asks"))
     sample = rows.select("vector").orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toArrow().column("vector").combine_chunks()
     mean, projection = learn_rotation(sample.flatten().to_numpy().reshape(len(sample), common["size"]))
     coded = materialize(rows.withColumn("values", _part_values(F.col("vector"), mean, projection, PARTS)), "codes")

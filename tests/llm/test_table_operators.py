@@ -90,6 +90,16 @@ def test_every_query_gets_all_its_neighbours(spark):
         assert [r["vec_id"] for r in found] == wanted
 
 
+def test_repeated_vectors_take_one_place(spark):
+    rng = np.random.default_rng(2)
+    base = rng.normal(size=32)
+    rows = [(i, ((base if i < 12 else -base) + 0.01 * rng.normal(size=32)).tolist()) for i in range(50)]
+    vectors = spark.createDataFrame(rows + rows[1:2] * 20 + rows, "vec_id bigint, embedding array<double>")
+    found = neighbours.nearest_neighbours(vectors, F.col("vec_id") == 0).collect()
+    distance = {i: math.dist(v, rows[0][1]) for i, v in rows[1:]}
+    assert [r["vec_id"] for r in sorted(found, key=lambda r: r["rank"])] == sorted(distance, key=distance.get)[:10]
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(600, 32))
