@@ -24,6 +24,7 @@ RARE = 1e-8
 LEAST_SEEDS = 0.25
 MIN_SHARE = 0.5
 MIN_WORDS = 25
+LEAST_WORDS = 8
 BLOCK_ITEMS = 20_000
 LEAKS = "array<struct<item_id:bigint,score:double,words:int,first_word:int,last_word:int>>"
 
@@ -64,7 +65,8 @@ def benchmark_items(docs: DataFrame, benchmark: DataFrame, text_col: str = "text
     its seeds.  Items of the same text count as one, with the smallest id; items without a word
     are left out.  A seed's words together are expected less often than ``RARE`` per word of the
     corpus; at least the rarest quarter of an item's trigrams are seeds.  An item shorter than a
-    trigram is one seed as a whole."""
+    trigram is one seed as a whole.  If all words of an item together aren't rare, documents hold them
+    by chance; such an item can't be told from ordinary text and has no seeds."""
     texts = benchmark.where("text is not null").groupBy("text").agg(F.min("item_id").alias("item_id"))
     blocks = max(1, -(-texts.count() // BLOCK_ITEMS))
     for block in range(blocks):
@@ -88,12 +90,16 @@ def benchmark_items(docs: DataFrame, benchmark: DataFrame, text_col: str = "text
             size = min(SEED_WORDS, len(own))
             grams = ngrams(own, size)
             rate = np.log(share[np.searchsorted(known, own)])
+            if rate.sum() > np.log(RARE):
+                continue
             rate = sum(rate[k:k + len(grams)] for k in range(size))
             least = np.sort(rate)[int(np.ceil(LEAST_SEEDS * len(rate))) - 1]
             picked = np.flatnonzero(rate <= max(least, np.log(RARE)))
             seeds.append(grams[picked])
             seed_item.append(np.full(len(picked), item))
             seed_place.append(picked)
+        if not seeds:
+            continue
         seeds = np.concatenate(seeds)
         order = np.argsort(seeds, kind="stable")
         yield Items(np.array(ids), words, seeds[order], np.concatenate(seed_item)[order], np.concatenate(seed_place)[order])
@@ -149,9 +155,10 @@ def leaks(text: Column, items: Items) -> Column:
     item's ``words``, and the text's first and last word of the best passage.
 
     An item counts as found if the score is at least ``MIN_SHARE`` of its words, or ``MIN_WORDS``
-    words of a longer one.  Null or empty texts hold none."""
+    words of a longer one, and at least ``LEAST_WORDS``, or all words of an item that has fewer.  Null or empty texts hold none."""
     likely = np.zeros((SEED_WORDS + 1, 1 << 16), dtype=bool)
     lengths = np.array([len(w) for w in items.words])
+    needed = np.maximum(np.minimum(MIN_SHARE * lengths, MIN_WORDS), np.minimum(lengths, LEAST_WORDS))
     for size in range(1, SEED_WORDS + 1):
         of_size = np.minimum(lengths, SEED_WORDS)[items.seed_item] == size
         likely[size][items.seeds[of_size] >> np.uint64(48)] = True
@@ -169,7 +176,7 @@ def leaks(text: Column, items: Items) -> Column:
                 hashes = words.hashes[words.splits[i]:words.splits[i + 1]]
                 for item, start, end in _seeded(hashes, items, likely) if i in maybe else ():
                     score, first, last = align(items.words[item], hashes[start:end])
-                    if score >= min(MIN_SHARE * lengths[item], MIN_WORDS) and score > found.get(item, (0,))[0]:
+                    if score >= needed[item] and score > found.get(item, (0,))[0]:
                         found[item] = score, start + first, start + last - 1
                 out.append([{"item_id": items.ids[item], "score": score / lengths[item], "words": lengths[item],
                              "first_word": first, "last_word": last} for item, (score, first, last) in found.items()])

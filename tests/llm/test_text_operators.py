@@ -171,6 +171,15 @@ def test_exact_and_edited_leaks_are_found(spark):
     assert decontamination.drop_contaminated(docs, benchmark.limit(0)).count() == 28
 
 
+def test_short_items_need_all_their_words(spark):
+    short = passage("short", 6)
+    benchmark = spark.createDataFrame([(0, " ".join(short)), (1, VOCABULARY[0])], "item_id bigint, text string")
+    texts = [" ".join(passage(60 + i, 50) + own + passage(70 + i, 50)) for i, own in enumerate((short, short[:3], short[2:], VOCABULARY[:1]))]
+    kept = decontamination.drop_contaminated(table(spark, texts), benchmark)
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 2, 3]
+    assert decontamination.drop_contaminated(table(spark, texts), benchmark.where("item_id = 1")).count() == 4
+
+
 def test_repeated_passages_are_found_and_clean_texts_left_alone(spark):
     texts = [" ".join(passage(f"start{i}", 60) + passage(f"shared{i // 2}", 80) + passage(f"end{i}", 40)) for i in range(100)]
     texts += [" ".join(passage(1000 + i, 150)) for i in range(50)] + ODD
