@@ -11,24 +11,28 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from strata.config import TableConfig, load_table_config
 from strata.operators import quality
 from strata.operators.cleaning import add_lineage_columns
 from strata.plans import detail, lake, reports, sales
-from strata.sources.delimited import read_by_header
-from strata.sources.layers import (existing_layer, export_csv, publish_version, published_tables, read_csv_export,
-                                  read_layer, register_table, write_layer)
+from strata.sources.delimited import list_landed_files, read_by_header, text_schema
+from strata.sources.layers import (export_csv, publish_version, published_tables, read_csv_export, read_layer,
+                                   read_published, register_published, write_layer)
+from strata.sources.loads import add_load, loads, read_loads, taken_keys
 
 LOG = logging.getLogger("strata.jobs")
 
+#: Silver's table under ``Layout.silver``.
+SILVER = "sales"
+
 RUN_LOG_SCHEMA = ("run_id bigint, table_name string, layer string, processing_status string, "
                   "last_processed string, record_count bigint, error_message string, job_name string")
 
@@ -47,6 +51,14 @@ class Layout:
     def silver(self) -> str:
         return f"{self.root}/silver/sales"
 
+    @property
+    def silver_loads(self) -> str:
+        return f"{self.root}/silver/sales_loads"
+
+    @property
+    def quarantine(self) -> str:
+        return f"{self.root}/quarantine/sales"
+
     @property
     def silver_channel(self) -> str:
         return f"{self.root}/silver/channel"
@@ -94,31 +106,53 @@ def _now(now: dt.datetime | None) -> dt.datetime:
     return now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
+def not_taken(spark: SparkSession, files: DataFrame, bronze_path: str) -> DataFrame:
+    """The landed files whose lines bronze doesn't hold yet, by the object key in ``source_file``."""
+    taken = taken_keys(spark, bronze_path)
+    return files if taken is None else files.join(taken.select(F.col("key").alias(sales.FILE_KEY)), sales.FILE_KEY, "left_anti")
+
+
 def land_to_bronze(spark: SparkSession, landed: DataFrame, bronze_path: str,
                    run_log: RunLog | None = None, now: dt.datetime | None = None,
-                   job_name: str = "land_to_bronze") -> DataFrame:
-    """Append the lines of files that bronze doesn't hold yet, values unchanged; landed files stay
+                   job_name: str = "land_to_bronze", label: str | None = None) -> DataFrame:
+    """Append the lines of files that bronze hasn't taken yet, values unchanged; landed files stay
     in place, and a repeated run adds nothing.  Returns all of bronze.
 
-    The row count is observed during the write instead of by a second scan.
+    Lines and the record of their files become visible together, so a run that dies is simply repeated.
+    Columns that bronze doesn't have yet are added to it.
     """
-    obs = Observation("bronze")
-    rows = landed.select(*sales.RAW_COLUMNS, sales.FILE_KEY)
-    held = existing_layer(spark, bronze_path)
-    if held is not None:
-        rows = rows.join(held.select(sales.FILE_KEY).distinct(), sales.FILE_KEY, "left_anti").select(rows.columns)
-    rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").option("compression", "snappy").parquet(bronze_path)
+    files, rows = not_taken(spark, landed.select(sales.FILE_KEY).distinct(), bronze_path), 0
+    first = loads(spark, bronze_path) is None
+    if first or not files.isEmpty():
+        lines = landed if first else landed.join(files, sales.FILE_KEY, "left_semi")
+        others = [c for c in landed.columns if c not in (*sales.RAW_COLUMNS, sales.FILE_KEY)]
+        rows = add_load(spark, bronze_path, lines.select(*sales.RAW_COLUMNS, *others, sales.FILE_KEY), files, label=label)
     if run_log is not None:
-        run_log.record(sales.SALES_TABLE, "bronze", "completed", obs.get["rows"], job_name, _now(now))
-    return spark.read.parquet(bronze_path)
+        run_log.record(sales.SALES_TABLE, "bronze", "completed", rows, job_name, _now(now))
+    return read_loads(spark, bronze_path)
+
+
+def load_files(spark: SparkSession, landing_root: str, files: list[Row], bronze_path: str, sep: str = "\t") -> int:
+    """Append the lines of the given files (``source_file``, ``path``) to bronze as one load, their columns
+    matched by header; returns the number of lines."""
+    lines = read_by_header(spark, landing_root, sales.RAW_COLUMNS, sep, sales.FILE_KEY, [f["path"] for f in files])
+    return add_load(spark, bronze_path, lines, spark.createDataFrame([(f[sales.FILE_KEY],) for f in files], "key string"))
 
 
 def land_files_to_bronze(spark: SparkSession, landing_root: str, bronze_path: str, sep: str = "\t",
-                         **kwargs) -> DataFrame:
-    """Read every landed file under ``landing_root`` (columns matched by header name) and
-    append its lines to bronze."""
-    landed = read_by_header(spark, landing_root, sales.RAW_COLUMNS, sep, sales.FILE_KEY)
-    return land_to_bronze(spark, landed, bronze_path, **kwargs)
+                         files_per_load: int = 10_000, run_log: RunLog | None = None, now: dt.datetime | None = None,
+                         job_name: str = "land_files_to_bronze") -> DataFrame:
+    """Append the lines of all files under ``landing_root`` that bronze hasn't taken yet, in loads of so many
+    files.  Files taken before are listed, but not opened.  Returns all of bronze."""
+    listed, rows = list_landed_files(spark, landing_root, sales.FILE_KEY), 0
+    while files := not_taken(spark, listed, bronze_path).select(sales.FILE_KEY, "path").orderBy("path").limit(files_per_load).collect():
+        rows += load_files(spark, landing_root, files, bronze_path, sep)
+    if loads(spark, bronze_path) is None:
+        add_load(spark, bronze_path, spark.createDataFrame([], text_schema([*sales.RAW_COLUMNS, sales.FILE_KEY])),
+                 spark.createDataFrame([], "key string"))
+    if run_log is not None:
+        run_log.record(sales.SALES_TABLE, "bronze", "completed", rows, job_name, _now(now))
+    return read_loads(spark, bronze_path)
 
 
 @dataclass
@@ -149,6 +183,15 @@ def _failures_logged(log: RunLog, table_name: str, layer: str, job_name: str, st
         raise
 
 
+def publish_silver(spark: SparkSession, rows: DataFrame, layout: Layout, table_name: str, partition_keys: Sequence[str]) -> int:
+    """Write silver as a new version, which takes the place of the last one once it is complete, and make it
+    known to SQL; returns its number of rows."""
+    written = Observation("silver")
+    publish_version(spark, layout.silver, {SILVER: rows.observe(written, F.count(F.lit(1)).alias("rows"))}, partition_keys=partition_keys)
+    register_published(spark, layout.silver_db, layout.silver, {f"{table_name}_silver": SILVER})
+    return written.get["rows"]
+
+
 def _run_silver(spark: SparkSession, bronze: DataFrame, channels: DataFrame, configs: DataFrame, rules: DataFrame,
                 layout: Layout, table_name: str, now: dt.datetime | None, job_name: str, ruleset: str) -> LayerRun:
     cfg: TableConfig = load_table_config(configs, table_name)
@@ -163,13 +206,11 @@ def _run_silver(spark: SparkSession, bronze: DataFrame, channels: DataFrame, con
                 gives_cached = True
                 log.record(table_name, "silver", "failed", 0, job_name, stamp, "silver quality gate failed: " + "; ".join(failed))
                 return LayerRun(out, 0, failed)
-            obs = Observation("silver")
-            write_layer(out.observe(obs, F.count(F.lit(1)).alias("rows")), layout.silver, cfg.partition_keys, mode="overwrite")
-            register_table(spark, layout.silver_db, f"{table_name}_silver", layout.silver, cfg.partition_keys)
-            log.record(table_name, "silver", "completed", obs.get["rows"], job_name, stamp)
-            gives_cached = not obs.get["rows"]
-            rows = out if gives_cached else read_layer(spark, layout.silver)
-            return LayerRun(rows.select(*out.columns), obs.get["rows"], [])
+            written = publish_silver(spark, out, layout, table_name, cfg.partition_keys)
+            log.record(table_name, "silver", "completed", written, job_name, stamp)
+            gives_cached = not written
+            rows = out if gives_cached else read_published(spark, layout.silver, SILVER)
+            return LayerRun(rows.select(*out.columns), written, [])
     finally:
         if not gives_cached:
             enriched.unpersist()
@@ -200,11 +241,8 @@ def _run_gold(spark: SparkSession, silver: DataFrame, rules: DataFrame, layout:
         if failed:
             log.record(table_name, "gold", "failed", 0, job_name, stamp, "gold quality gate failed: " + "; ".join(failed))
             return LayerRun(fact, 0, failed)
-        version = publish_version(spark, layout.gold, star.tables())
-        # The commit record is what makes the version current; the catalog entries are
-        # repointed afterwards for SQL users.
-        for name in star.tables():
-            register_table(spark, layout.gold_db, name, f"{layout.gold}/v={version}/{name}")
+        publish_version(spark, layout.gold, star.tables())
+        register_published(spark, layout.gold_db, layout.gold, {name: name for name in star.tables()})
         published = published_tables(spark, layout.gold)["fact_sales"]
         written = published.count()
         log.record(table_name, "gold", "completed", written, job_name, stamp)
@@ -230,8 +268,8 @@ def publish_monthly_mart(spark: SparkSession, silver: DataFrame, layout: Layout,
     register it as a gold table.  Returns the mart as published."""
     log, stamp = RunLog(spark, layout.run_log), _now(now)
     with _failures_logged(log, "monthly_sales_mart", "gold", job_name, stamp):
-        version = publish_version(spark, layout.mart, {"monthly_sales_mart": reports.monthly_sales_mart(silver)})
-        register_table(spark, layout.gold_db, "monthly_sales_mart", f"{layout.mart}/v={version}/monthly_sales_mart")
+        publish_version(spark, layout.mart, {"monthly_sales_mart": reports.monthly_sales_mart(silver)})
+        register_published(spark, layout.gold_db, layout.mart, {"monthly_sales_mart": "monthly_sales_mart"})
         mart = published_tables(spark, layout.mart)["monthly_sales_mart"]
         log.record("monthly_sales_mart", "gold", "completed", mart.count(), job_name, stamp)
         return mart
@@ -268,7 +306,7 @@ def medallion_end_to_end(spark: SparkSession, landed: DataFrame, channels: DataF
     status: list[tuple] = []
 
     bronze = land_to_bronze(spark, landed, layout.bronze)
-    bronze_rows = bronze.count()
+    bronze_rows = loads(spark, layout.bronze).agg(F.sum("rows")).first()[0]
     results = quality.evaluate(bronze, quality.rules_from_table(rules, "bronze_structure"), "bronze_structure")
     failed = results.filter(~F.col("passed")).count()
     log.record(sales.SALES_TABLE, "bronze", "completed" if failed == 0 else "failed",

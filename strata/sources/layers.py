@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def read_layer(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame:
@@ -22,16 +23,20 @@ def read_layer(spark: SparkSession, path: str, merge_schema: bool = False) -> Da
 def existing_layer(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet layer at ``path``, or None if nothing has been written there yet.  Any other
     error is raised."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        return None
     try:
         return spark.read.parquet(path)
     except AnalysisException as exc:
-        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+        if exc.getCondition() == "UNABLE_TO_INFER_SCHEMA":  # the folder has no finished file yet
             return None
         raise
 
 
-def write_layer(df: DataFrame, path: str, partition_keys: Sequence[str] = (), mode: str = "append") -> None:
-    """Write Snappy Parquet, partitioned by ``partition_keys``.
+def write_layer(df: DataFrame, path: str, partition_keys: Sequence[str] = (), mode: str = "append",
+                fmt: str = "parquet") -> None:
+    """Write Snappy Parquet (or another format), partitioned by ``partition_keys``.
 
     Rows are first clustered by the partition keys, so each task writes few folders and files stay
     large.  The hint lets adaptive execution split a key with very many rows over several tasks.
@@ -41,43 +46,50 @@ def write_layer(df: DataFrame, path: str, partition_keys: Sequence[str] = (), mo
     writer = writer_df.write.mode(mode).option("compression", "snappy")
     if keys:
         writer = writer.partitionBy(*keys)
-    writer.parquet(path)
+    writer.format(fmt).save(path)
 
 
-def register_table(spark: SparkSession, database: str, name: str, path: str,
-                   partition_keys: Sequence[str] = ()) -> str:
-    """Create or replace the catalog table over Parquet files at ``path``; returns its name.
+def register_table(spark: SparkSession, database: str, name: str, path: str) -> str:
+    """Make the Parquet files at ``path`` known to SQL as ``database.name``; returns that name.
 
-    The schema is taken from the files each time, so new columns become visible, and partition
-    folders are discovered.  Only the catalog entry is replaced, never files.
+    The entry is a view, so replacing it is one step for the catalog and readers always find it.  Files
+    and partition folders are looked up by each query; registering again makes new columns visible.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    # The tables are external: dropping one leaves its files alone.
-    spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
-    spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet")
-    if partition_keys:
-        spark.catalog.recoverPartitions(f"{database}.{name}")
-    spark.catalog.refreshTable(f"{database}.{name}")
+    spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS SELECT * FROM parquet.`{path}`")
     return f"{database}.{name}"
 
 
+def new_version() -> str:
+    """A name for a version; it starts with a letter, so that partition discovery leaves it a text."""
+    return f"v{uuid.uuid4().hex[:16]}"
+
+
+def version_path(root: str, name: str, version: str) -> str:
+    return f"{root}/{name}/v={version}"
+
+
+def commit_version(spark: SparkSession, root: str, version: str, names: Sequence[str], label: str | None = None,
+                   rows: int | None = None, schema: StructType | None = None) -> None:
+    """Make a written version visible: one row appended to ``<root>/_commits``, in one file."""
+    commit = spark.createDataFrame([(version, ",".join(names), label, rows, schema.json() if schema else None)],
+                                   "version string, tables string, label string, rows bigint, schema string")
+    commit.withColumn("committed_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(f"{root}/_commits")
+
+
 def publish_version(spark: SparkSession, root: str, tables: Mapping[str, DataFrame],
-                    fmt: str = "parquet", order: Sequence[str] | None = None) -> str:
+                    fmt: str = "parquet", partition_keys: Sequence[str] = ()) -> str:
     """Write a set of tables as one new version and commit it; returns the version id.
 
-    Every table is written under ``<root>/v=<version>/<table>`` first, in ``order``
-    (dimensions before the fact).  Only when all writes have succeeded is one row appended
-    to ``<root>/_commits``; readers take the newest committed version, so they see the
-    previous set of tables or the new one, never a mix.  A failed run leaves an
-    uncommitted folder that no reader looks at.
+    Every table is written to ``<root>/<table>/v=<version>`` first, in the order given (dimensions before
+    the fact).  Only when all writes have succeeded is the version committed; readers take the newest
+    committed version, so they see the previous set of tables or the new one, never a mix.  A failed
+    run leaves folders that no reader looks at.
     """
-    version = uuid.uuid4().hex[:16]
-    names = list(order or tables.keys())
-    for name in names:
-        tables[name].write.mode("errorifexists").format(fmt).save(f"{root}/v={version}/{name}")
-    commit = spark.createDataFrame([(version, ",".join(names))], "version string, tables string") \
-        .withColumn("committed_at", F.current_timestamp())
-    commit.coalesce(1).write.mode("append").parquet(f"{root}/_commits")
+    version = new_version()
+    for name, table in tables.items():
+        write_layer(table, version_path(root, name, version), partition_keys, "errorifexists", fmt)
+    commit_version(spark, root, version, list(tables))
     return version
 
 
@@ -95,7 +107,7 @@ def read_published(spark: SparkSession, root: str, name: str, fmt: str = "parque
     version = current_version(spark, root)
     if version is None:
         raise FileNotFoundError(f"nothing has been published under {root}")
-    return spark.read.format(fmt).load(f"{root}/v={version}/{name}")
+    return spark.read.format(fmt).load(version_path(root, name, version))
 
 
 def published_tables(spark: SparkSession, root: str, fmt: str = "parquet") -> dict[str, DataFrame]:
@@ -105,7 +117,25 @@ def published_tables(spark: SparkSession, root: str, fmt: str = "parquet") -> di
     newest = commits is not None and commits.orderBy(F.col("committed_at").desc(), F.col("version").desc()).first()
     if not newest:
         raise FileNotFoundError(f"nothing has been published under {root}")
-    return {name: spark.read.format(fmt).load(f"{root}/v={newest['version']}/{name}") for name in newest["tables"].split(",")}
+    return {name: spark.read.format(fmt).load(version_path(root, name, newest["version"])) for name in newest["tables"].split(",")}
+
+
+def register_published(spark: SparkSession, database: str, root: str, names: Mapping[str, str], settle_seconds: int = 30) -> None:
+    """Make published tables known to SQL: ``names`` maps each view to create to its table under ``root``.
+
+    The views look up the version themselves, so one commit switches all of them and they need no
+    registering again unless columns change.  A query reads each view's files at a slightly different
+    moment.  So that all of its views agree, it takes the newest version that was committed at least
+    ``settle_seconds`` before the query began, or the first one if none is that old.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    newest = f"""SELECT coalesce(max(struct(committed_at, version))
+                          FILTER (WHERE committed_at <= current_timestamp() - INTERVAL {int(settle_seconds)} SECONDS),
+                        min(struct(committed_at, version))).version FROM parquet.`{root}/_commits`"""
+    version = current_version(spark, root)
+    for view, name in names.items():
+        columns = ", ".join(f"`{c}`" for c in spark.read.parquet(version_path(root, name, version)).columns)
+        spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{view}` AS SELECT {columns} FROM parquet.`{root}/{name}` WHERE v = ({newest})")
 
 
 def export_csv(df: DataFrame, path: str) -> None:

@@ -1,4 +1,5 @@
 import datetime as dt
+import glob
 import os
 
 import pytest
@@ -55,7 +56,7 @@ def test_silver_gate_pass_writes_partitioned_silver_and_logs(spark, inputs, scra
     out = jobs.bronze_to_silver(spark, spark.createDataFrame(CLEAN, SCHEMA), channels, configs, rules, layout, now=NOW)
     assert out.count() == 3
     assert out.filter(~F.col("data_quality_passed")).count() == 0
-    assert os.path.isdir(f"{layout.silver}/year=2006/month=2")
+    assert glob.glob(f"{layout.silver}/sales/v=*/year=2006/month=2")
     assert spark.table("silver_db.sales_data_silver").count() == 3
     log = jobs.RunLog(spark, layout.run_log).read().collect()
     assert [(r["layer"], r["processing_status"], r["record_count"]) for r in log] == [("silver", "completed", 3)]
