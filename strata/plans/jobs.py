@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 
 from strata.config import TableConfig, load_table_config
 from strata.operators import quality
-from strata.operators.cleaning import add_lineage_columns
+from strata.operators.cleaning import add_lineage_columns, first_failure
 from strata.plans import detail, lake, reports, sales
+from strata.session import materialize
 from strata.sources.delimited import list_landed_files, read_by_header, text_schema
-from strata.sources.layers import (export_csv, publish_version, published_tables, read_csv_export, read_layer,
-                                   read_published, register_published, write_layer)
+from strata.sources.layers import (current_version, export_csv, publish_version, published_tables, read_csv_export, read_layer,
+                                   read_published, register_published, version_path, write_layer)
 from strata.sources.loads import add_load, loads, read_loads, taken_keys
 
 LOG = logging.getLogger("strata.jobs")
@@ -93,10 +94,12 @@ class RunLog:
 
     def record(self, table_name: str, layer: str, status: str, record_count: int,
                job_name: str, now: dt.datetime, error: str | None = None) -> None:
-        run_id = uuid.uuid4().int >> 65
-        row = [(run_id, table_name, layer, status, now.strftime("%Y-%m-%dT%H:%M:%S.%f"),
-                int(record_count), error, job_name)]
-        self.spark.createDataFrame(row, RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+        values = (uuid.uuid4().int >> 65, table_name, layer, status, now.strftime("%Y-%m-%dT%H:%M:%S.%f"),
+                  int(record_count), error, job_name)
+        fields = (field.split() for field in RUN_LOG_SCHEMA.split(", "))
+        self.spark.range(1, numPartitions=1).select(
+            *[F.lit(value).cast(kind).alias(name) for value, (name, kind) in zip(values, fields, strict=True)]
+        ).write.mode("append").parquet(self.path)
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.path)
@@ -186,10 +189,9 @@ def _failures_logged(log: RunLog, table_name: str, layer: str, job_name: str, st
 def publish_silver(spark: SparkSession, rows: DataFrame, layout: Layout, table_name: str, partition_keys: Sequence[str]) -> int:
     """Write silver as a new version, which takes the place of the last one once it is complete, and make it
     known to SQL; returns its number of rows."""
-    written = Observation("silver")
-    publish_version(spark, layout.silver, {SILVER: rows.observe(written, F.count(F.lit(1)).alias("rows"))}, partition_keys=partition_keys)
+    publish_version(spark, layout.silver, {SILVER: rows}, partition_keys=partition_keys)
     register_published(spark, layout.silver_db, layout.silver, {f"{table_name}_silver": SILVER})
-    return written.get["rows"]
+    return spark.read.schema(rows.schema).parquet(version_path(layout.silver, SILVER, current_version(spark, layout.silver))).count()
 
 
 def _run_silver(spark: SparkSession, bronze: DataFrame, channels: DataFrame, configs: DataFrame, rules: DataFrame,
@@ -231,6 +233,12 @@ def bronze_to_silver(spark: SparkSession, bronze: DataFrame, channels: DataFrame
     return _run_silver(spark, bronze, channels, configs, rules, layout, table_name, now, job_name, ruleset).rows
 
 
+def publish_gold(spark: SparkSession, star: lake.LakeStar, layout: Layout) -> None:
+    """Publish the star's five tables as one version, and make them known to SQL."""
+    publish_version(spark, layout.gold, star.tables())
+    register_published(spark, layout.gold_db, layout.gold, {name: name for name in star.tables()})
+
+
 def _run_gold(spark: SparkSession, silver: DataFrame, rules: DataFrame, layout: Layout, now: dt.datetime | None,
               job_name: str, ruleset: str, table_name: str, persist_input: bool) -> LayerRun:
     log, stamp = RunLog(spark, layout.run_log), _now(now)
@@ -241,8 +249,7 @@ def _run_gold(spark: SparkSession, silver: DataFrame, rules: DataFrame, layout:
         if failed:
             log.record(table_name, "gold", "failed", 0, job_name, stamp, "gold quality gate failed: " + "; ".join(failed))
             return LayerRun(fact, 0, failed)
-        publish_version(spark, layout.gold, star.tables())
-        register_published(spark, layout.gold_db, layout.gold, {name: name for name in star.tables()})
+        publish_gold(spark, star, layout)
         published = published_tables(spark, layout.gold)["fact_sales"]
         written = published.count()
         log.record(table_name, "gold", "completed", written, job_name, stamp)
@@ -262,6 +269,42 @@ def silver_to_gold(spark: SparkSession, silver: DataFrame, rules: DataFrame, lay
     return _run_gold(spark, silver, rules, layout, now, job_name, ruleset, table_name, persist_input).rows
 
 
+#: What silver and gold need in every row, in the order in which a missing value is named.
+REQUIRED_COLUMNS = ["date", "brand_nm", "trade_group_desc", "btlr_org_lvl_c_desc", "volume"]
+
+
+def quarantine_to_gold(spark: SparkSession, rows: DataFrame, rules: DataFrame, layout: Layout, partition_keys: Sequence[str],
+                       now: dt.datetime | None = None, job_name: str = "quarantine_to_gold",
+                       table_name: str = sales.SALES_TABLE) -> DataFrame:
+    """Set aside enriched sales rows that lack a required value, and publish the rest as silver and gold.
+
+    Returns all rows with the ``reason``: the first required column that is null, or null for rows fit to
+    publish.  The quarantine table is replaced on every run.  Silver and gold are published only if the
+    remaining rows pass the silver ruleset and both gold rulesets; else the run log says what failed.
+    """
+    log, stamp = RunLog(spark, layout.run_log), _now(now)
+    with _failures_logged(log, table_name, "quarantine", job_name, stamp):
+        reason = first_failure([(c, F.col(c).isNull()) for c in REQUIRED_COLUMNS])
+        checked = materialize(rows.withColumn("reason", reason), "checked-sales")
+        publish_version(spark, layout.quarantine, {SILVER: checked.where("reason IS NOT NULL")})
+        log.record(table_name, "quarantine", "completed", read_published(spark, layout.quarantine, SILVER).count(), job_name, stamp)
+    fit = checked.where("reason IS NULL").drop("reason")
+    with _failures_logged(log, table_name, "gold", job_name, stamp):
+        star = lake.build_lake_star(fit, persist=False)
+        star.fact = materialize(star.fact, "checked-fact")
+        failed = {"silver": _failed_rules(fit, rules, "silver_consistency"),
+                  "gold": _failed_rules(star.fact, rules, "gold_fact_accuracy") + _failed_rules(lake.denormalize(star), rules, "gold_wide_rules")}
+        if any(failed.values()):
+            for layer, names in failed.items():
+                log.record(table_name, layer, "failed", 0, job_name, stamp, f"not published; failed rules: {'; '.join(names) or 'none in this layer'}")
+            return checked
+        written = publish_silver(spark, add_lineage_columns(fit, "silver", job_name, stamp, True), layout, table_name, partition_keys)
+        log.record(table_name, "silver", "completed", written, job_name, stamp)
+        publish_gold(spark, star, layout)
+        log.record(table_name, "gold", "completed", written, job_name, stamp)
+    return checked
+
+
 def publish_monthly_mart(spark: SparkSession, silver: DataFrame, layout: Layout, now: dt.datetime | None = None,
                          job_name: str = "monthly_sales_mart") -> DataFrame:
     """Publish the monthly sales mart as a new version, which replaces the last one as a whole, and

@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import control, jobs, queries, sales
+from strata.plans import batches, control, jobs, queries, sales
 from strata.plans.sources import SalesSources
 from strata.session import materialize, run_folder
 
@@ -88,3 +88,25 @@ def file_date_formats(spark: SparkSession, folder: str) -> DataFrame:
     formats = materialize(control.file_date_formats(landing), "date-formats")
     control.lines_with_dates(landing, formats).write.parquet(run_folder(spark, "dated-lines"))
     return formats
+
+
+def quarantine_to_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish silver and gold from the rows that have all required values; returns all rows, with what
+    the others lack."""
+    src = SalesSources(spark, folder)
+    return jobs.quarantine_to_gold(spark, queries.silver_rows(spark, folder), src.rules, jobs.Layout(run_folder(spark, "quarantine")),
+                                   src.config(sales.SALES_TABLE).partition_keys, RUN_CLOCK)
+
+
+def batch_loads_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the landed files in one batch run per month; returns what each run added to bronze and silver."""
+    src = SalesSources(spark, folder)
+    return batches.load_by_month(spark, src.landing, src.arrivals, src.channels, src.config(sales.SALES_TABLE),
+                                 jobs.Layout(run_folder(spark, "monthly-batches")), RUN_CLOCK)
+
+
+def conformed_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned sales with one spelling per brand, region and trade channel, and with channel groups."""
+    src = SalesSources(spark, folder)
+    clean = materialize(sales.clean_by_config(src.landing, src.config(sales.SALES_TABLE)), "clean-sales")
+    return sales.conformed_sales(clean, src.channels)

@@ -22,10 +22,11 @@ from pyspark.sql.window import Window
 
 from strata.config import TableConfig
 from strata.functions.exact import exact_sum
-from strata.functions.parsing import integer_part, parse_date, plain_decimal
+from strata.functions.parsing import parse_date, plain_decimal
 from strata.operators import cleaning
 from strata.operators.columns import conform, rename_columns, standardize_column_names
 from strata.operators.lookup import enrich, key_conflicts
+from strata.operators.spelling import conform_spellings, name_of, store_spellings
 
 # The 14 data columns of a landed sales file, in file order, then the object key.
 RAW_COLUMNS = ["DATE", "YEAR", "MONTH", "PERIOD", "CE_BRAND_FLVR", "BRAND_NM", "PKG_CAT",
@@ -49,6 +50,8 @@ DETAIL_TYPES = (("date", "date"), ("year", "integer"), ("month", "integer"), ("p
 # Columns the strict path requires, by landed name.
 STRICT_CRITICAL = ["DATE", "BRAND_NM", "BTLR_ORG_LVL_C_DESC", "CHNL_GROUP", "SALES_VOLUME"]
 ENRICH_COLUMNS = ["trade_group_desc", "trade_type_desc"]
+# Labels that bottlers spell in several ways.
+CONFORMED_COLUMNS = ["brand_nm", "btlr_org_lvl_c_desc", "trade_chnl_desc"]
 
 # The declared silver table: column order and types.
 SILVER_DECLARED = [("date", "date"), ("brand_nm", "string"), ("trade_group_desc", "string"),
@@ -126,6 +129,24 @@ def enrich_with_channel(clean: DataFrame, channels: DataFrame) -> DataFrame:
     return enrich(clean, ref, "trade_chnl_desc", "_channel", ENRICH_COLUMNS)
 
 
+def conformed_sales(clean: DataFrame, channels: DataFrame) -> DataFrame:
+    """Cleaned sales with one spelling for each brand, region and trade channel, and with the trade group
+    and type of the lookup line that spells the channel in any way.
+
+    Every row stays.  The lookup fails the job if lines for one channel, however spelled, differ.
+    """
+    spellings = store_spellings(clean, CONFORMED_COLUMNS)
+    ref = channels.select(name_of("TRADE_CHNL_DESC").alias("name"), F.col("TRADE_GROUP_DESC").alias("trade_group_desc"),
+                          F.col("TRADE_TYPE_DESC").alias("trade_type_desc"))
+    # The lookup joins the few channels first, by their names; sales rows then find it by the usual spelling.
+    channel = spellings.where("column = 'trade_chnl_desc'").select("name", F.col("usual").alias("_channel")).distinct()
+    groups = enrich(channel, ref, "name", "name", ENRICH_COLUMNS).drop("name")
+    rows = clean
+    for column in CONFORMED_COLUMNS:
+        rows = conform_spellings(rows, spellings, column)
+    return rows.join(groups, F.col("trade_chnl_desc") == F.col("_channel"), "left").select(*clean.columns, *ENRICH_COLUMNS)
+
+
 def lenient_clean(landing: DataFrame, channels: DataFrame) -> DataFrame:
     """Every landed row kept: volume zero-filled, date parsed or null, channel attributes
     attached, labels as landed."""

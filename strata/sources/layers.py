@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,12 +20,14 @@ def read_layer(spark: SparkSession, path: str, merge_schema: bool = False) -> Da
     return spark.read.option("mergeSchema", merge_schema).parquet(path)
 
 
-def existing_layer(spark: SparkSession, path: str) -> DataFrame | None:
+def existing_layer(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     """The Parquet layer at ``path``, or None if nothing has been written there yet.  Any other
-    error is raised."""
+    error is raised.  With its ``schema`` given, no file is opened to find it."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
         return None
+    if schema:
+        return spark.read.schema(schema).parquet(path)
     try:
         return spark.read.parquet(path)
     except AnalysisException as exc:
@@ -60,6 +62,10 @@ def register_table(spark: SparkSession, database: str, name: str, path: str) ->
     return f"{database}.{name}"
 
 
+#: A commit record: the version, its tables, what the caller calls it, and rows and schema of a load.
+COMMITS = {"version": "string", "tables": "string", "label": "string", "rows": "bigint", "schema": "string", "committed_at": "timestamp"}
+
+
 def new_version() -> str:
     """A name for a version; it starts with a letter, so that partition discovery leaves it a text."""
     return f"v{uuid.uuid4().hex[:16]}"
@@ -72,9 +78,14 @@ def version_path(root: str, name: str, version: str) -> str:
 def commit_version(spark: SparkSession, root: str, version: str, names: Sequence[str], label: str | None = None,
                    rows: int | None = None, schema: StructType | None = None) -> None:
     """Make a written version visible: one row appended to ``<root>/_commits``, in one file."""
-    commit = spark.createDataFrame([(version, ",".join(names), label, rows, schema.json() if schema else None)],
-                                   "version string, tables string, label string, rows bigint, schema string")
-    commit.withColumn("committed_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(f"{root}/_commits")
+    values = version, ",".join(names), label, rows, schema.json() if schema else None, F.current_timestamp()
+    fields = (F.lit(value).cast(kind).alias(name) for value, (name, kind) in zip(values, COMMITS.items(), strict=True))
+    spark.range(1, numPartitions=1).select(*fields).write.mode("append").parquet(f"{root}/_commits")
+
+
+def commits(spark: SparkSession, root: str) -> DataFrame | None:
+    """The commit records under ``root``, one per version; None before the first."""
+    return existing_layer(spark, f"{root}/_commits", ", ".join(f"{name} {kind}" for name, kind in COMMITS.items()))
 
 
 def publish_version(spark: SparkSession, root: str, tables: Mapping[str, DataFrame],
@@ -93,13 +104,15 @@ def publish_version(spark: SparkSession, root: str, tables: Mapping[str, DataFra
     return version
 
 
+def _newest(spark: SparkSession, root: str) -> Row | None:
+    done = commits(spark, root)
+    return None if done is None else done.orderBy(F.desc("committed_at"), F.desc("version")).first()
+
+
 def current_version(spark: SparkSession, root: str) -> str | None:
     """The newest committed version under ``root``, or None before the first commit."""
-    commits = existing_layer(spark, f"{root}/_commits")
-    if commits is None:
-        return None
-    row = commits.orderBy(F.col("committed_at").desc(), F.col("version").desc()).select("version").first()
-    return row["version"] if row else None
+    newest = _newest(spark, root)
+    return newest["version"] if newest else None
 
 
 def read_published(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
@@ -113,9 +126,8 @@ def read_published(spark: SparkSession, root: str, name: str, fmt: str = "parque
 def published_tables(spark: SparkSession, root: str, fmt: str = "parquet") -> dict[str, DataFrame]:
     """All tables of the newest committed version, which is looked up once: whatever is published
     meanwhile, they belong together."""
-    commits = existing_layer(spark, f"{root}/_commits")
-    newest = commits is not None and commits.orderBy(F.col("committed_at").desc(), F.col("version").desc()).first()
-    if not newest:
+    newest = _newest(spark, root)
+    if newest is None:
         raise FileNotFoundError(f"nothing has been published under {root}")
     return {name: spark.read.format(fmt).load(version_path(root, name, newest["version"])) for name in newest["tables"].split(",")}
 
