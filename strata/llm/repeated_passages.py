@@ -1,11 +1,12 @@
 """Passages that repeat word for word across documents.
 
-A passage counts from ``least_words`` words on, so two documents share one exactly if they share a
-window of that many words.  Comparing all windows would move several times the text.  Each window is
-therefore first stood for by its smallest short n-gram, which neighbouring windows mostly have in
-common and which equal windows always do.  Only windows whose n-gram stands in several documents are
-compared as a whole.  Each equal window gives one other document to compare with, word by word from
-there on, so what is reported stands in that document as a whole.
+Texts are cut into chunks where their own words say so: a gear hash rolls over the words, and a chunk
+ends where that hash is smallest among the next few places.  What stands before a passage doesn't
+move the chunks inside it, so a passage that was copied elsewhere keeps them, and each window of
+``least_words`` words holds at least one whole chunk.  Chunks are compared by digest.  Only windows
+whose chunk stands in several documents are compared as a whole.  Each equal window gives one other
+document to compare with, word by word from there on, so what is reported stands in that document
+as a whole.
 """
 
 from __future__ import annotations
@@ -14,30 +15,51 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from strata.llm.words import Words, ngrams, word_slices
+from strata.llm.words import Words, mix, ngrams, spans, word_slices
 from strata.session import materialize
 
-SEED_WORDS = 8
 LEAST_WORDS = 20
-
-
-def _window_seeds(words: Words, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """(starts, seeds): where the windows of ``least`` words begin that lie within one row, and the
-    smallest n-gram hash of each."""
-    size = min(SEED_WORDS, least)
-    smallest, reach, wanted = ngrams(words.hashes, size), 1, least - size + 1
-    if len(smallest) < wanted:
-        return np.empty(0, dtype=np.int64), smallest[:0]
-    while 2 * reach <= wanted:
-        smallest, reach = np.minimum(smallest[:-reach], smallest[reach:]), 2 * reach
-    smallest = np.minimum(smallest[:len(smallest) - (wanted - reach)], smallest[wanted - reach:])
+#: The gear hash moves up by so many bits with each word, so it forgets a word after 64 / 13 steps.
+GEAR_SHIFT = 13
+GEAR_WORDS = -(-64 // GEAR_SHIFT)
+#: A document's texts are told apart by the bits of a word's place above these.
+PLACE_BITS = 40
+
+
+def gear_hashes(hashes: np.ndarray) -> np.ndarray:
+    """The rolling hash over the ``GEAR_WORDS`` words from each place on."""
+    count, rolled = len(hashes) - GEAR_WORDS + 1, mix(hashes)
+    total = np.zeros(max(count, 0), dtype=np.uint64)
+    for k in range(GEAR_WORDS if count > 0 else 0):
+        total = (total << np.uint64(GEAR_SHIFT)) + rolled[k:k + count]
+    return total
+
+
+def _smallest_ahead(values: np.ndarray, reach: int) -> np.ndarray:
+    """Where the first smallest of ``reach`` values from each place on stands."""
+    places, done = np.arange(len(values)), 1
+    while done < reach:
+        step = min(done, reach - done)
+        left, right = places[:-step], places[step:]
+        places, done = np.where(values[right] < values[left], right, left), done + step
+    return places
+
+
+def _window_chunks(words: Words, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """(starts, digests): where the windows of ``least`` words begin that lie within one row, and the
+    digest of the first chunk inside each."""
     row_end = np.repeat(words.splits[1:], np.diff(words.splits))
-    starts = np.flatnonzero(np.arange(len(smallest)) + least <= row_end[:len(smallest)])
-    return starts, smallest[starts]
+    starts = np.flatnonzero(np.arange(len(row_end)) + least <= row_end)
+    if not len(starts):
+        return starts, np.empty(0, dtype=np.uint64)
+    # Half of the window's hashes are left for the first cut, and half for the next.
+    cuts = _smallest_ahead(gear_hashes(words.hashes), (least - GEAR_WORDS + 1) // 2)
+    begins = cuts[starts]
+    return starts, spans(words.hashes, begins, cuts[begins + 1] + GEAR_WORDS)
 
 
 def _lists(values: np.ndarray, starts: np.ndarray, splits: np.ndarray) -> pa.Array:
@@ -45,12 +67,12 @@ def _lists(values: np.ndarray, starts: np.ndarray, splits: np.ndarray) -> pa.Arr
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(starts, splits).astype(np.int32)), pa.array(values))
 
 
-def _seeds(least: int):
-    """Arrow function: (row_id, doc_id, text) to each row's seeds, repeats in a row left out."""
+def _chunks(least: int):
+    """Arrow function: (doc_id, part, text) to each row's chunk digests, repeats in a row left out."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in word_slices(batch.column("text")):
-                starts, seeds = _window_seeds(words, least)
+                starts, seeds = _window_chunks(words, least)
                 row = np.searchsorted(words.splits, starts, side="right")
                 order = np.lexsort((seeds, row))
                 seeds, row, starts = seeds[order], row[order], starts[order]
@@ -59,23 +81,23 @@ def _seeds(least: int):
                 offsets = np.searchsorted(row[fresh], np.arange(1, words.rows + 2)).astype(np.int32)
                 own = batch.slice(words.first_row, words.rows)
                 yield pa.RecordBatch.from_arrays(
-                    [own.column("row_id"), own.column("doc_id"),
+                    [own.column("doc_id"), own.column("part"),
                      pa.ListArray.from_arrays(pa.array(offsets), pa.array(seeds[fresh].view(np.int64)))],
-                    names=["row_id", "doc_id", "seeds"])
+                    names=["doc_id", "part", "chunks"])
     return run
 
 
 def _windows(least: int):
-    """Arrow function: (row_id, doc_id, text, seeds) to the windows that have one of the seeds: their
+    """Arrow function: (doc_id, part, text, chunks) to the windows that have one of the chunks: their
     digests and first words.  The text stays with them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in word_slices(batch.column("text")):
                 own = batch.slice(words.first_row, words.rows)
-                starts, seeds = _window_seeds(words, least)
+                starts, seeds = _window_chunks(words, least)
                 borders = np.searchsorted(starts, words.splits)
                 kept = np.zeros(len(starts), dtype=bool)
-                for row, wanted in enumerate(own.column("seeds")):
+                for row, wanted in enumerate(own.column("chunks")):
                     part = slice(borders[row], borders[row + 1])
                     kept[part] = np.isin(seeds[part], wanted.values.to_numpy().view(np.uint64))
                 starts = starts[kept]
@@ -83,8 +105,8 @@ def _windows(least: int):
                 row = np.searchsorted(words.splits, starts, side="right") - 1
                 firsts = (starts - words.splits[row]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [*(own.column(x) for x in ("row_id", "doc_id", "text")), _lists(digests, starts, words.splits),
-                     _lists(firsts, starts, words.splits)], names=["row_id", "doc_id", "text", "digests", "firsts"])
+                    [*(own.column(x) for x in ("doc_id", "part", "text")), _lists(digests, starts, words.splits),
+                     _lists(firsts, starts, words.splits)], names=["doc_id", "part", "text", "digests", "firsts"])
     return run
 
 
@@ -113,9 +135,9 @@ def _common_runs(least: int):
                         ends += turns[:, 1].tolist()
                 place = pa.array(rows, pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [*(part.column(x).take(place) for x in ("row_id", "doc_id", "other_doc_id")),
+                    [*(part.column(x).take(place) for x in ("doc_id", "part", "other_doc_id")),
                      pa.array(firsts, pa.int32()), pa.array(ends, pa.int32())],
-                    names=["row_id", "doc_id", "other_doc_id", "first_word", "end_word"])
+                    names=["doc_id", "part", "other_doc_id", "first_word", "end_word"])
     return run
 
 
@@ -131,33 +153,55 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     lies within another is left out.  Repeats within one document, or in rows of one id, don't
     count.  Rows with a null id or text are left out, and an empty input gives no rows.
     """
-    rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text")).dropna() \
-        .select(F.xxhash64("doc_id", "text").alias("row_id"), "doc_id", "text")
-    seeded = materialize(rows.mapInArrow(_seeds(least_words), "row_id bigint, doc_id bigint, seeds array<bigint>"), "seeds")
-    single = seeded.select("row_id", "doc_id", F.explode("seeds").alias("seed"))
-    common = single.groupBy("seed").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("seed")
-    hit = single.join(common, "seed").groupBy("row_id").agg(F.collect_set("seed").alias("seeds"))
+    if least_words < GEAR_WORDS + 1:
+        raise ValueError(f"passages must have {GEAR_WORDS + 1} words or more")
+    row = ["doc_id", "part"]
+    rows = _with_parts(docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text")).dropna())
+    cut = materialize(rows.mapInArrow(_chunks(least_words), "doc_id bigint, part int, chunks array<bigint>"), "chunks")
+    single = cut.select(*row, F.explode("chunks").alias("chunk"))
+    common = single.groupBy("chunk").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("chunk")
+    hit = single.join(common, "chunk").groupBy(*row).agg(F.collect_set("chunk").alias("chunks"))
     seen = materialize(
-        rows.join(hit, "row_id").dropDuplicates(["row_id"]).mapInArrow(
-            _windows(least_words), "row_id bigint, doc_id bigint, text string, digests array<bigint>, firsts array<int>")
+        rows.join(hit, row).dropDuplicates(row).mapInArrow(
+            _windows(least_words), "doc_id bigint, part int, text string, digests array<bigint>, firsts array<int>")
         .where(F.size("digests") > 0), "windows")
-    windows = seen.select("row_id", "doc_id", F.inline(F.arrays_zip("digests", "firsts")))
-    holder = F.struct("doc_id", "row_id", "firsts")
+    # One number holds a text's part and the word, so that the many windows stay small.
+    place = (F.col("part").cast("bigint") * (1 << PLACE_BITS)).alias("part")
+    windows = seen.select("doc_id", place, F.inline(F.arrays_zip("digests", "firsts"))).select(
+        "doc_id", (F.col("part") + F.col("firsts")).alias("place"), "digests")
+    holder = F.struct("doc_id", "place")
     holders = windows.groupBy("digests").agg(F.min(holder).alias("low"), F.max(holder).alias("high")).where("low.doc_id < high.doc_id")
     other = F.when(F.col("low.doc_id") < F.col("doc_id"), F.col("low")).otherwise(F.col("high"))
+
+    def part_of(place: str) -> Column:
+        return F.shiftright(place, PLACE_BITS).cast("int")
+
+    word = (1 << PLACE_BITS) - 1
     pairs = materialize(
         windows.join(holders, "digests").withColumn("other", other)
-        .groupBy("row_id", "doc_id", F.col("other.row_id").alias("other_row_id"), F.col("other.doc_id").alias("other_doc_id"))
-        .agg(F.collect_set(F.col("other.firsts") - F.col("firsts")).alias("shifts")), "pairs")
-    texts = seen.select("row_id", "text")
+        .groupBy("doc_id", part_of("place").alias("part"), F.col("other.doc_id").alias("other_doc_id"), part_of("other.place").alias("other_part"))
+        .agg(F.collect_set((F.col("other.place").bitwiseAND(word) - F.col("place").bitwiseAND(word)).cast("int")).alias("shifts")), "pairs")
+    texts = seen.select(*row, "text")
+    others = texts.select(F.col("doc_id").alias("other_doc_id"), F.col("part").alias("other_part"), F.col("text").alias("other_text"))
     runs = materialize(
-        pairs.join(texts, "row_id").join(texts.select(F.col("row_id").alias("other_row_id"), F.col("text").alias("other_text")), "other_row_id")
-        .mapInArrow(_common_runs(least_words), "row_id bigint, doc_id bigint, other_doc_id bigint, first_word int, end_word int"), "runs")
-    before = Window.partitionBy("row_id").orderBy("first_word", F.desc("end_word"), "other_doc_id").rowsBetween(Window.unboundedPreceding, -1)
+        pairs.join(texts, row).join(others, ["other_doc_id", "other_part"])
+        .mapInArrow(_common_runs(least_words), "doc_id bigint, part int, other_doc_id bigint, first_word int, end_word int"), "runs")
+    before = Window.partitionBy(*row).orderBy("first_word", F.desc("end_word"), "other_doc_id").rowsBetween(Window.unboundedPreceding, -1)
     return runs.withColumn("reached", F.max("end_word").over(before)).where("reached is null or reached < end_word") \
         .select("doc_id", "first_word", "end_word", F.least("doc_id", "other_doc_id").alias("first_doc_id")).distinct()
 
 
+def _with_parts(rows: DataFrame) -> DataFrame:
+    """Rows with a ``part`` that tells different texts of one doc_id apart; it is 0 where an id occurs once."""
+    again = rows.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("doc_id")
+    digest = F.xxhash64("text").alias("digest")
+    parts = rows.select("doc_id", digest).join(again, "doc_id").distinct() \
+        .withColumn("part", F.row_number().over(Window.partitionBy("doc_id").orderBy("digest")))
+    # Stored first, so that Spark knows that it is small and leaves the texts where they are.
+    return rows.withColumn("digest", digest).join(materialize(parts, "parts"), ["doc_id", "digest"], "left") \
+        .select("doc_id", F.coalesce("part", F.lit(0)).alias("part"), "text")
+
+
 def repeated_passages_of_documents(spark, folder: str) -> DataFrame:
     """Every passage of the documents that repeats across documents."""
     return repeated_passages(spark.read.parquet(f"{folder}/documents.parquet"))

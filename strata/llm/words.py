@@ -114,6 +114,13 @@ def ngrams(hashes: np.ndarray, n: int) -> np.ndarray:
     return mix(total)
 
 
+def spans(hashes: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the words from each of ``begins`` up to the matching one of ``ends`` (exclusive)."""
+    sums = np.zeros(len(hashes) + 1, dtype=np.uint64)
+    np.cumsum(hashes * _power("up", _PRIME, len(hashes)), out=sums[1:])
+    return mix((sums[ends] - sums[begins]) * _power("down", _INVERSE, len(hashes) + 1)[begins])
+
+
 def row_ngrams(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Word n-grams of every row and the row splits into them.  A row of one to ``n - 1`` words
     has one gram made of all of them; a row without words has none."""

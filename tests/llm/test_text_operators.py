@@ -251,3 +251,12 @@ def test_pseudonyms_keep_formats_and_links(spark):
 def test_permutation_is_one_to_one(spark):
     mixed = spark.range(600).select(pseudonyms.permute(F.col("id"), F.lit(20), F.lit(30), "k", "test").alias("p"))
     assert sorted(r["p"] for r in mixed.collect()) == list(range(600))
+
+
+def test_chunks_dont_depend_on_what_stands_around_them():
+    shared = " ".join(passage("moved", 20))
+    texts = [" ".join(passage(f"before{i}", i)) + f" {shared} " + " ".join(passage(f"after{i}", 30 - i)) for i in range(1, 30)]
+    words = next(word_slices(pa.array(texts)))
+    starts, digests = repeated_passages._window_chunks(words, 20)
+    inside = {int(digests[starts == words.splits[i - 1] + i][0]) for i in range(1, 30)}
+    assert len(inside) == 1 and len(set(digests.tolist())) > 29
