@@ -11,7 +11,7 @@ as a whole.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,8 @@ GEAR_SHIFT = 13
 GEAR_WORDS = -(-64 // GEAR_SHIFT)
 #: A document's texts are told apart by the bits of a word's place above these.
 PLACE_BITS = 40
+#: A digest is very frequent if it has more than one in so many rows; so there are never more of them.
+HOT_KEYS = 500
 
 
 def gear_hashes(hashes: np.ndarray) -> np.ndarray:
@@ -158,9 +160,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     row = ["doc_id", "part"]
     rows = _with_parts(docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text")).dropna())
     cut = materialize(rows.mapInArrow(_chunks(least_words), "doc_id bigint, part int, chunks array<bigint>"), "chunks")
-    single = cut.select(*row, F.explode("chunks").alias("chunk"))
-    common = single.groupBy("chunk").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("chunk")
-    hit = single.join(common, "chunk").groupBy(*row).agg(F.collect_set("chunk").alias("chunks"))
+    common = _with_group(cut.select(*row, F.explode("chunks").alias("chunk")), "chunk", lambda chunks: chunks.groupBy("chunk").agg(
+        F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high"))
+    hit = common.groupBy(*row).agg(F.collect_set("chunk").alias("chunks"))
     seen = materialize(
         rows.join(hit, row).dropDuplicates(row).mapInArrow(
             _windows(least_words), "doc_id bigint, part int, text string, digests array<bigint>, firsts array<int>")
@@ -170,7 +172,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     windows = seen.select("doc_id", place, F.inline(F.arrays_zip("digests", "firsts"))).select(
         "doc_id", (F.col("part") + F.col("firsts")).alias("place"), "digests")
     holder = F.struct("doc_id", "place")
-    holders = windows.groupBy("digests").agg(F.min(holder).alias("low"), F.max(holder).alias("high")).where("low.doc_id < high.doc_id")
+    held = _with_group(windows, "digests", lambda some: some.groupBy("digests").agg(
+        F.min(holder).alias("low"), F.max(holder).alias("high")).where("low.doc_id < high.doc_id"))
     other = F.when(F.col("low.doc_id") < F.col("doc_id"), F.col("low")).otherwise(F.col("high"))
 
     def part_of(place: str) -> Column:
@@ -178,7 +181,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     word = (1 << PLACE_BITS) - 1
     pairs = materialize(
-        windows.join(holders, "digests").withColumn("other", other)
+        held.withColumn("other", other)
         .groupBy("doc_id", part_of("place").alias("part"), F.col("other.doc_id").alias("other_doc_id"), part_of("other.place").alias("other_part"))
         .agg(F.collect_set((F.col("other.place").bitwiseAND(word) - F.col("place").bitwiseAND(word)).cast("int")).alias("shifts")), "pairs")
     texts = seen.select(*row, "text")
@@ -191,6 +194,22 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         .select("doc_id", "first_word", "end_word", F.least("doc_id", "other_doc_id").alias("first_doc_id")).distinct()
 
 
+def _with_group(rows: DataFrame, key: str, summary: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``rows`` joined with what ``summary`` says of all rows with their ``key``; rows that it leaves out go.
+
+    Rows are shuffled once, for the summary and the join.  Very frequent keys would fill one task; their
+    rows stay where they are, and their summaries, one per key, are sent to them.
+    """
+    found = rows.agg(F.count(F.lit(1)).alias("rows"), F.call_function("approx_top_k", F.col(key), F.lit(HOT_KEYS), F.lit(16 * HOT_KEYS)).alias("top")).first()
+    hot = [top["item"] for top in found["top"] or [] if top["count"] * HOT_KEYS > found["rows"]]
+    rest = rows.where(~F.col(key).isin(hot)).repartition(key) if hot else rows.repartition(key)
+    joined = rest.join(summary(rest), key)
+    if hot:
+        frequent = rows.where(F.col(key).isin(hot))
+        joined = joined.unionByName(frequent.join(F.broadcast(summary(frequent)), key))
+    return joined
+
+
 def _with_parts(rows: DataFrame) -> DataFrame:
     """Rows with a ``part`` that tells different texts of one doc_id apart; it is 0 where an id occurs once."""
     again = rows.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("doc_id")

@@ -260,3 +260,11 @@ def test_chunks_dont_depend_on_what_stands_around_them():
     starts, digests = repeated_passages._window_chunks(words, 20)
     inside = {int(digests[starts == words.splits[i - 1] + i][0]) for i in range(1, 30)}
     assert len(inside) == 1 and len(set(digests.tolist())) > 29
+
+
+def test_a_passage_that_most_texts_share(spark):
+    common = " ".join(passage("common", 30))
+    texts = [f"a{i} b{i} c{i} {common} d{i} e{i}" for i in range(399)] + ["only " * 40]
+    found = {(r["doc_id"], r["first_word"], r["end_word"], r["first_doc_id"]) for r in repeated_passages.repeated_passages(table(spark, texts)).collect()}
+    assert found == {(i, 3, 33, 0) for i in range(399)}
+    assert repeated_passages.repeated_passages(table(spark, ["a"]).limit(0)).count() == 0
