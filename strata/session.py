@@ -58,11 +58,11 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def materialize(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` as a Parquet table in a fresh folder under the shared folder and read it
     back.  Cuts the lineage (a lost executor does not force recomputing the inputs) and lets
-    later reads prune columns."""
+    later reads prune columns.  ``compression`` trades time for space (``zstd`` for large texts)."""
     spark = df.sparkSession
     path = run_folder(spark, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.parquet(path)
