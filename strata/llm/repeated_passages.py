@@ -11,7 +11,7 @@ as a whole.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -160,20 +160,17 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     row = ["doc_id", "part"]
     rows = _with_parts(docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text")).dropna())
     cut = materialize(rows.mapInArrow(_chunks(least_words), "doc_id bigint, part int, chunks array<bigint>"), "chunks")
-    common = _with_group(cut.select(*row, F.explode("chunks").alias("chunk")), "chunk", lambda chunks: chunks.groupBy("chunk").agg(
-        F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high"))
+    common = _with_holders(cut.select(*row, F.explode("chunks").alias("chunk")), "chunk", "part")
     hit = common.groupBy(*row).agg(F.collect_set("chunk").alias("chunks"))
     seen = materialize(
         rows.join(hit, row).dropDuplicates(row).mapInArrow(
             _windows(least_words), "doc_id bigint, part int, text string, digests array<bigint>, firsts array<int>")
-        .where(F.size("digests") > 0), "windows")
+        .where(F.size("digests") > 0), "windows", "zstd")
     # One number holds a text's part and the word, so that the many windows stay small.
     place = (F.col("part").cast("bigint") * (1 << PLACE_BITS)).alias("part")
     windows = seen.select("doc_id", place, F.inline(F.arrays_zip("digests", "firsts"))).select(
         "doc_id", (F.col("part") + F.col("firsts")).alias("place"), "digests")
-    holder = F.struct("doc_id", "place")
-    held = _with_group(windows, "digests", lambda some: some.groupBy("digests").agg(
-        F.min(holder).alias("low"), F.max(holder).alias("high")).where("low.doc_id < high.doc_id"))
+    held = _with_holders(windows, "digests", "place")
     other = F.when(F.col("low.doc_id") < F.col("doc_id"), F.col("low")).otherwise(F.col("high"))
 
     def part_of(place: str) -> Column:
@@ -194,19 +191,25 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         .select("doc_id", "first_word", "end_word", F.least("doc_id", "other_doc_id").alias("first_doc_id")).distinct()
 
 
-def _with_group(rows: DataFrame, key: str, summary: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """``rows`` joined with what ``summary`` says of all rows with their ``key``; rows that it leaves out go.
+def _with_holders(rows: DataFrame, key: str, place: str) -> DataFrame:
+    """Rows whose ``key`` stands in several documents, with the ``low``-est and ``high``-est (doc_id, ``place``) that have it.
 
-    Rows are shuffled once, for the summary and the join.  Very frequent keys would fill one task; their
-    rows stay where they are, and their summaries, one per key, are sent to them.
+    Rows are shuffled once, for finding the holders and for the join.  Very frequent keys would fill one
+    task; their rows stay where they are, and their holders, two per key, are sent to them.
     """
+    def holders(some: DataFrame) -> DataFrame:
+        holder = F.struct("doc_id", place)
+        return some.groupBy(key).agg(F.min(holder).alias("low"), F.max(holder).alias("high")).where("low.doc_id < high.doc_id")
+
     found = rows.agg(F.count(F.lit(1)).alias("rows"), F.call_function("approx_top_k", F.col(key), F.lit(HOT_KEYS), F.lit(16 * HOT_KEYS)).alias("top")).first()
     hot = [top["item"] for top in found["top"] or [] if top["count"] * HOT_KEYS > found["rows"]]
-    rest = rows.where(~F.col(key).isin(hot)).repartition(key) if hot else rows.repartition(key)
-    joined = rest.join(summary(rest), key)
+    # Spark reuses a shuffle only for exactly the same rows, so the join's own check for nulls is made here.
+    known = rows.where(F.col(key).isNotNull())
+    rest = (known.where(~F.col(key).isin(hot)) if hot else known).repartition(key)
+    joined = rest.join(holders(rest), key)
     if hot:
         frequent = rows.where(F.col(key).isin(hot))
-        joined = joined.unionByName(frequent.join(F.broadcast(summary(frequent)), key))
+        joined = joined.unionByName(frequent.join(F.broadcast(holders(frequent)), key))
     return joined
 
 
