@@ -203,8 +203,8 @@ def _with_holders(rows: DataFrame, key: str, place: str) -> DataFrame:
 
     found = rows.agg(F.count(F.lit(1)).alias("rows"), F.call_function("approx_top_k", F.col(key), F.lit(HOT_KEYS), F.lit(16 * HOT_KEYS)).alias("top")).first()
     hot = [top["item"] for top in found["top"] or [] if top["count"] * HOT_KEYS > found["rows"]]
-    # Spark reuses a shuffle only for exactly the same rows, so the join's own check for nulls is made here.
-    known = rows.where(F.col(key).isNotNull())
+    # Spark reuses a shuffle only for exactly the same rows, so the checks for nulls that joins add are made here.
+    known = rows.where(" AND ".join(f"{column} IS NOT NULL" for column in rows.columns))
     rest = (known.where(~F.col(key).isin(hot)) if hot else known).repartition(key)
     joined = rest.join(holders(rest), key)
     if hot:
