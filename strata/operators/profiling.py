@@ -4,7 +4,7 @@ Exact profiles unpivot the table into (column, value) pairs and aggregate them t
 first per distinct value (combined on the map side), then per column.  That computes
 exact distinct counts for every column with one shuffle, instead of one distinct
 aggregation per column.  The cheap profile keeps one HyperLogLog sketch per column and
-shuffles no values at all.
+shuffles no values at all.  Profiles of groups keep their sketches, so they can be stored and merged.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.parsing import ISO_DATE, PLAIN_DECIMAL, PLAIN_INTEGER
 
+SKETCH_BITS = 14
 _WS_ONLY = r"^\s*$"
 _PADDED = r"^\s|\s$"
 
@@ -61,6 +62,19 @@ def approx_profile(df: DataFrame, columns: Sequence[str] | None = None, rsd: flo
     return prof.withColumn("_pos", position[F.col("column_name")]).orderBy("_pos").drop("_pos")
 
 
+def group_profiles(df: DataFrame, key: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Per value of ``key`` and column: exact ``non_null`` and ``nulls``, and a mergeable ``sketch`` of the distinct values.
+
+    Map tasks combine their rows first, so one large group doesn't end in one task.  With 2^14 registers an
+    estimate is within 5 % of the truth at over six standard deviations.
+    """
+    profiles = [F.struct(F.lit(c).alias("column_name"), F.count(c).alias("non_null"), F.count_if(F.col(c).isNull()).alias("nulls"),
+                         # sketches skip empty texts, but not their hashes
+                         F.hll_sketch_agg(F.when(F.col(c).isNotNull(), F.xxhash64(c)), F.lit(SKETCH_BITS)).alias("sketch"))
+                for c in columns or df.columns if c != key]
+    return df.groupBy(key).agg(F.array(*profiles).alias("_profiles")).select(key, F.inline("_profiles"))
+
+
 def infer_text_types(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Infer a type per text column from its trimmed non-null values, in one aggregation.
 

@@ -288,8 +288,19 @@ REPEATED_LINES_BY_FILE = (f"WITH g AS (SELECT source_file, {RAW}, count(*) AS n
                           "SELECT source_file, CAST(sum(n) AS BIGINT) AS lines, CAST(count(*) AS BIGINT) AS distinct_lines, "
                           "CAST(sum(n - 1) AS BIGINT) AS repeated_lines FROM g GROUP BY source_file")
 
+REFRESH_SILVER_MONTHS = (
+    "WITH f AS (SELECT source_file, strftime(min(event_time), '%Y-%m') AS landed FROM (SELECT DISTINCT source_file FROM landing_sales) "
+    "LEFT JOIN file_arrivals ON key = source_file GROUP BY 1), "
+    "earlier AS (SELECT l.* FROM landing_sales l JOIN f USING (source_file) WHERE landed < (SELECT max(landed) FROM f)), "
+    f"{CLEAN_CTE}, {CLEAN_CTE.replace('clean AS', 'held AS').replace('landing_sales', 'earlier')}, "
+    "r AS (SELECT year, month, volume, 0 AS b, 1 AS a FROM clean UNION ALL SELECT year, month, NULL, 1, 0 FROM held) "
+    f"SELECT year, month, CAST(sum(b) AS BIGINT) AS rows_before, CAST(sum(a) AS BIGINT) AS rows_after, {_sum('volume')} AS total_volume "
+    "FROM r GROUP BY year, month")
+
+
 STATEMENTS: dict[str, str] = {
     "clean_by_config": CLEAN_BY_CONFIG,
+    "refresh_silver_months": REFRESH_SILVER_MONTHS,
     "strict_clean_sales": STRICT_CLEAN_SALES,
     "lenient_clean_sales": LENIENT_CLEAN_SALES,
     "rejected_rows": REJECTED_ROWS,

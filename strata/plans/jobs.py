@@ -56,6 +56,14 @@ class Layout:
     def silver_loads(self) -> str:
         return f"{self.root}/silver/sales_loads"
 
+    @property
+    def silver_months(self) -> str:
+        return f"{self.root}/silver/sales_months"
+
+    @property
+    def profiles(self) -> str:
+        return f"{self.root}/bronze/sales_profiles"
+
     @property
     def quarantine(self) -> str:
         return f"{self.root}/quarantine/sales"

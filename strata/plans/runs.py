@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import batches, control, jobs, queries, sales
+from strata.plans import batches, control, jobs, profiles, queries, sales
 from strata.plans.sources import SalesSources
 from strata.session import materialize, run_folder
 
@@ -110,3 +110,19 @@ def conformed_sales(spark: SparkSession, folder: str) -> DataFrame:
     src = SalesSources(spark, folder)
     clean = materialize(sales.clean_by_config(src.landing, src.config(sales.SALES_TABLE)), "clean-sales")
     return sales.conformed_sales(clean, src.channels)
+
+
+def refresh_silver_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh silver with the latest month's files, rewriting only the months they touch; returns each
+    month's rows before and after, and its volume."""
+    src = SalesSources(spark, folder)
+    return batches.refresh_with_latest_files(spark, src.landing, src.arrivals, src.channels, src.config(sales.SALES_TABLE),
+                                             jobs.Layout(run_folder(spark, "refreshed-months")), RUN_CLOCK)
+
+
+def landing_profile_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Land all lines, store a profile of each file, and show how the columns changed from month to month."""
+    src = SalesSources(spark, folder)
+    layout = jobs.Layout(run_folder(spark, "file-profiles"))
+    jobs.land_to_bronze(spark, src.landing, layout.bronze)
+    return profiles.profile_history(profiles.profile_new_files(spark, layout), src.arrivals)

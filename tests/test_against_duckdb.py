@@ -52,7 +52,7 @@ def test_query_matches_duckdb(spark, duck, data_dir, name):
 
 # Queries that join the channel lookup into silver rows; on the odd tables one channel has
 # two different lookup rows, so these must fail instead of repeating sales rows.
-NEEDS_UNIQUE_LOOKUP = {"lenient_clean_sales", "conform_silver_schema", "enrich_with_channel",
+NEEDS_UNIQUE_LOOKUP = {"refresh_silver_months", "lenient_clean_sales", "conform_silver_schema", "enrich_with_channel",
                        "silver_partition_summary", "silver_month_slice", "dim_time", "dim_time_calendar",
                        "dim_brand", "dim_trade_group", "dim_region", "top_trade_groups_by_region",
                        "sql_over_gold", "brand_sales_by_month", "brand_sales_by_month_name",
