@@ -121,16 +121,11 @@ def rejected_rows(df: DataFrame, critical: Sequence[str], dedup: bool = True,
     reason = first_failure(null_checks(present, present))
     if not dedup:
         return df.withColumn("reason", reason).filter(F.col("reason").isNotNull())
-    grouped = group_copies(df)
-    labelled = grouped.withColumn("_reason", reason)
-    # Each distinct row yields (copies - 1) 'duplicate' rows plus one reason row if it fails.
-    dup = (labelled.filter(F.col(COPIES) > 1)
-           .withColumn("_n", F.col(COPIES) - F.lit(1))
-           .withColumn("reason", F.lit("duplicate")))
-    failed = (labelled.filter(F.col("_reason").isNotNull())
-              .withColumn("_n", F.lit(1).cast("long"))
-              .withColumn("reason", F.col("_reason")))
-    parts = dup.unionByName(failed).select(*cols, "reason", "_n")
+    # Each distinct row yields (copies - 1) 'duplicate' rows plus one row with its reason if it fails.
+    removed = F.array(F.struct(F.lit("duplicate").alias("reason"), (F.col(COPIES) - 1).alias("_n")),
+                      F.struct(reason.alias("reason"), F.lit(1).cast("long").alias("_n")))
+    kept = F.filter(removed, lambda r: r["reason"].isNotNull() & (r["_n"] > 0))
+    parts = group_copies(df).select(*cols, F.inline(kept))
     n_chunks = F.ceil(F.col("_n") / F.lit(chunk)).cast("int")
     chunked = (parts
                .withColumn("_chunk", F.explode(F.sequence(F.lit(0), n_chunks - F.lit(1))))

@@ -297,10 +297,31 @@ REFRESH_SILVER_MONTHS = (
     f"SELECT year, month, CAST(sum(b) AS BIGINT) AS rows_before, CAST(sum(a) AS BIGINT) AS rows_after, {_sum('volume')} AS total_volume "
     "FROM r GROUP BY year, month")
 
+TRACE_SALES_TO_FILES = (
+    "WITH a AS (SELECT key, min(event_time) AS landed FROM file_arrivals GROUP BY 1), "
+    f"first AS (SELECT {RAW}, source_file FROM landing_sales LEFT JOIN a ON key = source_file "
+    f"QUALIFY row_number() OVER (PARTITION BY {RAW} ORDER BY landed NULLS LAST, source_file) = 1), "
+    f"rows AS (SELECT {TYPED}, source_file FROM first WHERE DATE IS NOT NULL AND BRAND_NM IS NOT NULL "
+    "AND BTLR_ORG_LVL_C_DESC IS NOT NULL AND SALES_VOLUME IS NOT NULL) "
+    "SELECT strftime(date, '%Y-%m') AS month, source_file, CAST(count(*) AS BIGINT) AS sales_rows, "
+    f"{_sum('volume')} AS total_sales_volume FROM rows GROUP BY 1, 2")
+
+_VOLUME = f"CAST(coalesce({_plain('SALES_VOLUME')}, 0) AS DECIMAL(38, 4))"
+EXPLAIN_REPORT_GAPS = (
+    f"WITH l AS (SELECT *, {_VOLUME} AS v, {_date('DATE')} AS day, row_number() OVER (PARTITION BY {RAW}) > 1 AS repeated "
+    "FROM landing_sales WHERE BTLR_ORG_LVL_C_DESC IS NOT NULL), "
+    "p AS (SELECT BTLR_ORG_LVL_C_DESC AS region, v, CASE WHEN repeated THEN 1 WHEN DATE IS NULL OR BRAND_NM IS NULL THEN 2 "
+    "WHEN CHNL_GROUP IS NULL THEN 3 WHEN day IS NULL THEN 4 ELSE 5 END AS part FROM l) SELECT region, "
+    + ", ".join(f"CAST(coalesce(sum(v) FILTER (WHERE {rule}), 0) AS DOUBLE) AS {name}_volume" for name, rule in {
+        "direct": "true", "repeated": "part = 1", "incomplete": "part = 2", "lake": "part > 2", "no_account": "part = 3",
+        "unread_date": "part = 4", "detail": "part = 5"}.items()) + " FROM p GROUP BY region")
+
 
 STATEMENTS: dict[str, str] = {
     "clean_by_config": CLEAN_BY_CONFIG,
     "refresh_silver_months": REFRESH_SILVER_MONTHS,
+    "trace_sales_to_files": TRACE_SALES_TO_FILES,
+    "explain_report_gaps": EXPLAIN_REPORT_GAPS,
     "strict_clean_sales": STRICT_CLEAN_SALES,
     "lenient_clean_sales": LENIENT_CLEAN_SALES,
     "rejected_rows": REJECTED_ROWS,

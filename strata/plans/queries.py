@@ -462,3 +462,14 @@ def region_channel_matrix(spark: SparkSession, folder: str) -> DataFrame:
     columns = ["btlr_org_lvl_c_desc", "trade_group_desc", "volume"]
     silver = materialize(silver_rows(spark, folder).select(*columns), "silver")
     return reports.region_channel_matrix(silver, SalesSources(spark, folder).channels)
+
+
+def trace_sales_to_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed files that brought each month's cleaned sales, with rows and volume."""
+    src = SalesSources(spark, folder)
+    return control.sales_by_file(src.landing, src.arrivals, src.config(sales.SALES_TABLE))
+
+
+def explain_report_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Each region's volume in the three kinds of report, and what makes the difference."""
+    return control.report_gaps(SalesSources(spark, folder).landing)

@@ -110,6 +110,10 @@ def test_arrival_dedup_keeps_earliest_across_batches(spark, scratch):
     ingest.dedup_arrival_events(spark, src, sink, chk, late.schema)
     got = {r["key"]: r["event_id"] for r in ingest.read_arrival_objects(spark, sink).collect()}
     assert got == {"k": 5, "j": 6}
+    early.withColumn("event_id", F.col("event_id") + 10).write.parquet(f"{src}/w=2")  # delivered again: no news
+    ingest.dedup_arrival_events(spark, src, sink, chk, late.schema)
+    written = spark.read.parquet(sink).select("event_id", "first_seen").collect()
+    assert sorted(map(tuple, written)) == [(2, True), (5, False), (6, True)]
 
 
 def test_list_landed_files_reads_metadata_only(spark, scratch):
