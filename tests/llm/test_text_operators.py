@@ -268,3 +268,28 @@ def test_a_passage_that_most_texts_share(spark):
     found = {(r["doc_id"], r["first_word"], r["end_word"], r["first_doc_id"]) for r in repeated_passages.repeated_passages(table(spark, texts)).collect()}
     assert found == {(i, 3, 33, 0) for i in range(399)}
     assert repeated_passages.repeated_passages(table(spark, ["a"]).limit(0)).count() == 0
+
+
+def test_the_key_of_pseudonyms_stays_out_of_plans_and_is_never_a_known_one(spark):
+    # Telephone numbers and dates made up for the test.
+    texts = ["call +44 20 7946 0958 or +44 2079 460958", "born 1850-03-07, 07.03.1850", "1 + 1 20", None, ""]
+    docs = table(spark, texts, "_key")
+    assert spark.conf.get(pseudonyms.KEY_SETTING, None) is None
+
+    def hidden():
+        return [r["text"] for r in pseudonyms.hide_personal_data(docs).orderBy("doc_id").collect()]
+    unset = hidden()
+    spark.conf.set(pseudonyms.KEY_SETTING, "a-key-made-up")
+    try:
+        first, plan = hidden(), pseudonyms.hide_personal_data(docs)._jdf.queryExecution().toString()
+        assert first == hidden() and "a-key-made-up" not in plan
+        spark.conf.set(pseudonyms.KEY_SETTING, "unset")
+        assert unset[:2] != hidden()[:2]
+    finally:
+        spark.conf.unset(pseudonyms.KEY_SETTING)
+    assert unset == hidden() and pseudonyms.hide_personal_data(docs).columns == docs.columns
+    for got in (unset, first):
+        phones, dates = re.findall(r"\+44 ([\d ]+\d)", got[0]), re.findall(r"[\d.-]{10}", got[1])
+        assert phones[0].replace(" ", "") == phones[1].replace(" ", "") != "2079460958" and len(phones[0]) == 12
+        assert dates[0] != "1850-03-07" and dates[0].split("-") == dates[1].split(".")[::-1] and "1700" <= dates[0] < "1901"
+        assert got[2:] == texts[2:]
