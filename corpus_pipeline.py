@@ -32,9 +32,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with pseudonyms in place of personal data."""
-    key = spark.conf.get(pseudonyms.KEY_SETTING, "unset")
-    return docs.withColumn("text", pseudonyms.pseudonymize(F.col("text"), key)) \
-        .withColumn("n_chars", F.length("text").cast("bigint"))
+    return pseudonyms.hide_personal_data(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
