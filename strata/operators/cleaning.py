@@ -1,11 +1,11 @@
 """Row cleaning: exact-repeat removal, critical-column checks, configured casts, and the
 bookkeeping that makes removed rows countable and reviewable.
 
-Exact-repeat removal is an aggregation over all columns, so Spark combines copies on the
-map side before the shuffle: even a group of copies holding a large share of the input
-sends at most one row per map task.  The funnel and the rejected-row listing are derived
-from that same grouped form instead of from per-row windows, so no group of copies is ever
-gathered into one task.
+Exact-repeat removal spreads rows by value and then aggregates over all columns, so the memory
+of a task follows the size of a shuffle partition, however much input one task reads.  All
+copies of a row meet in one task, which streams over them and holds one.  The funnel and the
+rejected-row listing need the number of copies and combine them on the map side, before the
+shuffle; no per-row window ever gathers a group of copies into one task.
 """
 
 from __future__ import annotations
@@ -23,8 +23,13 @@ COPIES = "_copies"
 
 
 def drop_duplicate_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Keep one row of each group of rows equal in ``columns`` (all by default), nulls equal."""
-    return df.dropDuplicates(list(columns)) if columns else df.dropDuplicates()
+    """Keep one row of each group of rows equal in ``columns`` (all by default), nulls equal.
+
+    Rows are spread by value before copies are looked for.  Few rows are copies, so combining them
+    first would only make each task hold nearly all distinct rows of its part of the input.
+    """
+    keys = list(columns or df.columns)
+    return df.repartition(*[df[f"`{c}`"] for c in keys]).dropDuplicates(keys)
 
 
 def not_null_all(columns: Iterable[str]) -> Column:

@@ -37,3 +37,11 @@ def test_month_slice_prunes_partitions(spark, data_dir):
 def test_top_k_limits_groups_before_the_shuffle(spark, data_dir):
     plan = _plan(queries.top_trade_groups_by_region(spark, f"{data_dir}/sf0.001"))
     assert "WindowGroupLimit" in plan
+
+
+def test_repeats_are_looked_for_after_rows_are_spread(spark):
+    from strata.operators.cleaning import drop_duplicate_rows
+    rows = spark.createDataFrame([("x", None), ("x", None), (None, "x")], "a string, `b.c` string")
+    plan = _plan(drop_duplicate_rows(rows)).split("\n\n")[0]
+    assert plan.rindex("Exchange") > plan.rindex("HashAggregate")
+    assert sorted(map(tuple, drop_duplicate_rows(rows).collect()), key=str) == [("x", None), (None, "x")]
