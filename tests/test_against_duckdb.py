@@ -87,4 +87,4 @@ def test_query_matches_duckdb_on_odd_tables(spark, duck_odd, data_dir, name):
 def test_conflicting_lookup_fails_silver_queries(spark, duck_odd, data_dir, name):
     from strata.operators.lookup import LookupKeyConflict
     with pytest.raises(LookupKeyConflict):
-        getattr(queries, name)(spark, f"{data_dir}/odd").collect()
+        (getattr(queries, name, None) or getattr(runs, name))(spark, f"{data_dir}/odd").collect()
