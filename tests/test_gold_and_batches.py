@@ -80,6 +80,20 @@ def test_monthly_batches_take_each_file_once(spark, scratch, monkeypatch, broken
     assert rows_of(silver.select(expected.columns)) == rows_of(expected)
 
 
+def test_monthly_batches_read_each_landed_line_once(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(value):
+        read.add(1)
+        return value
+
+    landing = spark.createDataFrame(LINES, SCHEMA).withColumn("SALES_VOLUME", counted.asNondeterministic()("SALES_VOLUME"))
+    arrivals = spark.createDataFrame(ARRIVALS, "event_id bigint, bucket_name string, key string, event_time timestamp")
+    batches.load_by_month(spark, landing, arrivals, spark.createDataFrame(LOOKUP, LOOKUP_SCHEMA), sales_config(), jobs.Layout(scratch), NOW)
+    assert read.value == len(LINES)
+
+
 def test_each_name_gets_its_usual_spelling(spark):
     rng = random.Random(6)
     spellings = ["Café", "Café", " café", "CAFÉ ", "cafe", "Lemon", "LEMON", "lemon ", "ß", "SS", "\tLemon", None, ""]
