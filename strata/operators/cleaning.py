@@ -1,8 +1,8 @@
 """Row cleaning: exact-repeat removal, critical-column checks, configured casts, and the
 bookkeeping that makes removed rows countable and reviewable.
 
-Exact-repeat removal spreads rows by value and then aggregates over all columns, so the memory
-of a task follows the size of a shuffle partition, however much input one task reads.  All
+Exact-repeat removal spreads rows by value and then aggregates over all columns.  Larger tables are
+spread over more tasks, so a task's memory doesn't grow with the input and nothing spills.  All
 copies of a row meet in one task, which streams over them and holds one.  The funnel and the
 rejected-row listing need the number of copies and combine them on the map side, before the
 shuffle; no per-row window ever gathers a group of copies into one task.
@@ -11,6 +11,7 @@ shuffle; no per-row window ever gathers a group of copies into one task.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,20 @@ from pyspark.sql.window import Window
 from strata.functions.parsing import cast_by_name
 
 COPIES = "_copies"
+#: A task that looks for copies among so many landed lines takes about 300 MB of memory.
+ROWS_PER_TASK = 500_000
+
+
+def spread_by_value(df: DataFrame, columns: Sequence[str], rows: int | None = None) -> DataFrame:
+    """Deal rows out by their values in ``columns``: equal ones meet in one task, and no task gets many more than
+    ``ROWS_PER_TASK`` different ones.
+
+    ``rows`` is the number of rows; without it they are counted, for which Parquet files needn't be read.
+    """
+    keys = [df[f"`{c}`"] for c in columns]
+    tasks = math.ceil((df.count() if rows is None else rows) / ROWS_PER_TASK)
+    # Up to the usual number of tasks, adaptive execution may join small ones.
+    return df.repartition(tasks, *keys) if tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) else df.repartition(*keys)
 
 
 def drop_duplicate_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -29,7 +44,7 @@ def drop_duplicate_rows(df: DataFrame, columns: Sequence[str] | None = None) ->
     first would only make each task hold nearly all distinct rows of its part of the input.
     """
     keys = list(columns or df.columns)
-    return df.repartition(*[df[f"`{c}`"] for c in keys]).dropDuplicates(keys)
+    return spread_by_value(df, keys).dropDuplicates(keys)
 
 
 def not_null_all(columns: Iterable[str]) -> Column:

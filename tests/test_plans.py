@@ -45,3 +45,12 @@ def test_repeats_are_looked_for_after_rows_are_spread(spark):
     plan = _plan(drop_duplicate_rows(rows)).split("\n\n")[0]
     assert plan.rindex("Exchange") > plan.rindex("HashAggregate")
     assert sorted(map(tuple, drop_duplicate_rows(rows).collect()), key=str) == [("x", None), (None, "x")]
+
+
+def test_larger_tables_are_spread_over_more_tasks(spark, monkeypatch):
+    from strata.operators import cleaning
+    rows = spark.range(60).selectExpr("id % 50 AS a")
+    monkeypatch.setattr(cleaning, "ROWS_PER_TASK", 5)
+    distinct = cleaning.drop_duplicate_rows(rows)
+    assert "hashpartitioning(a" in (plan := _plan(distinct)) and ", 12)" in plan.replace(", REPARTITION", ")")
+    assert sorted(r["a"] for r in distinct.collect()) == list(range(50))
