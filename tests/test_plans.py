@@ -54,3 +54,11 @@ def test_larger_tables_are_spread_over_more_tasks(spark, monkeypatch):
     distinct = cleaning.drop_duplicate_rows(rows)
     assert "hashpartitioning(a" in (plan := _plan(distinct)) and ", 12)" in plan.replace(", REPARTITION", ")")
     assert sorted(r["a"] for r in distinct.collect()) == list(range(50))
+
+
+@pytest.mark.parametrize("name", ["repeated_lines_by_file"])
+def test_lines_are_spread_before_copies_are_counted(spark, data_dir, monkeypatch, name):
+    from strata.operators import cleaning
+    monkeypatch.setattr(cleaning, "ROWS_PER_TASK", 100)
+    landed = spark.read.parquet(f"{data_dir}/sf0.001/landing_sales.parquet").count()
+    assert f", {-(-landed // 100)}), REPARTITION_BY_NUM" in _plan(getattr(queries, name)(spark, f"{data_dir}/sf0.001"))
