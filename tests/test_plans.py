@@ -56,7 +56,7 @@ def test_larger_tables_are_spread_over_more_tasks(spark, monkeypatch):
     assert sorted(r["a"] for r in distinct.collect()) == list(range(50))
 
 
-@pytest.mark.parametrize("name", ["repeated_lines_by_file"])
+@pytest.mark.parametrize("name", ["repeated_lines_by_file", "trace_sales_to_files"])
 def test_lines_are_spread_before_copies_are_counted(spark, data_dir, monkeypatch, name):
     from strata.operators import cleaning
     monkeypatch.setattr(cleaning, "ROWS_PER_TASK", 100)
