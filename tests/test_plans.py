@@ -56,6 +56,22 @@ def test_larger_tables_are_spread_over_more_tasks(spark, monkeypatch):
     assert sorted(r["a"] for r in distinct.collect()) == list(range(50))
 
 
+def test_texts_are_shuffled_as_one_and_come_back_unchanged(spark):
+    from strata.operators.cleaning import drop_duplicate_rows
+    # Made-up texts: nulls, empty texts, and texts with the characters that joining uses.
+    values = [None, "", "x", "é ", "\x1e", "\x1f", "x\x1f", "\x1ex"]
+    lines = [(a, 7, b) for a in values for b in values]
+    rows = spark.createDataFrame(lines * 2, "`a.b` string, n int, c string")
+    distinct = drop_duplicate_rows(rows)
+    assert "hashpartitioning(n" in (plan := _plan(distinct)) and "_joined" in plan.split("hashpartitioning(")[1].split(")")[0]
+    assert distinct.schema == rows.schema and sorted(map(tuple, distinct.collect()), key=repr) == sorted(lines, key=repr)
+
+
+def test_cleaning_filters_lines_before_texts_are_joined(spark, data_dir):
+    plan = _plan(queries.clean_by_config(spark, f"{data_dir}/sf0.001"))
+    assert "_joined" in plan and "_joined" not in "".join(part for part in plan.split("\n\n") if " Filter" in part.splitlines()[0])
+
+
 @pytest.mark.parametrize("name", ["repeated_lines_by_file", "trace_sales_to_files"])
 def test_lines_are_spread_before_copies_are_counted(spark, data_dir, monkeypatch, name):
     from strata.operators import cleaning
