@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.parsing import ISO_DATE, PLAIN_DECIMAL, PLAIN_INTEGER
+from strata.operators.cleaning import spread_by_value
 
 SKETCH_BITS = 14
 _WS_ONLY = r"^\s*$"
@@ -65,14 +66,16 @@ def approx_profile(df: DataFrame, columns: Sequence[str] | None = None, rsd: flo
 def group_profiles(df: DataFrame, key: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Per value of ``key`` and column: exact ``non_null`` and ``nulls``, and a mergeable ``sketch`` of the distinct values.
 
-    Map tasks combine their rows first, so one large group doesn't end in one task.  With 2^14 registers an
+    Spark sorts all rows of a task that has many groups, so rows are spread by group first, over more tasks the more
+    there are.  Those of a large group stay apart by the part of the input they come from.  With 2^14 registers an
     estimate is within 5 % of the truth at over six standard deviations.
     """
+    columns = [c for c in columns or df.columns if c != key]
+    # Hashes take less space than texts, and sketches don't skip those of empty texts.
+    hashes = df.select(key, F.spark_partition_id().alias("_part"), *[F.when(F.col(c).isNotNull(), F.xxhash64(c)).alias(c) for c in columns])
     profiles = [F.struct(F.lit(c).alias("column_name"), F.count(c).alias("non_null"), F.count_if(F.col(c).isNull()).alias("nulls"),
-                         # sketches skip empty texts, but not their hashes
-                         F.hll_sketch_agg(F.when(F.col(c).isNotNull(), F.xxhash64(c)), F.lit(SKETCH_BITS)).alias("sketch"))
-                for c in columns or df.columns if c != key]
-    return df.groupBy(key).agg(F.array(*profiles).alias("_profiles")).select(key, F.inline("_profiles"))
+                         F.hll_sketch_agg(c, F.lit(SKETCH_BITS)).alias("sketch")) for c in columns]
+    return spread_by_value(hashes, [key, "_part"], df.count()).groupBy(key).agg(F.array(*profiles).alias("_profiles")).select(key, F.inline("_profiles"))
 
 
 def infer_text_types(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

@@ -72,6 +72,15 @@ def test_cleaning_filters_lines_before_texts_are_joined(spark, data_dir):
     assert "_joined" in plan and "_joined" not in "".join(part for part in plan.split("\n\n") if " Filter" in part.splitlines()[0])
 
 
+def test_lines_are_spread_by_file_before_files_are_profiled(spark, monkeypatch):
+    from strata.operators import cleaning, profiling
+    monkeypatch.setattr(cleaning, "ROWS_PER_TASK", 50)
+    lines = spark.range(400).selectExpr("concat('f', id % 200) AS file", "nullif(id % 3, 0) AS a")
+    profiles = profiling.group_profiles(lines, "file")
+    assert ", 8), REPARTITION_BY_NUM" in _plan(profiles)
+    assert profiles.count() == 200 and profiles.groupBy().sum("non_null", "nulls").first()[:] == (266, 134)
+
+
 @pytest.mark.parametrize("name", ["repeated_lines_by_file", "trace_sales_to_files"])
 def test_lines_are_spread_before_copies_are_counted(spark, data_dir, monkeypatch, name):
     from strata.operators import cleaning
