@@ -20,6 +20,8 @@ DATE_ATTRS = ["date", "year", "month", "period"]
 PRODUCT_ATTRS = ["ce_brand_flvr", "brand_nm", "pkg_cat", "pkg_cat_desc", "tsr_pckg_nm"]
 LOCATION_ATTRS = ["btlr_org_lvl_c_desc"]
 CHANNEL_ATTRS = ["trade_chnl_desc", "trade_group_desc", "trade_type_desc"]
+#: What the star reads of strictly cleaned sales.
+STRICT_COLUMNS = [*DATE_ATTRS, *PRODUCT_ATTRS, *LOCATION_ATTRS, "trade_chnl_desc", "volume"]
 
 
 @dataclass
@@ -58,7 +60,7 @@ def fact_sales_detail(strict: DataFrame, date: DataFrame, product: DataFrame,
     """One row per cleaned row: the four ids and the volume.  ``channel_id`` is the member
     whose channel equals the row's exactly (null if none); a channel with two members
     fails the job."""
-    f = strict.select(*DATE_ATTRS, *PRODUCT_ATTRS, *LOCATION_ATTRS, "trade_chnl_desc", "volume")
+    f = strict.select(*STRICT_COLUMNS)
     f = lookup_key(f, date, DATE_ATTRS, "date_id")
     f = lookup_key(f, product, PRODUCT_ATTRS, "product_id")
     f = lookup_key(f, location, LOCATION_ATTRS, "location_id")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from strata.config import TableConfig, load_table_config
 from strata.operators import quality
 from strata.operators.cleaning import add_lineage_columns, first_failure
-from strata.plans import detail, lake, reports, sales
+from strata.plans import detail, lake, reports, sales, stars
 from strata.session import materialize
 from strata.sources.delimited import list_landed_files, read_by_header, text_schema
 from strata.sources.layers import (current_version, export_csv, publish_version, published_tables, read_csv_export, read_layer,
@@ -417,10 +417,7 @@ def export_reports_csv(spark: SparkSession, landing: DataFrame, channels: DataFr
                        out_root: str) -> DataFrame:
     """Write the detail star and the three business answers as CSV folders; one row per
     dataset with its row and column counts (counted while writing)."""
-    strict = sales.strict_clean(landing)
-    star = detail.build_detail_star(strict, sales.channel_lookup_clean(channels))
-    silver = sales.enrich_with_channel(sales.clean_by_config(landing, cfg), channels)
-    lake_star = lake.build_lake_star(silver)
+    star, lake_star = stars.both_stars(landing, channels, cfg)
     datasets = dict(star.tables())
     datasets["top_trade_groups_by_region"] = reports.top_trade_groups_by_region(lake_star)
     datasets["brand_sales_by_month"] = reports.brand_sales_by_month(lake_star)

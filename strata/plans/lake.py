@@ -22,6 +22,8 @@ TIME_ATTRS = ["date", "year", "month"]
 BRAND_ATTRS = ["brand_nm"]
 TRADE_GROUP_ATTRS = ["trade_group_desc"]
 REGION_ATTRS = ["btlr_org_lvl_c_desc"]
+#: What the star reads of silver.
+SILVER_COLUMNS = [*TIME_ATTRS, *BRAND_ATTRS, *TRADE_GROUP_ATTRS, *REGION_ATTRS, "volume"]
 
 
 class LakeStar:

@@ -27,6 +27,7 @@ from strata.operators import cleaning
 from strata.operators.columns import conform, rename_columns, standardize_column_names
 from strata.operators.lookup import enrich, key_conflicts
 from strata.operators.spelling import conform_spellings, name_of, store_spellings
+from strata.session import materialize
 
 # The 14 data columns of a landed sales file, in file order, then the object key.
 RAW_COLUMNS = ["DATE", "YEAR", "MONTH", "PERIOD", "CE_BRAND_FLVR", "BRAND_NM", "PKG_CAT",
@@ -74,13 +75,14 @@ def configured_input(landing: DataFrame, cfg: TableConfig, keep_file_key: bool =
     return df if keep_file_key else df.drop(FILE_KEY)
 
 
-def clean_by_config(landing: DataFrame, cfg: TableConfig, per_file: bool = False) -> DataFrame:
+def clean_by_config(landing: DataFrame, cfg: TableConfig, per_file: bool = False, distinct: bool = False) -> DataFrame:
     """Configured cleaning: critical nulls and repeats go, then values are converted.
 
-    With ``per_file`` the object key is kept and repeats are removed within a file only.
+    With ``per_file`` the object key is kept and repeats are removed within a file only.  ``distinct`` lines
+    have no repeats left to look for.
     """
     df = cleaning.drop_null_critical(configured_input(landing, cfg, keep_file_key=per_file), cfg.critical_columns)
-    if cfg.remove_duplicates:
+    if cfg.remove_duplicates and not distinct:
         df = cleaning.drop_duplicate_rows(df, rows=landing.count())
     return cleaning.cast_by_mapping(df, cfg.schema_mapping)
 
@@ -97,15 +99,29 @@ def rejected_rows(landing: DataFrame, cfg: TableConfig) -> DataFrame:
     return cleaning.rejected_rows(df, cfg.critical_columns, dedup=cfg.remove_duplicates)
 
 
-def strict_clean(landing: DataFrame) -> DataFrame:
+def strict_clean(landing: DataFrame, distinct: bool = False) -> DataFrame:
     """Strict cleaning: repeats, nulls in the strict critical columns, and unparseable
-    volume or date rows are dropped; typed output under cleaned names."""
+    volume or date rows are dropped; typed output under cleaned names.  ``distinct`` lines have
+    no repeats left to look for."""
     df = cleaning.drop_null_critical(landing.select(*RAW_COLUMNS), STRICT_CRITICAL)
     df = df.filter(plain_decimal("SALES_VOLUME").isNotNull() & parse_date("DATE").isNotNull())
-    df = cleaning.drop_duplicate_rows(df, rows=landing.count())
+    if not distinct:
+        df = cleaning.drop_duplicate_rows(df, rows=landing.count())
     return cleaning.cast_by_mapping(standardized(df), DETAIL_TYPES)
 
 
+def clean_both_ways(landing: DataFrame, cfg: TableConfig) -> tuple[DataFrame, DataFrame]:
+    """``clean_by_config`` and ``strict_clean`` of the same lines.
+
+    Most of their work is looking for repeats.  If both compare the same columns, that is done once, and the
+    distinct lines are stored in the shared folder.
+    """
+    shared = cfg.remove_duplicates and set(data_columns(landing)) == set(RAW_COLUMNS)
+    if shared:
+        landing = materialize(cleaning.drop_duplicate_rows(landing.select(*RAW_COLUMNS), rows=landing.count()), "distinct-lines")
+    return clean_by_config(landing, cfg, distinct=shared), strict_clean(landing, distinct=shared)
+
+
 def channel_lookup_clean(channels: DataFrame, cfg: TableConfig | None = None) -> DataFrame:
     """The lookup under standardized names; exact repeats removed (unless configured
     otherwise), then rows null in a critical column dropped.  Values are untouched."""

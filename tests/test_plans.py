@@ -87,3 +87,13 @@ def test_lines_are_spread_before_copies_are_counted(spark, data_dir, monkeypatch
     monkeypatch.setattr(cleaning, "ROWS_PER_TASK", 100)
     landed = spark.read.parquet(f"{data_dir}/sf0.001/landing_sales.parquet").count()
     assert f", {-(-landed // 100)}), REPARTITION_BY_NUM" in _plan(getattr(queries, name)(spark, f"{data_dir}/sf0.001"))
+
+
+@pytest.mark.parametrize("name", ["export_reports_csv"])
+def test_repeats_are_looked_for_once_for_both_stars(spark, data_dir, monkeypatch, name):
+    from strata.operators import cleaning
+    from strata.plans import runs
+    searched, search = [], cleaning.drop_duplicate_rows
+    monkeypatch.setattr(cleaning, "drop_duplicate_rows", lambda df, *a, **k: searched.append(len(df.columns)) or search(df, *a, **k))
+    (getattr(queries, name, None) or getattr(runs, name))(spark, f"{data_dir}/sf0.001").collect()
+    assert searched == [14]
