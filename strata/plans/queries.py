@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from strata.config import resolve_configs
 from strata.functions.names import standard_names
 from strata.operators import profiling, quality
-from strata.plans import control, detail, lake, reports, sales
+from strata.plans import control, detail, lake, reports, sales, stars
 from strata.plans.sources import SalesSources
 from strata.functions.exact import exact_sum
 from strata.functions.parsing import parse_date
@@ -124,15 +124,13 @@ def channel_lookup_clean(spark: SparkSession, folder: str) -> DataFrame:
 def staged_silver(spark: SparkSession, folder: str) -> DataFrame:
     """The silver columns the lake star uses, written once as a table in the shared folder;
     the star reads them five times.  Repeats are still removed over all landed columns."""
-    columns = lake.TIME_ATTRS + lake.BRAND_ATTRS + lake.TRADE_GROUP_ATTRS + lake.REGION_ATTRS + ["volume"]
-    return materialize(silver_rows(spark, folder).select(*columns), "silver")
+    return materialize(silver_rows(spark, folder).select(*lake.SILVER_COLUMNS), "silver")
 
 
 def _silver_and_star(spark: SparkSession, folder: str) -> tuple[DataFrame, lake.LakeStar]:
     """Silver rows staged once with all columns, and the lake star built from them."""
     silver = materialize(silver_rows(spark, folder), "silver")
-    columns = lake.TIME_ATTRS + lake.BRAND_ATTRS + lake.TRADE_GROUP_ATTRS + lake.REGION_ATTRS + ["volume"]
-    return silver, lake.build_lake_star(silver.select(*columns), persist=False)
+    return silver, lake.build_lake_star(silver.select(*lake.SILVER_COLUMNS), persist=False)
 
 
 def lake_star(spark: SparkSession, folder: str) -> lake.LakeStar:
@@ -390,9 +388,8 @@ def resolve_table_config(spark: SparkSession, folder: str) -> DataFrame:
 def layer_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per layer of one run: landing, silver, lake fact and detail fact."""
     src = SalesSources(spark, folder)
-    silver, star = _silver_and_star(spark, folder)
-    parts = [("landing", src.landing), ("silver", silver),
-             ("gold_fact", star.fact), ("detail_fact", fact_sales_detail(spark, folder))]
+    details, star = stars.both_stars(src.landing, src.channels, src.config(sales.SALES_TABLE))
+    parts = [("landing", src.landing), ("silver", star.silver), ("gold_fact", star.fact), ("detail_fact", details.fact)]
     out = None
     for name, df in parts:
         one = df.agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(F.lit(name).alias("layer"), "row_count")

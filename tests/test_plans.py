@@ -89,7 +89,7 @@ def test_lines_are_spread_before_copies_are_counted(spark, data_dir, monkeypatch
     assert f", {-(-landed // 100)}), REPARTITION_BY_NUM" in _plan(getattr(queries, name)(spark, f"{data_dir}/sf0.001"))
 
 
-@pytest.mark.parametrize("name", ["export_reports_csv"])
+@pytest.mark.parametrize("name", ["layer_row_counts", "export_reports_csv"])
 def test_repeats_are_looked_for_once_for_both_stars(spark, data_dir, monkeypatch, name):
     from strata.operators import cleaning
     from strata.plans import runs
